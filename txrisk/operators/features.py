@@ -134,12 +134,18 @@ def card_quality_aggregates() -> list[Column]:
                F.stddev_samp(F.when(keep, F.col("Amount"))).alias("_sd")])
 
 
-def card_silver(bronze: DataFrame, stats: DataFrame | None = None) -> DataFrame:
-    """Complete card rows with label, z-scored amount, log amount and hour."""
+def card_silver(bronze: DataFrame, mean: float | None = None, sd: float | None = None) -> DataFrame:
+    """Complete card rows with label, z-scored amount, log amount and hour.
+
+    ``mean`` and ``sd`` may be given when a quality pass already computed
+    them over the kept rows; they then enter the plan as literals.
+    """
     kept = bronze.filter(~incomplete(V_COLUMNS)).withColumnRenamed("Class", "label")
-    if stats is not None:
-        stats = stats.select("_mean", "_sd")
-    silver = with_zscore(kept, "Amount", "normalised_amount", stats)
+    if mean is None:
+        silver = with_zscore(kept, "Amount", "normalised_amount")
+    else:
+        scale = 1.0 if sd is None or sd == 0 else float(sd)
+        silver = kept.withColumn("normalised_amount", (F.col("Amount") - F.lit(float(mean))) / F.lit(scale))
     silver = silver.withColumns({
         "log_amount": F.log1p(F.col("Amount")),
         "hour_of_day": utc_hour(F.col("transaction_timestamp")),

@@ -223,5 +223,3 @@ def pseudonymise_job(spark: SparkSession, tables_dir: str, salt: str | None = No
     lake = lk.lake_for(spark, tables_dir)
     return lk.write_and_read(out, lake.path("silver", "transactions_pseudonymised"))
 
-
-__all__ = [name for name in dir() if name.endswith("_job")] + ["decisions", "parse_iso_utc", "PolicyContext"]
