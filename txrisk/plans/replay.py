@@ -62,9 +62,14 @@ def sample_rows_job(spark: SparkSession, tables_dir: str, n: int = 1000) -> Data
     return rp.sample_rows(card_gold_frame(spark, tables_dir), txn_gold, n)
 
 
-def refusing_scorer(request: dict) -> dict:
-    """Stand-in for an absent scoring service: every request is refused."""
-    return {"error": "no scoring service configured"}
+def refusing_scorer():
+    """Stand-in for an absent scoring service: every request is refused.
+
+    Built as a closure so it is shipped to Python workers by value.
+    """
+    def score(request: dict) -> dict:
+        return {"error": "no scoring service configured"}
+    return score
 
 
 def score_external_job(spark: SparkSession, tables_dir: str, scorer=None, concurrency: int = 4) -> DataFrame:
@@ -74,4 +79,4 @@ def score_external_job(spark: SparkSession, tables_dir: str, scorer=None, concur
     """
     _, txn_gold = transaction_layers(spark, tables_dir)
     rows = rp.union_sources(card_gold_frame(spark, tables_dir), txn_gold)
-    return rp.score_external(rows, scorer or refusing_scorer, concurrency)
+    return rp.score_external(rows, scorer or refusing_scorer(), concurrency)
