@@ -1,9 +1,14 @@
-"""Access to the library's reference SQL files."""
+"""Access to the library's reference SQL files, and the DuckDB views they build on."""
 
 from __future__ import annotations
 
 from importlib import resources
 
+from tests.conftest import duck_for
+
+# Reference queries that other reference queries read as views, in dependency order.
+VIEWS = ["valid_transactions", "feature_store", "card_gold", "transaction_gold"]
+
 
 def sql(name: str) -> str:
     return resources.files("txrisk.plans.sql").joinpath(f"{name}.sql").read_text()
@@ -11,3 +16,10 @@ def sql(name: str) -> str:
 
 def register_valid(con) -> None:
     con.execute("CREATE OR REPLACE VIEW valid_transactions AS " + sql("valid_transactions"))
+
+
+def reference_db(tables_dir: str):
+    con = duck_for(tables_dir)
+    for view in VIEWS:
+        con.execute(f"CREATE OR REPLACE VIEW {view} AS " + sql(view))
+    return con

@@ -20,7 +20,7 @@ vel AS (SELECT a.rid, count(*) AS n FROM v a JOIN v b ON a.customer_id = b.custo
         AND b.us > a.us - 86400000000 AND b.us <= a.us GROUP BY 1),
 hist AS (SELECT a.rid,
                 bool_or(b.country IS NOT NULL AND b.country <> '') AS has_c,
-                bool_or(b.country = a.country) AS known_c,
+                bool_or(b.country = a.country AND b.country <> '') AS known_c,
                 bool_or(b.device_id IS NOT NULL AND b.device_id <> '') AS has_d,
                 bool_or(b.device_id = a.device_id) AS known_d
          FROM v a JOIN v b ON a.customer_id = b.customer_id AND b.us < a.us GROUP BY 1),
