@@ -118,12 +118,17 @@ def attach_context(rows: DataFrame, profiles: DataFrame) -> DataFrame:
 
 
 def velocity_24h(rows: DataFrame, customer: str = "customer_id", ts: str = "transaction_timestamp",
-                 bucket_minutes: int = 60, out: str = "tx_count_24h") -> DataFrame:
+                 bucket_minutes: int = 60, out: str = "tx_count_24h",
+                 first_times: dict[str, str] | None = None) -> DataFrame:
     """Add ``out``: rows of the same customer with time in (t - 24 h, t].
 
     The row itself, rows at the same instant and repeated rows all count.
     ``bucket_minutes`` must divide a day; smaller buckets bound the largest
     window partition more tightly at the cost of a longer bucket-sum window.
+
+    ``first_times`` maps output names to value columns: each output is the
+    customer's earliest time with a non-empty value there. They ride on the
+    per-bucket side table, so they cost no extra join of the rows.
     """
     if (24 * 60) % bucket_minutes:
         raise ValueError("bucket_minutes must divide 1440")
@@ -147,14 +152,18 @@ def velocity_24h(rows: DataFrame, customer: str = "customer_id", ts: str = "tran
     }).filter(F.col("_old") == 0))
     partial = F.col("_cum_new") + F.col("_tot_old") - F.col("_cum_old")
 
-    if k == 1:
-        result = counted.withColumn(out, partial.cast("long"))
-    else:
-        per_bucket = tagged.groupBy(customer, "_b").agg(F.count(F.lit(1)).alias("_cnt"))
-        between = Window.partitionBy(customer).orderBy("_b").rangeBetween(-(k - 1), -1)
-        full = per_bucket.select(customer, "_b", F.sum("_cnt").over(between).alias("_full"))
-        result = (counted.join(full, [customer, "_b"], "left")
-                         .withColumn(out, (partial + F.coalesce(F.col("_full"), F.lit(0))).cast("long")))
+    firsts = first_times or {}
+    per_bucket = tagged.groupBy(customer, "_b").agg(
+        F.count(F.lit(1)).alias("_cnt"),
+        *[F.min(F.when(_present(F.col(v)), F.col(ts))).alias(name) for name, v in firsts.items()])
+    by_customer = Window.partitionBy(customer)
+    between = by_customer.orderBy("_b").rangeBetween(-(k - 1), -1)
+    full = per_bucket.select(
+        customer, "_b",
+        (F.sum("_cnt").over(between) if k > 1 else F.lit(0).cast("long")).alias("_full"),
+        *[F.min(name).over(by_customer).alias(name) for name in firsts])
+    result = (counted.drop(*firsts).join(full, [customer, "_b"], "left")
+                     .withColumn(out, (partial + F.coalesce(F.col("_full"), F.lit(0))).cast("long")))
     return result.drop("_us", "_b", "_old", "_cum_new", "_cum_old", "_tot_old", "_full")
 
 
@@ -176,6 +185,10 @@ def history_flags(rows: DataFrame, customer: str = "customer_id", ts: str = "tra
                   country: str = "country", device: str = "device_id") -> DataFrame:
     """Add point-in-time history flags used by the geo and device policies.
 
+    When ``rows`` already carry ``_fc`` and ``_fd`` (the customer's earliest
+    times with a country and with a device, see ``velocity_24h``), they are
+    used as they are.
+
     ``has_country_history`` / ``has_device_history``: the customer has a
     strictly earlier row with a non-empty country / device.
     ``country_known`` / ``device_known``: this exact country / device appears
@@ -183,12 +196,13 @@ def history_flags(rows: DataFrame, customer: str = "customer_id", ts: str = "tra
     """
     fc = first_seen(rows, country, customer, ts)
     fd = first_seen(rows, device, customer, ts)
-    firsts = (fc.groupBy(customer).agg(F.min("_first").alias("_fc"))
-                .join(fd.groupBy(customer).agg(F.min("_first").alias("_fd")), customer, "full"))
     t = F.col(ts)
     out = (rows.join(fc.withColumnRenamed("_first", "_c_first"), [customer, country], "left")
-               .join(fd.withColumnRenamed("_first", "_d_first"), [customer, device], "left")
-               .join(firsts, customer, "left"))
+               .join(fd.withColumnRenamed("_first", "_d_first"), [customer, device], "left"))
+    if "_fc" not in rows.columns or "_fd" not in rows.columns:
+        firsts = (fc.groupBy(customer).agg(F.min("_first").alias("_fc"))
+                    .join(fd.groupBy(customer).agg(F.min("_first").alias("_fd")), customer, "full"))
+        out = out.drop("_fc", "_fd").join(firsts, customer, "left")
     return (out.withColumns({
         "has_country_history": F.coalesce(F.col("_fc") < t, F.lit(False)),
         "has_device_history": F.coalesce(F.col("_fd") < t, F.lit(False)),
@@ -206,17 +220,20 @@ def customer_history(rows: DataFrame, customer: str = "customer_id", ts: str = "
     bounded by its distinct values; the output arrays themselves are that size.
     """
     def seen(value: str, alias: str) -> DataFrame:
+        # One entry per distinct value, sorted by value once per customer, so
+        # each row only filters the list by time and the result stays sorted.
         return (first_seen(rows, value, customer, ts)
                 .groupBy(customer)
-                .agg(F.collect_list(F.struct(F.col("_first").alias("t"), F.col(value).alias("v"))).alias(alias)))
+                .agg(F.array_sort(F.collect_list(F.struct(F.col(value).alias("v"), F.col("_first").alias("t"))))
+                     .alias(alias)))
 
     t = F.col(ts)
     out = (rows.join(seen(country, "_countries"), customer, "left")
                .join(seen(device, "_devices"), customer, "left"))
 
     def before(alias: str) -> Column:
-        arr = F.coalesce(F.col(alias), F.array().cast("array<struct<t:timestamp,v:string>>"))
-        return F.array_sort(F.transform(F.filter(arr, lambda e: e["t"] < t), lambda e: e["v"]))
+        arr = F.coalesce(F.col(alias), F.array().cast("array<struct<v:string,t:timestamp>>"))
+        return F.transform(F.filter(arr, lambda e: e["t"] < t), lambda e: e["v"])
 
     return (out.withColumns({"usual_countries": before("_countries"), "known_devices": before("_devices")})
                .drop("_countries", "_devices"))

@@ -43,9 +43,9 @@ def split_valid(raw: DataFrame, allow_refunds: bool = True) -> tuple[DataFrame,
     return valid, rejected
 
 
-def with_row_zscore(rows: DataFrame, out: str = "normalised_amount") -> DataFrame:
-    """z-score of the amount over the given rows (one broadcast statistics row)."""
-    stats = amount_stats(rows, "amount")
+def with_row_zscore(rows: DataFrame, out: str = "normalised_amount", over: DataFrame | None = None) -> DataFrame:
+    """z-score of the amount over ``over`` (default: the rows themselves), one broadcast statistics row."""
+    stats = amount_stats(rows if over is None else over, "amount")
     return (rows.crossJoin(F.broadcast(stats))
                 .withColumn(out, (F.col("amount") - F.col("_mean")) / guarded_deviation(F.col("_sd")))
                 .drop("_mean", "_sd"))
@@ -53,7 +53,8 @@ def with_row_zscore(rows: DataFrame, out: str = "normalised_amount") -> DataFram
 
 def history_context(rows: DataFrame, cfg: EngineConfig = config.DEFAULT_ENGINE) -> tuple[DataFrame, PolicyContext]:
     """Rows with point-in-time velocity and history flags, and the policy context over them."""
-    with_count = ctxops.velocity_24h(rows, bucket_minutes=cfg.velocity_bucket_minutes)
+    with_count = ctxops.velocity_24h(rows, bucket_minutes=cfg.velocity_bucket_minutes,
+                                     first_times={"_fc": "country", "_fd": "device_id"})
     flagged = ctxops.history_flags(with_count)
     return flagged, PolicyContext.from_flags(F.col("tx_count_24h"))
 
@@ -117,19 +118,34 @@ def decide_rows(rows: DataFrame, ctx: PolicyContext, cfg: EngineConfig = config.
                    "_n_fail", "_n_warn", *[f"_p{i}" for i in range(len(names))])
 
 
+def decide_valid(valid: DataFrame, feature_store: DataFrame,
+                 cfg: EngineConfig = config.DEFAULT_ENGINE) -> DataFrame:
+    """Decide valid rows with stored features and point-in-time history.
+
+    Context joins come first and the z-score (a broadcast one-row
+    statistic) last, so the side aggregates of the context scan only the
+    columns they need.
+    """
+    rows, pctx = history_context(valid, cfg)
+    rows = with_row_zscore(ctxops.attach_features(rows, feature_store), over=valid)
+    return decide_rows(rows, pctx, cfg)
+
+
 def decide_with_history(raw: DataFrame, feature_store: DataFrame,
                         cfg: EngineConfig = config.DEFAULT_ENGINE) -> tuple[DataFrame, DataFrame]:
-    """(decided valid rows, rejected rows) with stored features and history context."""
+    """(decided valid rows, rejected rows) of raw transactions."""
     valid, rejected = split_valid(raw, allow_refunds=cfg.allow_refunds)
-    rows = with_row_zscore(valid)
-    rows = ctxops.attach_features(rows, feature_store)
-    rows, pctx = history_context(rows, cfg)
-    return decide_rows(rows, pctx, cfg), rejected
+    return decide_valid(valid, feature_store, cfg), rejected
 
 
-def decide_stub(raw: DataFrame, cfg: EngineConfig = config.DEFAULT_ENGINE) -> tuple[DataFrame, DataFrame]:
+def decide_stub_valid(valid: DataFrame, cfg: EngineConfig = config.DEFAULT_ENGINE) -> DataFrame:
     """Decide with the deployed service's wiring: constant context, no hour
-    rule, no refunds, no stored features; z from the valid rows only."""
-    valid, rejected = split_valid(raw, allow_refunds=False)
+    rule, no stored features; z from the given (refund-free) valid rows."""
     rows = with_row_zscore(valid).withColumn("features", F.create_map().cast("map<string,double>"))
-    return decide_rows(rows, PolicyContext.stub(), cfg, use_hour=False), rejected
+    return decide_rows(rows, PolicyContext.stub(), cfg, use_hour=False)
+
+
+def decide_stub(raw: DataFrame, cfg: EngineConfig = config.DEFAULT_ENGINE) -> tuple[DataFrame, DataFrame]:
+    """(decided rows, rejected rows) with the deployed service's wiring; refunds rejected."""
+    valid, rejected = split_valid(raw, allow_refunds=False)
+    return decide_stub_valid(valid, cfg), rejected

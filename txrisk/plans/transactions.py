@@ -33,9 +33,29 @@ def feature_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ctxops.latest_features(read_input(spark, tables_dir, "feature_loads"))
 
 
+def checked_rows(spark: SparkSession, tables_dir: str, allow_refunds: bool = True) -> tuple[DataFrame, DataFrame]:
+    """(valid rows with defaults and parsed time, rejected rows with errors), from one pass.
+
+    The raw table is scanned and validated once; the checked rows are
+    written partitioned by validity, and both sides are read back from that
+    table, so every later step scans typed Parquet with column pruning
+    instead of re-parsing the raw text.
+    """
+    lake = lk.lake_for(spark, tables_dir)
+    raw = raw_transactions(spark, tables_dir)
+    ts = parse_iso_utc(F.col("timestamp"))
+    checked = validate_transactions(raw.withColumn("transaction_timestamp", ts), allow_refunds,
+                                    ts=F.col("transaction_timestamp"))
+    name = "transactions_checked" if allow_refunds else "transactions_checked_strict"
+    checked = checked.withColumn("check", F.when(F.col("is_valid"), "valid").otherwise("rejected")).drop("is_valid")
+    written = lk.write_and_read(checked, lake.path("silver", name), ["check"])
+    valid = apply_defaults(written.filter(F.col("check") == "valid")).drop("errors", "check", "timestamp")
+    rejected = written.filter(F.col("check") == "rejected").drop("check", "transaction_timestamp")
+    return valid, rejected
+
+
 def valid_rows(spark: SparkSession, tables_dir: str, allow_refunds: bool = True) -> DataFrame:
-    valid, _ = dec.split_valid(raw_transactions(spark, tables_dir), allow_refunds)
-    return valid
+    return checked_rows(spark, tables_dir, allow_refunds)[0]
 
 
 def valid_rows_with_features(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -165,8 +185,9 @@ def compliance_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def decisions(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    """(decided valid rows with all working columns, rejected rows), not written."""
-    return dec.decide_with_history(raw_transactions(spark, tables_dir), feature_store(spark, tables_dir))
+    """(decided valid rows with all working columns, rejected rows); only the checked rows are written."""
+    valid, rejected = checked_rows(spark, tables_dir)
+    return dec.decide_valid(valid, feature_store(spark, tables_dir)), rejected
 
 
 def decide_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -187,9 +208,9 @@ def decide_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def decide_stub_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decide with the deployed service's wiring (constant context, no hour, no refunds, no features)."""
     lake = lk.lake_for(spark, tables_dir)
-    decided, rejected = dec.decide_stub(raw_transactions(spark, tables_dir))
+    valid, rejected = checked_rows(spark, tables_dir, allow_refunds=False)
     lk.write_table(rejected.drop(SOURCE_FILE), lake.path("quarantine", "decide_stub_rejected"))
-    return decided.select(*dec.DECISION_COLUMNS)
+    return dec.decide_stub_valid(valid).select(*dec.DECISION_COLUMNS)
 
 
 def score_feature_map_job(spark: SparkSession, tables_dir: str) -> DataFrame:
