@@ -173,9 +173,14 @@ def decide_stream_job(spark: SparkSession, tables_dir: str, cfg: config.EngineCo
     plus its own rows; earlier output is never revised.
     """
     lake = lk.lake_for(spark, tables_dir)
-    raw_static = spark.read.schema(DECLARED["txn_raw"]).parquet(os.path.join(tables_dir, "txn_raw.parquet"))
-    fit_rows, _ = dec.split_valid(raw_static, allow_refunds=cfg.allow_refunds)
-    stats = fit_rows.agg(F.avg("amount").alias("m"), F.stddev_samp("amount").alias("sd")).first()
+    stats_path = lake.path("stream", "fitted_amount_stats")
+    if not lk.table_exists(spark, stats_path):
+        # Fitted once, on the rows present when the stream first starts, and kept
+        # with the stream's state so every restart scores with the same statistics.
+        raw_static = spark.read.schema(DECLARED["txn_raw"]).parquet(os.path.join(tables_dir, "txn_raw.parquet"))
+        fit_rows, _ = dec.split_valid(raw_static, allow_refunds=cfg.allow_refunds)
+        fit_rows.agg(F.avg("amount").alias("m"), F.stddev_samp("amount").alias("sd")).write.parquet(stats_path)
+    stats = lk.read_table(spark, stats_path).first()
     mean, sd = stats["m"], stats["sd"]
     scale = 1.0 if sd is None or sd == 0 else float(sd)
     store = feature_store(spark, tables_dir)
