@@ -7,7 +7,8 @@ from importlib import resources
 from tests.conftest import duck_for
 
 # Reference queries that other reference queries read as views, in dependency order.
-VIEWS = ["valid_transactions", "feature_store", "card_gold", "transaction_gold"]
+VIEWS = ["valid_transactions", "feature_store", "profile_refresh", "card_gold", "transaction_gold",
+         "audit_log", "checked_events"]
 
 
 def sql(name: str) -> str:

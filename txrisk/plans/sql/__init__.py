@@ -2,8 +2,8 @@
 
 Each ``<name>.sql`` file is a brute-force formulation of one job over the
 input tables, used to test the Spark plans. Some read shared steps as views
-(``valid_transactions``, ``feature_store``, ``card_gold``,
-``transaction_gold``); ``standalone`` inlines those as common table
+(``valid_transactions``, ``feature_store``, ``profile_refresh``,
+``card_gold``, ``transaction_gold``, ``audit_log``, ``checked_events``); ``standalone`` inlines those as common table
 expressions so the statement needs only the input tables.
 """
 
@@ -11,7 +11,8 @@ from __future__ import annotations
 
 from importlib import resources
 
-SHARED_STEPS = ["valid_transactions", "feature_store", "card_gold", "transaction_gold"]
+SHARED_STEPS = ["valid_transactions", "feature_store", "profile_refresh", "card_gold", "transaction_gold",
+                "audit_log", "checked_events"]
 
 
 def text(name: str) -> str:

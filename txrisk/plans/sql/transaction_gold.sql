@@ -12,5 +12,7 @@ stats AS (SELECT avg(amount) AS m, CASE WHEN stddev_samp(amount) IS NULL OR stdd
 SELECT transaction_id, customer_id, merchant_id, amount, (amount - m) / sd AS normalised_amount,
        ln(1 + abs(amount)) AS log_amount, currency, country, channel, device_id,
        make_timestamp(us)::DATE AS transaction_date, make_timestamp(us) AS transaction_timestamp,
-       ((us // 3600000000) % 24)::INT AS hour_of_day, label, scenario_type, dataset_source
+       ((us // 3600000000) % 24)::INT AS hour_of_day,
+       [amount, (amount - m) / sd, ln(1 + abs(amount)), ((us // 3600000000) % 24)::DOUBLE] AS features,
+       label, scenario_type, dataset_source
 FROM g CROSS JOIN stats
