@@ -27,7 +27,13 @@ def _body(name: str) -> str:
 def standalone(name: str) -> str:
     """The reference SQL of ``name`` with the shared steps it reads inlined."""
     body = _body(name)
-    used = [s for s in SHARED_STEPS if s != name and s in body]
+    needed = {s for s in SHARED_STEPS if s != name and s in body}
+    while True:
+        more = {t for s in needed for t in SHARED_STEPS if t != s and t in _body(s)} - needed
+        if not more:
+            break
+        needed |= more
+    used = [s for s in SHARED_STEPS if s in needed]
     if not used:
         return body
     ctes = ",\n".join(f"{s} AS (\n{_body(s)}\n)" for s in used)
