@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 from tests.compare import assert_same_rows, rows_of
-from tests.conftest import duck_for
-from tests.reference_sql import register_valid, sql
+from tests.reference_sql import reference_db, sql
 from txrisk.plans import transactions as tx
 
 COLUMNS = ["transaction_id", "decision", "risk_score", "risk_level", "model_version", "triage_score",
@@ -13,9 +12,7 @@ COLUMNS = ["transaction_id", "decision", "risk_score", "risk_level", "model_vers
 
 def test_decide_matches_reference(spark, sf_mid):
     got = tx.decide_job(spark, sf_mid)
-    con = duck_for(sf_mid)
-    register_valid(con)
-    want = con.execute(sql("decide")).fetchall()
+    want = reference_db(sf_mid).execute(sql("decide")).fetchall()
     assert_same_rows(rows_of(got, COLUMNS), want, label="decide")
 
 
@@ -27,7 +24,5 @@ def test_reasons_one_per_stage(spark, sf_small):
 
 def test_decide_on_odd_rows(spark, odd_dir):
     got = tx.decide_job(spark, odd_dir)
-    con = duck_for(odd_dir)
-    register_valid(con)
-    want = con.execute(sql("decide")).fetchall()
+    want = reference_db(odd_dir).execute(sql("decide")).fetchall()
     assert_same_rows(rows_of(got, COLUMNS), want, label="decide odd")

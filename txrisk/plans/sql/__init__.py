@@ -12,7 +12,8 @@ from __future__ import annotations
 from importlib import resources
 
 SHARED_STEPS = ["valid_transactions", "feature_store", "profile_refresh", "card_gold", "transaction_gold",
-                "audit_log", "checked_events", "replay_decisions"]
+                "audit_log", "checked_events", "replay_decisions", "decision_rows",
+                "review_verdicts"]
 
 
 def text(name: str) -> str:
