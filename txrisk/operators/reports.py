@@ -16,6 +16,17 @@ def _rate(num: Column, den: Column, digits: int) -> Column:
     return F.round(F.try_divide(num.cast("double"), den.cast("double")), digits)
 
 
+def exact_mean(c: Column | str, digits: int) -> Column:
+    """Mean rounded half up to ``digits``, averaged in decimal arithmetic.
+
+    A double sum depends on the order rows are added, so a mean that sits
+    exactly on a rounding tie could round either way depending on the
+    partitioning; a decimal sum does not.
+    """
+    col = F.col(c) if isinstance(c, str) else c
+    return F.round(F.avg(col.cast("decimal(30,8)")), digits).cast("double")
+
+
 def class_distribution(df: DataFrame, label: str = "Class") -> DataFrame:
     """Row count per class value (null is its own class)."""
     return df.groupBy(label).agg(F.count(F.lit(1)).alias("n_rows"))
@@ -37,7 +48,7 @@ def amount_stats_by_label(gold: DataFrame, amount: str = "Amount") -> DataFrame:
     return gold.groupBy("label").agg(
         F.count(F.lit(1)).alias("cnt"),
         F.round(F.min(a), 2).alias("min_amount"),
-        F.round(F.avg(a), 2).alias("avg_amount"),
+        exact_mean(a, 2).alias("avg_amount"),
         F.round(F.max(a), 2).alias("max_amount"),
         F.round(F.stddev_samp(a), 2).alias("std_amount"),
         F.round(F.percentile(a, 0.5), 2).alias("median_amount"))
@@ -68,7 +79,7 @@ def daily_volume(df: DataFrame, label: str = "label") -> DataFrame:
 def silver_profile(silver: DataFrame) -> DataFrame:
     """Per label: count and means of amount, z-score, log amount and hour."""
     return silver.groupBy("label").agg(
-        F.count(F.lit(1)).alias("cnt"), F.round(F.avg("Amount"), 2).alias("avg_amount"),
+        F.count(F.lit(1)).alias("cnt"), exact_mean("Amount", 2).alias("avg_amount"),
         F.round(F.avg("normalised_amount"), 4).alias("avg_normalised_amount"),
         F.round(F.avg("log_amount"), 4).alias("avg_log_amount"),
         F.round(F.avg("hour_of_day"), 1).alias("avg_hour"))
@@ -77,7 +88,7 @@ def silver_profile(silver: DataFrame) -> DataFrame:
 def gold_profile(gold: DataFrame) -> DataFrame:
     """Per label: count, mean amount, first and last date."""
     return gold.groupBy("label").agg(
-        F.count(F.lit(1)).alias("cnt"), F.round(F.avg("Amount"), 2).alias("avg_amount"),
+        F.count(F.lit(1)).alias("cnt"), exact_mean("Amount", 2).alias("avg_amount"),
         F.min("transaction_date").alias("first_date"), F.max("transaction_date").alias("last_date"))
 
 
@@ -90,7 +101,7 @@ def scenario_counts(bronze: DataFrame) -> DataFrame:
 def scenario_amounts(gold: DataFrame) -> DataFrame:
     """Per (scenario_type, label): count, mean, min and max amount (2 dp)."""
     return gold.groupBy("scenario_type", "label").agg(
-        F.count(F.lit(1)).alias("cnt"), F.round(F.avg("amount"), 2).alias("avg_amount"),
+        F.count(F.lit(1)).alias("cnt"), exact_mean("amount", 2).alias("avg_amount"),
         F.round(F.min("amount"), 2).alias("min_amount"), F.round(F.max("amount"), 2).alias("max_amount"))
 
 

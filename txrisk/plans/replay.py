@@ -12,10 +12,23 @@ from txrisk.plans.transactions import feature_store, transaction_layers
 from txrisk.sources import lake as lk
 
 
+def gold_tables(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """(card gold, transaction gold) written once to the lake and read back.
+
+    The replay's context aggregates then scan typed, column-pruned Parquet
+    instead of re-deriving gold rows from the raw text in every branch.
+    """
+    lake = lk.lake_for(spark, tables_dir)
+    _, txn_gold = transaction_layers(spark, tables_dir)
+    cards = lk.write_and_read(card_gold_frame(spark, tables_dir), lake.path("gold", "cards_for_replay"))
+    txns = lk.write_and_read(txn_gold, lake.path("gold", "transactions_for_replay"))
+    return cards, txns
+
+
 def replay_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replay results of all card and transaction gold rows, not written."""
-    _, txn_gold = transaction_layers(spark, tables_dir)
-    return rp.replay(card_gold_frame(spark, tables_dir), txn_gold, feature_store(spark, tables_dir))
+    cards, txns = gold_tables(spark, tables_dir)
+    return rp.replay(cards, txns, feature_store(spark, tables_dir))
 
 
 def replay_results(spark: SparkSession, tables_dir: str) -> DataFrame:

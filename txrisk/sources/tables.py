@@ -41,6 +41,20 @@ def read_path(spark: SparkSession, path: str, schema: T.StructType | None = None
     if with_position:
         df = df.select("*", F.col("_metadata.file_path").alias(SOURCE_FILE),
                        F.col("_metadata.row_index").alias(SOURCE_ROW))
+    return spread(df)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over the cluster when it has fewer partitions than cores.
+
+    A table stored as one file with one row group scans in a single task, and
+    everything up to the first shuffle (parsing, validation, writing) would run
+    on one core. Large tables have many splits and are returned unchanged, so
+    this adds a shuffle only where the input is small.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
     return df
 
 
