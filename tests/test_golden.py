@@ -117,3 +117,23 @@ def test_metrics_example(spark):
     w = ml.weighted_metrics(c)
     for k in ("precision_weighted", "recall_weighted", "f1_weighted"):
         assert w[k] == pytest.approx(0.714286, abs=1e-6)
+
+
+def test_context_choices(spark, sf_small):
+    from txrisk.operators import context as ctxops
+    from txrisk.operators import decide as dec
+    from txrisk.operators.audit import audit_events
+    from txrisk.plans import transactions as tx
+    from txrisk.sources.tables import read_input
+    valid = tx.valid_rows(spark, sf_small)
+    store = tx.feature_store(spark, sf_small)
+    profiles = ctxops.latest_profiles(read_input(spark, sf_small, "customer_profiles"))
+    n = valid.count()
+    for context in ("history", "stub", profiles):
+        decided = dec.decide_valid(valid, store, context=context)
+        assert decided.count() == n
+    stub = dec.decide_valid(valid, store, context="stub")
+    # With the constant context only the amount policy can fail.
+    assert stub.filter("any_failed and amount < 5000").count() == 0
+    with_final = audit_events(stub, final_event=True)
+    assert with_final.filter("agent_name = 'decision'").count() == stub.filter("stages = 3").count()

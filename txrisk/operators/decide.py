@@ -119,14 +119,26 @@ def decide_rows(rows: DataFrame, ctx: PolicyContext, cfg: EngineConfig = config.
 
 
 def decide_valid(valid: DataFrame, feature_store: DataFrame,
-                 cfg: EngineConfig = config.DEFAULT_ENGINE) -> DataFrame:
-    """Decide valid rows with stored features and point-in-time history.
-
-    Context joins come first and the z-score (a broadcast one-row
-    statistic) last, so the side aggregates of the context scan only the
-    columns they need.
+                 cfg: EngineConfig = config.DEFAULT_ENGINE,
+                 context: str | DataFrame = "history") -> DataFrame:
+    """Decide valid rows with stored features and the chosen customer context.
+
+    ``context`` is ``"history"`` (point-in-time velocity and history from the
+    rows themselves), ``"stub"`` (the constant context) or a DataFrame of
+    current customer profiles (``latest_profiles``), joined per customer.
+    Context joins come first and the z-score (a broadcast one-row statistic)
+    last, so the side aggregates of the context scan only the columns they need.
     """
-    rows, pctx = history_context(valid, cfg)
+    if isinstance(context, DataFrame):
+        rows = ctxops.attach_context(valid, context)
+        pctx = PolicyContext.from_lists(F.col("tx_count_24h"), F.col("usual_countries"), F.col("known_devices"),
+                                        F.col("country"), F.col("device_id"))
+    elif context == "stub":
+        rows, pctx = valid, PolicyContext.stub()
+    elif context == "history":
+        rows, pctx = history_context(valid, cfg)
+    else:
+        raise ValueError(f"unknown context {context!r}")
     rows = with_row_zscore(ctxops.attach_features(rows, feature_store), over=valid)
     return decide_rows(rows, pctx, cfg)
 
