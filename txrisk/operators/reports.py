@@ -181,3 +181,39 @@ def first_n_per_group(df: DataFrame, group: str, order: list[str], n: int) -> Da
     """
     w = Window.partitionBy(group).orderBy(*order)
     return df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") <= n).drop("_rn")
+
+
+def merchant_refunds(gold: DataFrame) -> DataFrame:
+    """Per merchant: charges, refunds, their amounts and the refunded share of the charged amount.
+
+    A merchant whose charges are mostly refunded soon after is the signature
+    of merchant fraud. One partial aggregate; a marketplace merchant holding
+    a large share of rows is combined map-side.
+    """
+    charge = F.col("amount") > 0
+    refund = F.col("amount") < 0
+    agg = gold.filter(F.col("merchant_id").isNotNull()).groupBy("merchant_id").agg(
+        F.count_if(charge).alias("charges"), F.count_if(refund).alias("refunds"),
+        F.coalesce(F.sum(F.when(charge, F.col("amount").cast("decimal(30,8)"))), F.lit(0)).alias("_charged"),
+        F.coalesce(F.sum(F.when(refund, -F.col("amount").cast("decimal(30,8)"))), F.lit(0)).alias("_refunded"))
+    return agg.select(
+        "merchant_id", "charges", "refunds",
+        F.round(F.col("_charged"), 2).cast("double").alias("charged_amount"),
+        F.round(F.col("_refunded"), 2).cast("double").alias("refunded_amount"),
+        F.round(F.try_divide(F.col("_refunded"), F.col("_charged")), 4).cast("double").alias("refund_share"))
+
+
+def shared_devices(gold: DataFrame, min_customers: int = 2) -> DataFrame:
+    """Devices used by at least ``min_customers`` distinct customers, with their counts.
+
+    Aggregated in two levels, (device, customer) then device, so a device
+    seen on a huge number of rows is combined before its rows meet.
+    """
+    present = F.col("device_id").isNotNull() & (F.col("device_id") != "") & F.col("customer_id").isNotNull()
+    pairs = gold.filter(present).groupBy("device_id", "customer_id").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("transaction_timestamp").alias("_first"),
+        F.max("transaction_timestamp").alias("_last"))
+    per_device = pairs.groupBy("device_id").agg(
+        F.count(F.lit(1)).alias("customers"), F.sum("_n").alias("transactions"),
+        F.min("_first").alias("first_seen"), F.max("_last").alias("last_seen"))
+    return per_device.filter(F.col("customers") >= min_customers)

@@ -244,3 +244,17 @@ def pseudonymise_job(spark: SparkSession, tables_dir: str, salt: str | None = No
     lake = lk.lake_for(spark, tables_dir)
     return lk.write_and_read(out, lake.path("silver", "transactions_pseudonymised"))
 
+
+
+def merchant_refunds_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Charges, refunds and refunded share per merchant over the transaction gold rows."""
+    from txrisk.operators.reports import merchant_refunds
+    _, gold = transaction_layers(spark, tables_dir)
+    return merchant_refunds(gold)
+
+
+def shared_devices_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Devices used by two or more customers in the transaction gold rows."""
+    from txrisk.operators.reports import shared_devices
+    _, gold = transaction_layers(spark, tables_dir)
+    return shared_devices(gold)
