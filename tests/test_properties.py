@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, rows_of
 from txrisk.operators import context as ctxops
-from txrisk.operators import investigate as inv
+from txrisk.operators import ordering
 from txrisk.operators import scenarios as sc
 from txrisk.plans import transactions as tx
 
@@ -54,7 +54,7 @@ def test_history_never_reads_later_rows(spark):
 
 def test_global_rank_matches_row_number(spark):
     df = spark.range(0, 5000).select(F.col("id"), (F.col("id") % 37).alias("k"), (F.col("id") * 7919 % 1000).alias("v"))
-    ranked = inv.global_rank(df, ["k", "v", "id"], partitions=6)
+    ranked = ordering.global_rank(df, ["k", "v", "id"], partitions=6)
     got = [r["id"] for r in ranked.orderBy("rank").collect()]
     want = [r["id"] for r in df.orderBy("k", "v", "id").collect()]
     assert got == want
@@ -117,3 +117,22 @@ def test_overrides_do_not_change_defaults():
     d = sc.ScenarioDefaults()
     sc.with_overrides(d, card_testing_events=3)
     assert d.card_testing_events == 10
+
+
+def test_large_plans_expand_in_blocks(spark):
+    base = dt.datetime(2024, 1, 3, 10, 0, 0)
+    big = sc.EXPANSION_BLOCK * 2 + 5
+    plans = spark.createDataFrame([(9, "velocity_attack", "cust-9", base, big, "GB", None)],
+                                  "plan_id long, scenario string, entity_id string, base_time timestamp, "
+                                  "num_events int, home_country string, home_device string")
+    rows = sc.velocity_attack(plans)
+    assert rows.count() == big and rows.select("transaction_id").distinct().count() == big
+
+
+def test_ordered_lag_matches_window_lag(spark):
+    from pyspark.sql import Window
+    df = spark.range(0, 3000).select((F.when(F.col("id") < 2000, F.lit("hot")).otherwise(
+        (F.col("id") % 17).cast("string"))).alias("k"), F.col("id").alias("t"), (F.col("id") * 31 % 97).alias("v"))
+    got = rows_of(ordering.ordered_lag(df, "k", ["t"], "v", "prev", partitions=7), ["k", "t", "prev"])
+    want = rows_of(df.withColumn("prev", F.lag("v").over(Window.partitionBy("k").orderBy("t"))), ["k", "t", "prev"])
+    assert_same_rows(got, want, label="ordered lag")

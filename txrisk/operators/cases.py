@@ -3,16 +3,19 @@
 A case's status follows open → under review → resolved (fraud or legit) →
 closed. Updates arrive as raw rows with spelling variants; they are
 normalised, exact repeats collapse, and each consecutive pair of valid
-updates of a case is checked against the allowed steps.
+updates of a case is checked against the allowed steps. The previous update
+of each row comes from a range-partitioned lag, so a case with a huge number
+of updates is spread over many tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txrisk import config
 from txrisk.functions.ids import uuid_like
+from txrisk.operators.ordering import ordered_lag
 from txrisk.sources.tables import SOURCE_FILE, SOURCE_ROW
 
 CASE_COLUMNS = ["case_id", "transaction_id", "decision", "risk_score", "risk_level", "status", "assigned_to",
@@ -67,12 +70,10 @@ def case_status(updates: DataFrame) -> DataFrame:
     rows = updates.dropDuplicates().withColumn("_s", normalised_status(F.col("status")))
     rows = rows.withColumn("_rank", _rank(F.col("_s")))
     valid = rows.filter(F.col("_s").isNotNull())
-    w = Window.partitionBy("case_id").orderBy("updated_at", "_rank")
-    prev = F.lag("_s").over(w)
     allowed = F.lit(False)
     for a, b in ALLOWED_STEPS:
         allowed = allowed | ((F.col("_prev") == a) & (F.col("_s") == b))
-    steps = (valid.withColumn("_prev", prev)
+    steps = (ordered_lag(valid, "case_id", ["updated_at", "_rank"], "_s", "_prev")
                   .withColumn("_illegal", F.col("_prev").isNotNull() & (F.col("_prev") != F.col("_s")) & ~allowed)
                   .groupBy("case_id")
                   .agg(F.count_if("_illegal").alias("illegal_steps"),

@@ -7,10 +7,9 @@ answered from stored replies when a fresh one exists; only misses reach the
 caller-supplied responder, in a bounded number of Python tasks. Replies are
 parsed JVM-side with the variant JSON functions.
 
-The global rank is computed without a single-partition window: candidates
-are range-partitioned and sorted, each partition's row count becomes an
-offset (one row per partition, broadcast), and a row's rank is its
-partition's offset plus its position within the partition.
+The candidates' global rank (``ordering.global_rank``) avoids a
+single-partition window: it range-partitions the candidates and adds
+per-partition offsets from a one-row-per-partition table.
 """
 
 from __future__ import annotations
@@ -26,27 +25,11 @@ from pyspark.sql import types as T
 from txrisk import config
 from txrisk.config import ReviewConfig
 from txrisk.functions.ids import sha256_hex
+from txrisk.operators.ordering import global_rank
 
 # --- ranking and budget -----------------------------------------------------------
 
 
-def global_rank(df: DataFrame, order: list[str], out: str = "rank", partitions: int | None = None) -> DataFrame:
-    """Add ``out``: the 1-based position of each row in the global ``order``.
-
-    Rows equal in every ``order`` column get distinct consecutive ranks in
-    an unspecified order among themselves.
-    """
-    n = partitions or df.sparkSession.sparkContext.defaultParallelism
-    ranged = df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id())
-    local = ranged.withColumn("_pos", F.row_number().over(Window.partitionBy("_part").orderBy(*order)))
-    counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select("_part", (F.sum("_n").over(Window.orderBy("_part").rowsBetween(
-        Window.unboundedPreceding, -1))).alias("_offset"))
-    return (local.join(F.broadcast(offsets), "_part", "left")
-                 .withColumn(out, (F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_pos")).cast("long"))
-                 .drop("_part", "_pos", "_offset"))
-
-
 def candidates(decided: DataFrame) -> DataFrame:
     """Rows the cascade sent to review (past triage, high risk and a failed policy)."""
     return decided.filter(F.col("stages") == 4)

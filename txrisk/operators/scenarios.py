@@ -73,11 +73,26 @@ def with_overrides(defaults, **overrides):
     return replace(defaults, **overrides) if overrides else defaults
 
 
+# Events of one plan are expanded in blocks of this size; blocks are spread over tasks.
+EXPANSION_BLOCK = 4096
+
+
 def _expand(plans: DataFrame, scenario: str, default_n: int) -> DataFrame:
-    """One row per (plan, i) of the plans of ``scenario``; zero events give no rows."""
+    """One row per (plan, i) of the plans of ``scenario``; zero events give no rows.
+
+    Expansion is two-level: each plan first becomes one row per block of
+    events, the blocks are hash-partitioned, and only then does each block
+    expand into its events. No array holds more than one block, and a plan
+    with a huge event count spreads over many tasks.
+    """
     n = F.coalesce(F.col("num_events"), F.lit(default_n))
-    rows = plans.filter((F.col("scenario") == scenario) & (n > 0))
-    return rows.withColumn("i", F.explode(F.sequence(F.lit(0), n - 1)))
+    rows = plans.filter((F.col("scenario") == scenario) & (n > 0)).withColumn("_n", n)
+    blocks = F.sequence(F.lit(0), F.floor((F.col("_n") - 1) / EXPANSION_BLOCK).cast("int"))
+    rows = rows.withColumn("_block", F.explode(blocks))
+    rows = rows.repartition("plan_id", "_block")
+    first = F.col("_block") * EXPANSION_BLOCK
+    last = F.least(first + (EXPANSION_BLOCK - 1), F.col("_n") - 1)
+    return rows.withColumn("i", F.explode(F.sequence(first, last))).drop("_n", "_block")
 
 
 def _key(part: str) -> list[Column]:
