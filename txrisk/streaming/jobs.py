@@ -29,8 +29,14 @@ from txrisk.session import use_utc
 
 BATCH = "_batch"
 
+# Files per micro-batch. Ingest does not depend on arrival order, so it takes
+# many files at once; decisions and customer state follow arrival order file by file.
+INGEST_FILES_PER_BATCH = 64
+ORDERED_FILES_PER_BATCH = 1
 
-def stream_input(spark: SparkSession, tables_dir: str, name: str, files_per_batch: int = 1) -> DataFrame:
+
+def stream_input(spark: SparkSession, tables_dir: str, name: str,
+                 files_per_batch: int = ORDERED_FILES_PER_BATCH) -> DataFrame:
     """Stream the files of input table ``name`` (a file ``name.parquet`` or a folder of that name)."""
     use_utc(spark)
     path = os.path.join(tables_dir, f"{name}.parquet")
@@ -66,7 +72,7 @@ def run_available(query) -> None:
 def transaction_ingest_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append newly arrived raw transaction files to the bronze table; returns the bronze table."""
     lake = lk.lake_for(spark, tables_dir)
-    src = stream_input(spark, tables_dir, "txn_raw")
+    src = stream_input(spark, tables_dir, "txn_raw", INGEST_FILES_PER_BATCH)
     bronze = add_lineage(parse_event_time(src), F.col(SOURCE_FILE)).select(*TRANSACTION_BRONZE_COLUMNS)
     out = lake.path("bronze", "transactions_stream")
     q = (bronze.writeStream.format("parquet").option("path", out)
@@ -87,7 +93,7 @@ def audit_ingest_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         write_batch(events.select(*au.LOG_COLUMNS), batch_id, events_path)
         write_batch(quarantine.drop(SOURCE_FILE, SOURCE_ROW), batch_id, quarantine_path)
 
-    q = (stream_input(spark, tables_dir, "audit_lines").writeStream.foreachBatch(process)
+    q = (stream_input(spark, tables_dir, "audit_lines", INGEST_FILES_PER_BATCH).writeStream.foreachBatch(process)
          .option("checkpointLocation", lake.path("_checkpoints", "audit_ingest"))
          .trigger(availableNow=True).start())
     run_available(q)
