@@ -182,12 +182,14 @@ def first_seen(rows: DataFrame, value: str, customer: str = "customer_id",
 
 
 def history_flags(rows: DataFrame, customer: str = "customer_id", ts: str = "transaction_timestamp",
-                  country: str = "country", device: str = "device_id") -> DataFrame:
+                  country: str = "country", device: str = "device_id",
+                  earlier: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
     """Add point-in-time history flags used by the geo and device policies.
 
     When ``rows`` already carry ``_fc`` and ``_fd`` (the customer's earliest
     times with a country and with a device, see ``velocity_24h``), they are
-    used as they are.
+    used as they are. ``earlier`` adds first-seen tables of (customer,
+    country) and (customer, device) pairs from rows not in ``rows``.
 
     ``has_country_history`` / ``has_device_history``: the customer has a
     strictly earlier row with a non-empty country / device.
@@ -196,6 +198,11 @@ def history_flags(rows: DataFrame, customer: str = "customer_id", ts: str = "tra
     """
     fc = first_seen(rows, country, customer, ts)
     fd = first_seen(rows, device, customer, ts)
+    if earlier is not None:
+        # First-seen times kept from rows no longer in ``rows`` (same layout as first_seen).
+        fc = fc.unionByName(earlier[0]).groupBy(customer, country).agg(F.min("_first").alias("_first"))
+        fd = fd.unionByName(earlier[1]).groupBy(customer, device).agg(F.min("_first").alias("_first"))
+        rows = rows.drop("_fc", "_fd")
     t = F.col(ts)
     out = (rows.join(fc.withColumnRenamed("_first", "_c_first"), [customer, country], "left")
                .join(fd.withColumnRenamed("_first", "_d_first"), [customer, device], "left"))

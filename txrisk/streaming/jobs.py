@@ -10,6 +10,7 @@ own earlier attempt and nothing else.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pandas as pd
@@ -22,6 +23,8 @@ from txrisk.operators import audit as au
 from txrisk.operators import context as ctxops
 from txrisk.operators import decide as dec
 from txrisk.operators.features import add_lineage, parse_event_time, TRANSACTION_BRONZE_COLUMNS
+from txrisk.functions.time import utc_date
+from txrisk.operators.policies import PolicyContext
 from txrisk.plans.transactions import feature_store
 from txrisk.sources import lake as lk
 from txrisk.sources.tables import DECLARED, SOURCE_FILE, SOURCE_ROW
@@ -174,9 +177,11 @@ HISTORY_COLUMNS = ["customer_id", "transaction_timestamp", "country", "device_id
 def decide_stream_job(spark: SparkSession, tables_dir: str, cfg: config.EngineConfig = config.DEFAULT_ENGINE) -> DataFrame:
     """Validate, decide and audit transactions as they arrive; returns all decisions so far.
 
-    Amount statistics are fitted in batch over the valid rows of the table
-    before streaming. Each micro-batch sees the history of earlier batches
-    plus its own rows; earlier output is never revised.
+    Amount statistics are fitted in batch over the valid rows present when the
+    stream first starts and kept with its state. Each micro-batch sees its own
+    rows and what earlier batches left: their rows of the last day (enough for
+    the 24-hour count, read by date partition) and compact first-seen tables
+    of (customer, country) and (customer, device). Earlier output is never revised.
     """
     lake = lk.lake_for(spark, tables_dir)
     stats_path = lake.path("stream", "fitted_amount_stats")
@@ -190,27 +195,45 @@ def decide_stream_job(spark: SparkSession, tables_dir: str, cfg: config.EngineCo
     mean, sd = stats["m"], stats["sd"]
     scale = 1.0 if sd is None or sd == 0 else float(sd)
     store = feature_store(spark, tables_dir)
-    paths = {name: lake.path("stream", name) for name in ("decisions", "history", "rejected", "audit")}
+    paths = {name: lake.path("stream", name)
+             for name in ("decisions", "recent", "first_country", "first_device", "rejected", "audit")}
+
+    def earlier(name: str, batch_id: int, customers: DataFrame) -> DataFrame | None:
+        if not lk.table_exists(spark, paths[name]):
+            return None
+        return (lk.read_table(spark, paths[name]).filter(F.col(BATCH) < batch_id).drop(BATCH)
+                  .join(customers, "customer_id", "left_semi"))
 
     def process(batch: DataFrame, batch_id: int) -> None:
         valid, rejected = dec.split_valid(batch, allow_refunds=cfg.allow_refunds)
         write_batch(rejected.drop(SOURCE_FILE), batch_id, paths["rejected"])
-        new = valid.withColumn("_new", F.lit(True))
-        if lk.table_exists(spark, paths["history"]):
-            old = (lk.read_table(spark, paths["history"]).filter(F.col(BATCH) < batch_id)
-                     .join(new.select("customer_id").distinct(), "customer_id", "left_semi")
-                     .select(*HISTORY_COLUMNS, F.lit(False).alias("_new")))
-            rows = new.unionByName(old, allowMissingColumns=True)
-        else:
-            rows = new
+        valid = lk.write_and_read(valid, lake.path("stream", f"_current/{batch_id}"))
+        customers = valid.select("customer_id").distinct()
+        oldest = valid.agg(F.min("transaction_timestamp")).first()[0]
+        rows = valid.withColumn("_new", F.lit(True))
+        recent = earlier("recent", batch_id, customers)
+        if recent is not None and oldest is not None:
+            cut = oldest - dt.timedelta(days=1)
+            recent = recent.filter((F.col("transaction_date") >= cut.date()) & (F.col("transaction_timestamp") > cut))
+            rows = rows.unionByName(recent.select(*HISTORY_COLUMNS, F.lit(False).alias("_new")),
+                                    allowMissingColumns=True)
+        firsts = None
+        fc_old, fd_old = earlier("first_country", batch_id, customers), earlier("first_device", batch_id, customers)
+        if fc_old is not None and fd_old is not None:
+            firsts = (fc_old, fd_old)
         rows = rows.withColumn("normalised_amount", (F.col("amount") - F.lit(mean)) / F.lit(scale))
-        rows, pctx = dec.history_context(rows, cfg)
-        rows = ctxops.attach_features(rows.filter("_new"), store)
-        decided = dec.decide_rows(rows, pctx, cfg).drop("_new")
+        with_count = ctxops.velocity_24h(rows, bucket_minutes=cfg.velocity_bucket_minutes,
+                                         first_times={"_fc": "country", "_fd": "device_id"})
+        flagged = ctxops.history_flags(with_count, earlier=firsts)
+        pctx = PolicyContext.from_flags(F.col("tx_count_24h"))
+        decided = dec.decide_rows(ctxops.attach_features(flagged.filter("_new"), store), pctx, cfg).drop("_new")
         write_batch(decided, batch_id, paths["decisions"])
         written = lk.read_table(spark, paths["decisions"]).filter(F.col(BATCH) == batch_id).drop(BATCH)
         write_batch(au.audit_events(written), batch_id, paths["audit"])
-        write_batch(valid.select(*HISTORY_COLUMNS), batch_id, paths["history"])
+        write_batch(valid.select(*HISTORY_COLUMNS, utc_date(F.col("transaction_timestamp")).alias("transaction_date")),
+                    batch_id, paths["recent"], ["transaction_date"])
+        write_batch(ctxops.first_seen(valid, "country"), batch_id, paths["first_country"])
+        write_batch(ctxops.first_seen(valid, "device_id"), batch_id, paths["first_device"])
 
     q = (stream_input(spark, tables_dir, "txn_raw").writeStream.foreachBatch(process)
          .option("checkpointLocation", lake.path("_checkpoints", "decide_stream"))
