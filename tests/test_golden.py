@@ -12,6 +12,7 @@ from txrisk.operators.policies import PolicyContext, run_policies
 
 ALL_FIVE = ("V14", "V17", "V12", "V10", "V3")
 
+# Transactions made up for the test, one per threshold and branch:
 # amount, channel, hour, listed features (each -6), z-score, 24-hour count,
 # then expected triage, risk (None: stage skipped), level, decision, version.
 DECISION_CASES = [

@@ -28,6 +28,7 @@ def test_velocity_independent_of_bucket_width(valid_small, minutes):
 
 
 def test_velocity_counts_same_instant_and_repeats(spark):
+    # Transactions made up for the test.
     t0 = dt.datetime(2024, 1, 1, 12, 0, 0)
     rows = [("a", t0), ("a", t0), ("a", t0 + dt.timedelta(hours=24)), ("a", t0 + dt.timedelta(hours=23, minutes=59)),
             ("b", t0), ("a", t0 - dt.timedelta(microseconds=1))]
@@ -63,6 +64,7 @@ def test_global_rank_matches_row_number(spark):
 
 @pytest.fixture(scope="module")
 def plans(spark):
+    # Attack plans made up for the test, one per scenario plus an unknown one.
     base = dt.datetime(2024, 1, 3, 10, 0, 0)
     rows = [(1, "card_testing", "cust-1", base, None, "US", "dev-home"),
             (2, "card_testing", "cust-2", base, 0, "US", None),
