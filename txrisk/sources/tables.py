@@ -52,10 +52,12 @@ def spread(df: DataFrame) -> DataFrame:
     on one core. Large tables have many splits and are returned unchanged, so
     this adds a shuffle only where the input is small.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        return df  # sessions without RDD access plan the scan as it is
+    return df.repartition(cores) if splits < cores else df
 
 
 def read_input(spark: SparkSession, tables_dir: str, name: str,
