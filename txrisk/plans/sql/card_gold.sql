@@ -4,13 +4,13 @@
 -- switches to exponent form at other magnitudes, so the text is rebuilt from its digits.
 WITH kept AS (
     SELECT * FROM card_raw
-    WHERE NOT (V1 IS NULL OR isnan(V1) OR V2 IS NULL OR isnan(V2) OR V3 IS NULL OR isnan(V3) OR V4 IS NULL OR isnan(V4)
-        OR V5 IS NULL OR isnan(V5) OR V6 IS NULL OR isnan(V6) OR V7 IS NULL OR isnan(V7) OR V8 IS NULL OR isnan(V8)
-        OR V9 IS NULL OR isnan(V9) OR V10 IS NULL OR isnan(V10) OR V11 IS NULL OR isnan(V11) OR V12 IS NULL OR isnan(V12)
-        OR V13 IS NULL OR isnan(V13) OR V14 IS NULL OR isnan(V14) OR V15 IS NULL OR isnan(V15) OR V16 IS NULL OR isnan(V16)
-        OR V17 IS NULL OR isnan(V17) OR V18 IS NULL OR isnan(V18) OR V19 IS NULL OR isnan(V19) OR V20 IS NULL OR isnan(V20)
-        OR V21 IS NULL OR isnan(V21) OR V22 IS NULL OR isnan(V22) OR V23 IS NULL OR isnan(V23) OR V24 IS NULL OR isnan(V24)
-        OR V25 IS NULL OR isnan(V25) OR V26 IS NULL OR isnan(V26) OR V27 IS NULL OR isnan(V27) OR V28 IS NULL OR isnan(V28))
+    WHERE NOT (V1 IS NULL OR (V1::VARCHAR IN ('nan', '-nan')) OR V2 IS NULL OR (V2::VARCHAR IN ('nan', '-nan')) OR V3 IS NULL OR (V3::VARCHAR IN ('nan', '-nan')) OR V4 IS NULL OR (V4::VARCHAR IN ('nan', '-nan'))
+        OR V5 IS NULL OR (V5::VARCHAR IN ('nan', '-nan')) OR V6 IS NULL OR (V6::VARCHAR IN ('nan', '-nan')) OR V7 IS NULL OR (V7::VARCHAR IN ('nan', '-nan')) OR V8 IS NULL OR (V8::VARCHAR IN ('nan', '-nan'))
+        OR V9 IS NULL OR (V9::VARCHAR IN ('nan', '-nan')) OR V10 IS NULL OR (V10::VARCHAR IN ('nan', '-nan')) OR V11 IS NULL OR (V11::VARCHAR IN ('nan', '-nan')) OR V12 IS NULL OR (V12::VARCHAR IN ('nan', '-nan'))
+        OR V13 IS NULL OR (V13::VARCHAR IN ('nan', '-nan')) OR V14 IS NULL OR (V14::VARCHAR IN ('nan', '-nan')) OR V15 IS NULL OR (V15::VARCHAR IN ('nan', '-nan')) OR V16 IS NULL OR (V16::VARCHAR IN ('nan', '-nan'))
+        OR V17 IS NULL OR (V17::VARCHAR IN ('nan', '-nan')) OR V18 IS NULL OR (V18::VARCHAR IN ('nan', '-nan')) OR V19 IS NULL OR (V19::VARCHAR IN ('nan', '-nan')) OR V20 IS NULL OR (V20::VARCHAR IN ('nan', '-nan'))
+        OR V21 IS NULL OR (V21::VARCHAR IN ('nan', '-nan')) OR V22 IS NULL OR (V22::VARCHAR IN ('nan', '-nan')) OR V23 IS NULL OR (V23::VARCHAR IN ('nan', '-nan')) OR V24 IS NULL OR (V24::VARCHAR IN ('nan', '-nan'))
+        OR V25 IS NULL OR (V25::VARCHAR IN ('nan', '-nan')) OR V26 IS NULL OR (V26::VARCHAR IN ('nan', '-nan')) OR V27 IS NULL OR (V27::VARCHAR IN ('nan', '-nan')) OR V28 IS NULL OR (V28::VARCHAR IN ('nan', '-nan')))
 ), stats AS (
     SELECT avg(Amount) AS m, CASE WHEN stddev_samp(Amount) IS NULL OR stddev_samp(Amount) = 0 THEN 1
                                   ELSE stddev_samp(Amount) END AS sd FROM kept

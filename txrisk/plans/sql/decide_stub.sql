@@ -10,7 +10,7 @@ WITH p AS (
 ), v AS (
     SELECT * FROM p
     WHERE transaction_id IS NOT NULL AND customer_id IS NOT NULL AND merchant_id IS NOT NULL
-      AND amount IS NOT NULL AND NOT isnan(amount) AND amount >= 0
+      AND amount IS NOT NULL AND NOT (amount::VARCHAR IN ('nan', '-nan')) AND amount >= 0
       AND country IS NOT NULL AND length(country) <= 3 AND (currency IS NULL OR length(currency) <= 3)
       AND (label IS NULL OR label IN (0, 1))
       AND (dataset_source IS NULL OR dataset_source IN ('kaggle', 'synthetic', 'live'))

@@ -16,7 +16,7 @@ feat AS (SELECT transaction_id,
                 max(CASE WHEN name = 'V12' THEN value END) AS v12, max(CASE WHEN name = 'V10' THEN value END) AS v10,
                 max(CASE WHEN name = 'V3' THEN value END) AS v3,
                 max(CASE WHEN name = 'normalised_amount' THEN value END) AS fz
-         FROM last_entry WHERE value IS NOT NULL AND NOT isnan(value) GROUP BY 1),
+         FROM last_entry WHERE value IS NOT NULL AND NOT (value::VARCHAR IN ('nan', '-nan')) GROUP BY 1),
 vel AS (SELECT a.rid, count(*) AS n FROM v a JOIN v b ON a.customer_id = b.customer_id
         AND b.us > a.us - 86400000000 AND b.us <= a.us GROUP BY 1),
 hist AS (SELECT a.rid,

@@ -12,7 +12,7 @@ WITH latest AS (
     SELECT transaction_id, name, arg_max_null(value, pos) AS value FROM entries WHERE name IS NOT NULL GROUP BY 1, 2
 ), maps AS (
     SELECT transaction_id, map_from_entries(list((name, value))) AS features FROM last_entry
-    WHERE value IS NOT NULL AND NOT isnan(value) GROUP BY 1
+    WHERE value IS NOT NULL AND NOT (value::VARCHAR IN ('nan', '-nan')) GROUP BY 1
 )
 SELECT l.transaction_id, coalesce(m.features, MAP {}) AS features, l.updated_at, l.n_loads
 FROM latest l LEFT JOIN maps m USING (transaction_id)

@@ -8,7 +8,7 @@ WITH cards AS (
            hour_of_day AS hr, V14 AS v14, V17 AS v17, V12 AS v12, V10 AS v10, V3 AS v3,
            CASE WHEN normalised_amount IS NULL OR normalised_amount = 0 THEN NULL ELSE normalised_amount END AS ze,
            (Amount >= 5000) AS failed,
-           (label IS NOT NULL AND label NOT IN (0, 1)) OR Amount IS NULL OR isnan(Amount) AS invalid
+           (label IS NOT NULL AND label NOT IN (0, 1)) OR Amount IS NULL OR (Amount::VARCHAR IN ('nan', '-nan')) AS invalid
     FROM card_gold
 ), g AS (
     SELECT row_number() OVER () AS rid, *, epoch_us(transaction_timestamp) AS us FROM transaction_gold

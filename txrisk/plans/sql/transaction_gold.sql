@@ -6,7 +6,7 @@ WITH p AS (
              THEN epoch_us(TRY_CAST(CASE WHEN regexp_matches(timestamp, '(Z|[+-][0-9]{2}:[0-9]{2})$')
                                          THEN timestamp ELSE timestamp || 'Z' END AS TIMESTAMPTZ)) END AS us
     FROM txn_raw
-), g AS (SELECT * FROM p WHERE amount IS NOT NULL AND NOT isnan(amount) AND NOT isinf(amount) AND us IS NOT NULL),
+), g AS (SELECT * FROM p WHERE amount IS NOT NULL AND NOT (amount::VARCHAR IN ('nan', '-nan')) AND NOT isinf(amount) AND us IS NOT NULL),
 stats AS (SELECT avg(amount) AS m, CASE WHEN stddev_samp(amount) IS NULL OR stddev_samp(amount) = 0 THEN 1
                                         ELSE stddev_samp(amount) END AS sd FROM g)
 SELECT transaction_id, customer_id, merchant_id, amount, (amount - m) / sd AS normalised_amount,

@@ -15,7 +15,7 @@ SELECT rid, transaction_id, customer_id, merchant_id, amount,
        device_id, us, label, scenario_type, coalesce(dataset_source, 'live') AS dataset_source
 FROM parsed
 WHERE transaction_id IS NOT NULL AND customer_id IS NOT NULL AND merchant_id IS NOT NULL
-  AND amount IS NOT NULL AND NOT isnan(amount)
+  AND amount IS NOT NULL AND NOT (amount::VARCHAR IN ('nan', '-nan'))
   AND country IS NOT NULL AND length(country) <= 3
   AND (currency IS NULL OR length(currency) <= 3)
   AND (label IS NULL OR label IN (0, 1))

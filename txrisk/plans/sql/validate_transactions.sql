@@ -12,7 +12,7 @@ WITH p AS (
         CASE WHEN transaction_id IS NULL THEN 'missing_transaction_id' END,
         CASE WHEN customer_id IS NULL THEN 'missing_customer_id' END,
         CASE WHEN merchant_id IS NULL THEN 'missing_merchant_id' END,
-        CASE WHEN amount IS NULL OR isnan(amount) THEN 'missing_amount' END,
+        CASE WHEN amount IS NULL OR (amount::VARCHAR IN ('nan', '-nan')) THEN 'missing_amount' END,
         CASE WHEN amount < 0 THEN 'negative_amount' END,
         CASE WHEN country IS NULL THEN 'missing_country' END,
         CASE WHEN length(country) > 3 THEN 'long_country' END,
