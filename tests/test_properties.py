@@ -53,6 +53,35 @@ def test_history_never_reads_later_rows(spark):
     assert not flags["2"]["country_known"] and flags["4"]["device_known"] and not flags["1"]["has_device_history"]
 
 
+def test_first_seen_updates_keep_the_minimum(spark):
+    # Transactions made up for the test: three batches with repeats, late rows,
+    # a null customer, null and empty devices.
+    t0 = dt.datetime(2024, 1, 1)
+    h = dt.timedelta(hours=1)
+    batches = [
+        [("a", "d1", t0 + 5 * h), ("a", "d1", t0 + 6 * h), ("b", "d2", t0), (None, "d1", t0), ("a", "", t0)],
+        [("a", "d1", t0 + 7 * h), ("a", "d3", t0 + 8 * h), ("b", "d2", t0 - h), ("c", None, t0)],
+        [("a", "d1", t0 + 2 * h), ("a", "d3", t0 + 9 * h), ("b", "d2", t0 + h), ("c", "d4", t0)],
+    ]
+    schema = "customer_id string, device_id string, transaction_timestamp timestamp"
+    kept = None
+    appended = 0
+    for batch in batches:
+        update = ctxops.first_seen_updates(spark.createDataFrame(batch, schema), "device_id", kept)
+        # Materialised as the stream writes it, so later batches read fixed rows.
+        update = spark.createDataFrame(update.collect(), update.schema)
+        appended += update.count()
+        kept = update if kept is None else kept.unionByName(update)
+    got = {(r["customer_id"], r["device_id"]): r["t"]
+           for r in kept.groupBy("customer_id", "device_id").agg(F.min("_first").alias("t")).collect()}
+    every = spark.createDataFrame([row for batch in batches for row in batch], schema)
+    want = {(r["customer_id"], r["device_id"]): r["_first"] for r in ctxops.first_seen(every, "device_id").collect()}
+    assert got == want
+    # Batch 1 adds (a,d1) (b,d2); batch 2 adds (a,d3) and the earlier (b,d2);
+    # batch 3 adds the earlier (a,d1) and (c,d4). Repeats and later times add nothing.
+    assert appended == 6
+
+
 def test_global_rank_matches_row_number(spark):
     df = spark.range(0, 5000).select(F.col("id"), (F.col("id") % 37).alias("k"), (F.col("id") * 7919 % 1000).alias("v"))
     ranked = ordering.global_rank(df, ["k", "v", "id"], partitions=6)

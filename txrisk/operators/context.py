@@ -181,6 +181,25 @@ def first_seen(rows: DataFrame, value: str, customer: str = "customer_id",
                 .groupBy(customer, value).agg(F.min(ts).alias("_first")))
 
 
+def first_seen_updates(rows: DataFrame, value: str, kept: DataFrame | None = None,
+                       customer: str = "customer_id", ts: str = "transaction_timestamp") -> DataFrame:
+    """First-seen rows of ``rows`` that improve a table of kept first-seen rows.
+
+    A (customer, value) pair is kept when it is new, or when it now has an
+    earlier time than every kept time of the pair (rows that arrive out of
+    order). Appending only these rows makes the kept table grow with the
+    distinct pairs rather than with pairs times batches; the minimum time of
+    every pair over the kept table and the updates stays the same.
+    """
+    fresh = first_seen(rows, value, customer, ts)
+    if kept is None:
+        return fresh
+    best = kept.groupBy(customer, value).agg(F.min("_first").alias("_kept"))
+    return (fresh.join(best, [customer, value], "left")
+                 .filter(F.col("_kept").isNull() | (F.col("_first") < F.col("_kept")))
+                 .drop("_kept"))
+
+
 def history_flags(rows: DataFrame, customer: str = "customer_id", ts: str = "transaction_timestamp",
                   country: str = "country", device: str = "device_id",
                   earlier: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:

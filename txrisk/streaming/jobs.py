@@ -180,8 +180,9 @@ def decide_stream_job(spark: SparkSession, tables_dir: str, cfg: config.EngineCo
     Amount statistics are fitted in batch over the valid rows present when the
     stream first starts and kept with its state. Each micro-batch sees its own
     rows and what earlier batches left: their rows of the last day (enough for
-    the 24-hour count, read by date partition) and compact first-seen tables
-    of (customer, country) and (customer, device). Earlier output is never revised.
+    the 24-hour count, read by date partition) and first-seen tables of
+    (customer, country) and (customer, device), to which a batch appends only
+    new pairs and earlier times. Earlier output is never revised.
     """
     lake = lk.lake_for(spark, tables_dir)
     stats_path = lake.path("stream", "fitted_amount_stats")
@@ -232,8 +233,8 @@ def decide_stream_job(spark: SparkSession, tables_dir: str, cfg: config.EngineCo
         write_batch(au.audit_events(written), batch_id, paths["audit"])
         write_batch(valid.select(*HISTORY_COLUMNS, utc_date(F.col("transaction_timestamp")).alias("transaction_date")),
                     batch_id, paths["recent"], ["transaction_date"])
-        write_batch(ctxops.first_seen(valid, "country"), batch_id, paths["first_country"])
-        write_batch(ctxops.first_seen(valid, "device_id"), batch_id, paths["first_device"])
+        write_batch(ctxops.first_seen_updates(valid, "country", fc_old), batch_id, paths["first_country"])
+        write_batch(ctxops.first_seen_updates(valid, "device_id", fd_old), batch_id, paths["first_device"])
 
     q = (stream_input(spark, tables_dir, "txn_raw").writeStream.foreachBatch(process)
          .option("checkpointLocation", lake.path("_checkpoints", "decide_stream"))
