@@ -49,7 +49,7 @@ def _logit_tables() -> tuple[np.ndarray, np.ndarray]:
 _STRETCH, _SQUASH = _logit_tables()
 _STEPS = np.arange(17, dtype="int32")
 # Where the bounds of 16 frequencies move when a symbol is seen; each keeps a share of at least 1.
-_TARGETS = np.where(_STEPS[None, :] > np.arange(16)[:, None], (1 << _BITS) - 16 + _STEPS, _STEPS).astype("int32")
+_TARGETS = np.where(_STEPS[None, :] > np.arange(16)[:, None], (1 << _BITS) - 16 + _STEPS, _STEPS).astype("int16")
 
 
 class Predictor:
@@ -61,7 +61,7 @@ class Predictor:
         self.hits = [np.full(lanes * 8, 1 << (_BITS - 2), "int32") for _ in range(2)]
         self.weight = [np.full(lanes, 1 << 15, "int32") for _ in range(2)]
         self.last = [np.zeros(lanes, "int64") for _ in range(2)]
-        self.bounds = np.tile(_STEPS * (1 << (_BITS - 4)), (lanes * 148, 1)).astype("int32")
+        self.bounds = np.tile(_STEPS * (1 << (_BITS - 4)), (lanes * 148, 1)).astype("int16")
 
     def predict(self) -> tuple[np.ndarray, np.ndarray]:
         """The likelier predicted id and the probability that it comes."""
@@ -101,7 +101,7 @@ class Predictor:
         return lanes * 148 + context
 
     def learn(self, rows: np.ndarray, bounds: np.ndarray, symbols: np.ndarray) -> None:
-        self.bounds[rows] = bounds + ((_TARGETS[symbols] - bounds) >> 5)
+        self.bounds[rows] = bounds + ((_TARGETS.take(symbols, 0) - bounds) >> 5)
 
 
 def encode_blocks(blocks: list[np.ndarray]) -> list[bytes]:
@@ -136,10 +136,10 @@ def encode_blocks(blocks: list[np.ndarray]) -> list[bytes]:
             for step in range(4):
                 symbol = value >> (12 - 4 * step) & 15
                 rows = model.row(rest, step, value >> (16 - 4 * step))
-                bounds = model.bounds[rows]
-                each = np.arange(len(rest))
-                start = bounds[each, symbol]
-                put(rest, start, bounds[each, symbol + 1] - start)
+                bounds = model.bounds.take(rows, 0)
+                flat, first = bounds.ravel(), np.arange(0, 17 * len(rest), 17)
+                start = flat[first + symbol]
+                put(rest, start, flat[first + symbol + 1] - start)
                 model.learn(rows, bounds, symbol)
         model.update(now)
     for shift in (16, 0):
@@ -192,12 +192,12 @@ def decode_blocks(blocks: list[bytes]) -> list[np.ndarray]:
             value = np.zeros(len(rest), "int32")
             for step in range(4):
                 rows = model.row(rest, step, value)
-                bounds = model.bounds[rows]
+                bounds = model.bounds.take(rows, 0)
                 part, at = target(rest)
-                symbol = (bounds[:, 1:] <= at[:, None]).sum(1, dtype="int32")
-                each = np.arange(len(rest))
-                start = bounds[each, symbol]
-                take(rest, part, start, bounds[each, symbol + 1] - start)
+                symbol = (bounds[:, 1:] <= at.astype("int16")[:, None]).sum(1, dtype="int32")
+                flat, first = bounds.ravel(), np.arange(0, 17 * len(rest), 17)
+                start = flat[first + symbol]
+                take(rest, part, start, flat[first + symbol + 1] - start)
                 model.learn(rows, bounds, symbol)
                 value = value << 4 | symbol
             now[rest] = value
