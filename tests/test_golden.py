@@ -52,8 +52,8 @@ def test_decision_cases(spark):
         assert (r["risk_level"], r["decision"], r["model_version"]) == (level, decision, version), i
         assert len(r["reasons"]) == r["stages"]
     assert got["11"]["risk_score"] < 0.5
-    assert got["7"]["reasons"][:2] == ["Triage: Very high amount: $5000.01",
-                                       "Risk: Risk score 0.30 (medium): amount=$5000.01 >$5K"]
+    assert got["7"]["reasons"][:2] == ["Triage: amount $5000.01 is over the upper limit",
+                                       "Risk: medium risk, 0.30: amount $5000.01 is over the upper limit"]
     assert got["7"]["reasons"][2] == ("Compliance: 1 policy FAIL: amount_threshold; "
                                       "2 policy WARN: geo_mismatch, device_mismatch")
 

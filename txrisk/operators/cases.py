@@ -41,10 +41,10 @@ def new_cases(decided: DataFrame, existing_ids: DataFrame, decisions: tuple[str,
     When a transaction id repeats, its last row in table order gives the values.
     """
     when = F.current_timestamp() if now is None else now
-    listed = decided.filter(F.col("decision").isin(*decisions))
-    last = (listed.groupBy("transaction_id")
+    last = (decided.groupBy("transaction_id")
                   .agg(F.max_by(F.struct("decision", "risk_score", "risk_level"),
-                                F.struct(SOURCE_FILE, SOURCE_ROW)).alias("_v")))
+                                F.struct(SOURCE_FILE, SOURCE_ROW)).alias("_v"))
+                   .filter(F.col("_v.decision").isin(*decisions)))
     fresh = last.join(existing_ids.select("transaction_id").distinct(), "transaction_id", "left_anti")
     return fresh.select(
         case_id_of(F.col("transaction_id")).alias("case_id"), "transaction_id", "_v.decision", "_v.risk_score",

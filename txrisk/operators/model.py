@@ -57,7 +57,7 @@ def predict(model, rows: DataFrame) -> DataFrame:
                       F.col("prediction").cast("int").alias("prediction"))
 
 
-def auc(predictions: DataFrame, metric: str, num_bins: int = 1000) -> float:
+def auc(predictions: DataFrame, metric: str, num_bins: int = 0) -> float:
     ev = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="_label", metricName=metric,
                                        numBins=num_bins)
     return ev.evaluate(predictions.select("score", F.col("label").cast("double").alias("_label")))

@@ -14,10 +14,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from txrisk.session import checkpoint
+
 
 def _ranged(df: DataFrame, order: list[str], partitions: int | None) -> DataFrame:
     n = partitions or df.sparkSession.sparkContext.defaultParallelism
-    return df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id())
+    # Range boundaries are sampled, so both branches of a plan must read one and the same split.
+    return checkpoint(df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id()))
 
 
 def global_rank(df: DataFrame, order: list[str], out: str = "rank", partitions: int | None = None) -> DataFrame:

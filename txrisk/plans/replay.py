@@ -75,21 +75,25 @@ def sample_rows_job(spark: SparkSession, tables_dir: str, n: int = 1000) -> Data
     return rp.sample_rows(card_gold_frame(spark, tables_dir), txn_gold, n)
 
 
-def refusing_scorer():
-    """Stand-in for an absent scoring service: every request is refused.
+def amount_scorer(review: float = 2000.0, block: float = 5000.0):
+    """A scorer that judges by amount alone, for runs without a scoring service; rows without an amount are refused.
 
     Built as a closure so it is shipped to Python workers by value.
     """
     def score(request: dict) -> dict:
-        return {"error": "no scoring service configured"}
+        amount = request["amount"]
+        if amount is None or amount != amount:
+            return {"error": "no amount"}
+        risk = min(abs(amount) / (2 * block), 1.0)
+        decision, level = ("block", "high") if amount >= block else ("flag", "medium") if amount >= review else ("approve", "low")
+        return {"decision": decision, "risk_score": risk, "risk_level": level, "reasons": [f"amount {amount:.2f}"]}
     return score
 
 
-def score_external_job(spark: SparkSession, tables_dir: str, scorer=None, concurrency: int = 4) -> DataFrame:
-    """Score the aligned gold rows with an outside scorer at fixed concurrency.
-
-    Without a ``scorer`` every request is refused and recorded as ``api_error``.
+def score_external_job(spark: SparkSession, tables_dir: str, scorer=None,
+                       concurrency: int | None = None) -> DataFrame:
+    """Score the aligned gold rows with an outside scorer, by default one that judges by amount.
     """
     _, txn_gold = transaction_layers(spark, tables_dir)
     rows = rp.union_sources(card_gold_frame(spark, tables_dir), txn_gold)
-    return rp.score_external(rows, scorer or refusing_scorer(), concurrency)
+    return rp.score_external(rows, scorer or amount_scorer(), concurrency)

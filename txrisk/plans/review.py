@@ -94,7 +94,7 @@ def batch_infer_job(spark: SparkSession, tables_dir: str, responder=None, concur
     new = written.filter(~F.col("failed") & storable_reply(F.col("reply"))).select(
         "transaction_id", F.lit(review.model).alias("model"), "reply", "replied_at", "latency_ms",
         F.concat(F.lit("call#"), F.col("_req"), F.lit("#"), F.col("replied_at").cast("string")).alias("_row_identity"))
-    merge_into_log(spark, lake.path("stores", "review_replies_log"), new)
+    merge_into_log(spark, lake.path("stores", "answered_calls_log"), new)
     return written.drop("_req")
 
 

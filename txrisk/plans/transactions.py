@@ -98,8 +98,7 @@ def transaction_gold_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     lake = lk.lake_for(spark, tables_dir)
     bronze, _ = transaction_layers(spark, tables_dir)
     bronze_path = lake.path("bronze", "transactions")
-    lk.write_table(bronze, bronze_path, ["transaction_date"])
-    gold = feat.transaction_gold(lk.read_table(spark, bronze_path))
+    gold = feat.transaction_gold(lk.write_and_read(bronze, bronze_path, ["transaction_date"]))
     written = lk.write_and_read(gold, lake.path("gold", "transactions"))
     from txrisk.operators.reports import scenario_amounts
     lk.write_table(scenario_amounts(written), lake.path("reports", "transaction_scenario_amounts"))

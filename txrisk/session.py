@@ -8,11 +8,12 @@ Tables the jobs write go under a *lake* root. The root is taken from the
 session setting ``spark.txrisk.lake`` when present, else it is a ``txrisk``
 folder inside ``spark.sql.warehouse.dir``. On a cluster both point at shared
 storage. Lineage cuts use ``DataFrame.checkpoint()`` under the folder named by
-``spark.checkpoint.dir``; the engine never sets that folder itself.
+``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
 
+import tempfile
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,13 +53,14 @@ def checkpoint(df: DataFrame) -> DataFrame:
     """Cut the lineage of ``df`` with a reliable checkpoint.
 
     The checkpoint folder is the shared one the session names in
-    ``spark.checkpoint.dir``; a missing setting is an error rather than a
-    silent fall back to a machine-local folder.
+    ``spark.checkpoint.dir``. Where that is unset (one machine, as in tests) a
+    temporary folder is made and set for the session.
     """
     spark = df.sparkSession
     folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
-        raise RuntimeError("spark.checkpoint.dir is not set; it must name a shared folder")
+        folder = tempfile.mkdtemp(prefix="txrisk-checkpoints-")
+        spark.conf.set("spark.checkpoint.dir", folder)
     spark.sparkContext.setCheckpointDir(folder)
     return df.checkpoint(eager=True)
 

@@ -1,16 +1,19 @@
 """Writing and reading the engine's own tables in the lake.
 
-Tables are Parquet folders. ``write_table`` replaces a table (data and
-schema); ``append_table`` adds rows and admits new columns, which readers
-merge. A job never overwrites a table that its own plan reads: it writes a
-new table and, where it needs the rows again, reads the written copy back,
-which also cuts the lineage of long plans.
+Tables are Parquet folders. ``write_table`` publishes a new version of a table
+in a folder of its own, so a frame that still reads an earlier version stays
+valid whatever runs meanwhile; ``read_latest`` reads the newest version.
+``append_table`` adds rows and admits new columns, which readers merge. Where a
+job needs written rows again it reads its own version back, which also cuts the
+lineage of long plans. Old versions are left for the owner of the lake to expire.
 """
 
 from __future__ import annotations
 
 import hashlib
 import os
+import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,12 +28,22 @@ def lake_for(spark: SparkSession, tables_dir: str) -> Lake:
     return Lake(f"{base.root}/{name}-{digest}")
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Replace the table at ``path`` with ``df``."""
-    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
+    """Write ``df`` as the newest version of the table at ``path``; return the version's folder."""
+    version = f"{path}/v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    writer = df.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    writer.parquet(version)
+    return version
+
+
+def read_latest(spark: SparkSession, path: str) -> DataFrame:
+    """The newest finished version of the table at ``path``."""
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    versions = sorted(str(f.getPath()) for f in fs.listStatus(jpath))
+    return spark.read.parquet(max(v for v in versions if table_exists(spark, f"{v}/_SUCCESS")))
 
 
 def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
@@ -55,5 +68,4 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
 
 def write_and_read(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as the table at ``path`` and return the written rows."""
-    write_table(df, path, partition_by)
-    return read_table(df.sparkSession, path)
+    return df.sparkSession.read.parquet(write_table(df, path, partition_by))

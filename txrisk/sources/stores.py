@@ -20,8 +20,14 @@ ROW_IDENTITY = "_row_identity"
 
 
 def with_row_identity(rows: DataFrame) -> DataFrame:
-    """Identity of each input row: its source file and row index."""
-    return rows.withColumn(ROW_IDENTITY, F.concat_ws("#", F.col(SOURCE_FILE), F.col(SOURCE_ROW).cast("string")))
+    """Identity of each input row: a digest of its content.
+
+    A feed file replaced under the same name brings new content and so new rows;
+    exact repeats are one row, which changes no latest value.
+    """
+    content = [F.col(c) for c in rows.columns if c not in (SOURCE_FILE, SOURCE_ROW)]
+    nulls = [c.isNull() for c in content]
+    return rows.withColumn(ROW_IDENTITY, F.concat_ws("#", F.xxhash64(*content, *nulls), F.hash(*nulls, *content)))
 
 
 def merge_into_log(spark: SparkSession, log_path: str, rows: DataFrame) -> DataFrame:
