@@ -105,24 +105,41 @@ class Vocabulary:
 
 def class_logits(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
     """Scores of all classes from the active rows of the sparse feature table."""
-    total = weights[features[0]]
+    total = weights.take(features[0], 0)
     for f in features[1:]:
-        total += weights[f]
+        total += weights.take(f, 0)
     total -= total.max(1, keepdims=True)
     return total
 
 
+def sum_runs(rows: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Sums of consecutive rows, one for each start; most runs are short and added row by row together."""
+    size = np.diff(starts, append=len(rows))
+    total, left = rows.take(starts, 0), np.flatnonzero(size > 1)
+    for k in range(1, 8):
+        total[left] += rows.take(starts[left] + k, 0)
+        left = left[size[left] > k + 1]
+        if not len(left):
+            return total
+    for i in left:
+        total[i] += rows[starts[i] + 8:starts[i] + size[i]].sum(0)
+    return total
+
+
 def gradient_steps(weights: np.ndarray, seen: np.ndarray, classes: np.ndarray, features: np.ndarray) -> None:
     """One step over a batch, in place; each row's rate falls with its past gradients, kept in ``seen``."""
     error = np.exp(class_logits(weights, features))
     error /= error.sum(1, keepdims=True)
     error[np.arange(len(classes)), classes] -= 1
     for f in features:
-        order = np.argsort(f, kind="stable")
-        rows, starts = np.unique(f[order], return_index=True)
-        slope = np.add.reduceat(error[order], starts, 0)
-        seen[rows] += (slope * slope).mean(1)
-        weights[rows] -= RATE * slope / np.sqrt(seen[rows] + 1e-3)[:, None]
+        order = np.argsort(f.astype("uint16"), kind="stable")  # 16-bit keys are sorted by counting
+        ordered = f[order]
+        starts = np.flatnonzero(np.diff(ordered, prepend=-1))
+        rows = ordered[starts]
+        slope = sum_runs(error.take(order, 0), starts)
+        seen[rows] += np.einsum("ij,ij->i", slope, slope) / CLASSES
+        slope *= (RATE / np.sqrt(seen[rows] + 1e-3))[:, None]
+        weights[rows] -= slope
 
 
 def train(docs: DataFrame, vocabulary: Vocabulary, rounds: int = ROUNDS) -> np.ndarray:
