@@ -35,7 +35,7 @@ FREQUENT = 1 << 19
 OWN_CLASSES, ENDING_CLASSES = 32, 32
 CLASSES = OWN_CLASSES + ENDING_CLASSES
 FEATURE_ROWS = 1 << 14
-ROUNDS, BATCH, RATE = 2, 8192, 0.3
+ROUNDS, BATCH, RATE = 2, 4096, 0.08
 SMOOTHING = 0.1
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
