@@ -106,7 +106,9 @@ def decode_ids(encoded: DataFrame, tokenizer: str | None = None) -> DataFrame:
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         library = WordEncoder(path).tokenizer
         for batch in slices(batches):
-            texts = library.decode_batch(batch["ids"].to_pylist(), skip_special_tokens=False)
+            flat = batch["ids"].flatten().to_numpy().tolist()  # far quicker than unpacking list by list
+            ends = np.cumsum([0, *batch["ids"].value_lengths().fill_null(0).to_pylist()]).tolist()
+            texts = library.decode_batch([flat[a:b] for a, b in zip(ends, ends[1:])], skip_special_tokens=False)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "text"])
 
     kind = encoded.schema["doc_id"].dataType.simpleString()
