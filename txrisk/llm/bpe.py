@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txrisk.llm.common import id_and_text, read_documents, tokenizer_file
-from txrisk.llm.tokens import WordEncoder, slices
+from txrisk.llm.tokens import WordEncoder, shared_encoder, slices
 
 LEAF_CHARS = 1024
 FIRST_WINDOW = 8
@@ -88,7 +88,7 @@ def encode_texts(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
     path = tokenizer_file(tokenizer)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TreeEncoder(path)
+        encoder = shared_encoder(TreeEncoder, path)
         for batch in slices(batches):
             found = encoder.encode(batch["text"].to_pylist())
             ends = np.cumsum([0, *(len(x) // 4 for x in found)]).astype("int32")
@@ -104,7 +104,7 @@ def decode_ids(encoded: DataFrame, tokenizer: str | None = None) -> DataFrame:
     path = tokenizer_file(tokenizer)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        library = WordEncoder(path).tokenizer
+        library = shared_encoder(TreeEncoder, path).tokenizer
         for batch in slices(batches):
             flat = batch["ids"].flatten().to_numpy().tolist()  # far quicker than unpacking list by list
             ends = np.cumsum([0, *batch["ids"].value_lengths().fill_null(0).to_pylist()]).tolist()

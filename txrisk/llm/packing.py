@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txrisk.llm.common import id_and_text, read_documents, tokenizer_file
-from txrisk.llm.tokens import WordEncoder, slices
+from txrisk.llm.tokens import WordEncoder, shared_encoder, slices
 
 WINDOW = 2048
 END_ID = 1
@@ -65,7 +65,7 @@ def token_pieces(docs: DataFrame, window: int = WINDOW, end_id: int = END_ID, to
     path, end = tokenizer_file(tokenizer), np.uint32(end_id).tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(path)
+        encoder = shared_encoder(WordEncoder, path)
         for batch in slices(batches):
             rows = []
             for doc, ids in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"].to_pylist())):

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from txrisk.llm.common import id_and_text, read_documents, shared_folder, tokenizer_file
-from txrisk.llm.tokens import WordEncoder, slices
+from txrisk.llm.tokens import WordEncoder, shared_encoder, slices
 
 BLOCK_IDS = 4096
 LANES = 1024
@@ -231,7 +231,7 @@ def token_pages(docs: DataFrame, end_id: int = END_ID, tokenizer: str | None = N
                                           ["shard", "page", "start", "doc_ids", "lengths", "blocks"])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, shard = WordEncoder(path), TaskContext.get().partitionId()
+        encoder, shard = shared_encoder(WordEncoder, path), TaskContext.get().partitionId()
         pages, doc_ids, found, start, held, page = [], [], [], 0, 0, 0
         for batch in slices(batches):
             for doc, ids in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"].to_pylist())):
