@@ -65,10 +65,21 @@ def _rank(status: Column) -> Column:
     return expr
 
 
+def with_status(updates: DataFrame) -> DataFrame:
+    """Distinct updates with their normalised status ``_s`` (null when invalid) and its ``_rank``."""
+    rows = updates.dropDuplicates().withColumn("_s", normalised_status(F.col("status")))
+    return rows.withColumn("_rank", _rank(F.col("_s")))
+
+
+def assigned_analyst() -> Column:
+    """Aggregate over a case's updates: the latest analyst named."""
+    return F.max_by("assigned_to", F.when(F.col("assigned_to").isNotNull(),
+                                          F.struct("updated_at", F.coalesce("_rank", F.lit(-1)))))
+
+
 def case_status(updates: DataFrame) -> DataFrame:
     """Current status of every case, with counts of updates, invalid updates and illegal steps."""
-    rows = updates.dropDuplicates().withColumn("_s", normalised_status(F.col("status")))
-    rows = rows.withColumn("_rank", _rank(F.col("_s")))
+    rows = with_status(updates)
     valid = rows.filter(F.col("_s").isNotNull())
     allowed = F.lit(False)
     for a, b in ALLOWED_STEPS:
@@ -81,8 +92,7 @@ def case_status(updates: DataFrame) -> DataFrame:
                                 F.struct("updated_at", "_rank")).alias("_last")))
     counts = rows.groupBy("case_id").agg(
         F.count(F.lit(1)).alias("n_updates"), F.count_if(F.col("_s").isNull()).alias("invalid_updates"),
-        F.max_by("assigned_to", F.when(F.col("assigned_to").isNotNull(),
-                                       F.struct("updated_at", F.coalesce("_rank", F.lit(-1))))).alias("assigned_to"),
+        assigned_analyst().alias("assigned_to"),
         F.min("transaction_id").alias("_any_txn"))
     out = counts.join(steps, "case_id", "left")
     return out.select(

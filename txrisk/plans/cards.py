@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from txrisk.operators import features as feat
 from txrisk.operators import reports as rep
 from txrisk.operators.quality import expect_min_rows, expect_not_null, key_collisions, null_profile
+from txrisk.schemas import CARD_SCHEMA
 from txrisk.session import table_path
 from txrisk.sources import lake as lk
+from txrisk.sources.files import read_card_csv
 from txrisk.sources.tables import read_input
 
 log = logging.getLogger(__name__)
@@ -50,6 +52,15 @@ def card_bronze_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return written.select(*feat.CARD_BRONZE_COLUMNS)
 
 
+def card_csv_load_job(spark: SparkSession, csv_dir: str) -> DataFrame:
+    """Load headed card CSV files into the bronze table; lines that do not fit go to the quarantine."""
+    lake = lk.lake_for(spark, csv_dir)
+    accepted, rejected = read_card_csv(spark, csv_dir)
+    lk.write_table(rejected, lake.path("quarantine", "card_lines"))
+    bronze = feat.card_bronze(accepted, csv_dir).hint("rebalance", "transaction_date")
+    return lk.write_and_read(bronze, lake.path("bronze", "cards"), ["transaction_date"]).select(*CARD_SCHEMA.fieldNames())
+
+
 def card_silver_from_bronze(spark: SparkSession, bronze: DataFrame, lake) -> DataFrame:
     """Check and clean bronze rows into the written silver table.
 

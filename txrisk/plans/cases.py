@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txrisk.operators import cases as cs
+from txrisk.operators import outcomes
 from txrisk.operators import retention as rt
 from txrisk.operators.features import parse_event_time
-from txrisk.plans.transactions import decisions
+from txrisk.plans.transactions import decisions, raw_transactions
 from txrisk.sources import lake as lk
 from txrisk.sources.tables import read_input
 
@@ -43,11 +44,16 @@ def case_status_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lk.write_and_read(out, lake.path("gold", f"case_status/run={stamp}"))
 
 
+def case_outcomes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How review cases ended per analyst, against the transactions' labels."""
+    return outcomes.case_outcomes(read_input(spark, tables_dir, "case_updates"), raw_transactions(spark, tables_dir))
+
+
 def apply_retention_job(spark: SparkSession, tables_dir: str, as_of: dt.date | None = None) -> DataFrame:
     """Bucket raw transactions and audit lines into keep and archive as of a date (today by default).
 
     Kept and archived rows are written to new paths (the audit lines
-    compacted to one file per day); nothing is removed.
+    compacted to few files a day); nothing is removed.
     """
     lake = lk.lake_for(spark, tables_dir)
     when = F.current_date() if as_of is None else F.lit(as_of).cast("date")
@@ -59,7 +65,7 @@ def apply_retention_job(spark: SparkSession, tables_dir: str, as_of: dt.date | N
         "record_date": line_date,
         "bucket": rt.bucket(line_date, F.add_months(when, -12 * rt.AUDIT_YEARS))})
     lk.write_table(tx_bucketed, lake.path("retention", "txn_raw"), ["bucket"])
-    lk.write_table(au_bucketed.repartition("bucket", "record_date"), lake.path("retention", "audit_lines"),
+    lk.write_table(au_bucketed.hint("rebalance", "bucket", "record_date"), lake.path("retention", "audit_lines"),
                    ["bucket", "record_date"])
     buckets = rt.transaction_retention(txn, when).unionByName(rt.audit_retention(lines, when))
     return buckets.select(*rt.RETENTION_COLUMNS)

@@ -9,8 +9,9 @@ from txrisk import config
 from txrisk.config import ReviewConfig
 from txrisk.operators import audit as au
 from txrisk.operators import investigate as inv
+from txrisk.operators import outcomes
 from txrisk.plans.stores import reply_cache_merge_job, storable_reply
-from txrisk.plans.transactions import decisions
+from txrisk.plans.transactions import decisions, raw_transactions
 from txrisk.sources import lake as lk
 from txrisk.sources.stores import merge_into_log
 from txrisk.sources.tables import SOURCE_FILE, SOURCE_ROW, read_input
@@ -131,3 +132,6 @@ def inference_usage_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return inv.inference_usage(verdicts(spark, tables_dir))
 
 
+def review_model_eval_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readability, agreement with the fraud labels and latency of each review model."""
+    return outcomes.review_model_eval(replies(spark, tables_dir), raw_transactions(spark, tables_dir))

@@ -13,7 +13,7 @@ from importlib import resources
 
 SHARED_STEPS = ["valid_transactions", "feature_store", "profile_refresh", "card_gold", "transaction_gold",
                 "audit_log", "checked_events", "replay_decisions", "decision_rows",
-                "review_verdicts"]
+                "review_verdicts", "case_status", "parse_verdicts"]
 
 
 def text(name: str) -> str:

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from txrisk import config
 from txrisk.operators import context as ctxops
+from txrisk.operators import current
+from txrisk.session import table_path
 from txrisk.sources import lake as lk
 from txrisk.sources.stores import merge_into_log, with_row_identity
 from txrisk.sources.tables import SOURCE_FILE, SOURCE_ROW, read_input
@@ -51,3 +53,10 @@ def reply_cache_merge_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = rows.filter(storable_reply(F.col("reply"))).drop(SOURCE_FILE, SOURCE_ROW)
     log = merge_into_log(spark, lake.path("stores", "review_replies_log"), rows)
     return reply_store(log)
+
+
+def current_transactions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge newly delivered transaction files into the store; one current row per transaction id."""
+    store = lk.lake_for(spark, tables_dir).path("stores", "transaction_deliveries")
+    rows = current.deliveries(spark, table_path(tables_dir, "txn_raw"))
+    return current.current_transactions(current.merge_deliveries(spark, store, rows))

@@ -7,6 +7,8 @@ and returns its result as a DataFrame.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -189,21 +191,39 @@ def decisions(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFram
     return dec.decide_valid(valid, feature_store(spark, tables_dir)), rejected
 
 
-def decide_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Decide every valid transaction through the full cascade.
-
-    Writes the quarantine of rejected rows, the decisions table and the audit
-    events of every stage reached; returns the decisions.
-    """
+def _decide_and_write(spark: SparkSession, tables_dir: str, name: str, context: str | DataFrame) -> DataFrame:
+    """Decide all valid rows; write the quarantine, the decisions and the audit events of every stage reached."""
     from txrisk.plans.audit import write_audit_events
     lake = lk.lake_for(spark, tables_dir)
-    decided, rejected = decisions(spark, tables_dir)
-    lk.write_table(rejected.drop(SOURCE_FILE), lake.path("quarantine", "decide_rejected"))
-    written = lk.write_and_read(decided, lake.path("gold", "decisions"))
-    write_audit_events(written, lake.path("logs", "audit"))
+    valid, rejected = checked_rows(spark, tables_dir)
+    decided = dec.decide_valid(valid, feature_store(spark, tables_dir), context=context)
+    lk.write_table(rejected.drop(SOURCE_FILE), lake.path("quarantine", f"{name}_rejected"))
+    written = lk.write_and_read(decided, lake.path("gold", "decisions" if name == "decide" else f"{name}_decisions"))
+    write_audit_events(written, lake.path("logs", "audit" if name == "decide" else f"{name}_audit"))
     return written.select(*dec.DECISION_COLUMNS)
 
 
+def decide_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Decide every valid transaction through the full cascade, with each customer's history up to the transaction."""
+    return _decide_and_write(spark, tables_dir, "decide", "history")
+
+
+def decide_profiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Decide every valid transaction with the context taken from the stored customer profiles."""
+    profiles = ctxops.latest_profiles(read_input(spark, tables_dir, "customer_profiles"))
+    return _decide_and_write(spark, tables_dir, "decide_profiles", profiles)
+
+
+def triage_cut_sweep_job(spark: SparkSession, tables_dir: str,
+                         cuts: tuple[float, ...] = (0.0, 0.1, 0.2, 0.3, 0.4, 0.5)) -> DataFrame:
+    """Decisions and fraud caught or missed if early approval used each of ``cuts``."""
+    from txrisk.operators.outcomes import triage_cut_sweep
+    cfg = config.DEFAULT_ENGINE
+    full = replace(cfg, triage=replace(cfg.triage, early_exit_cut=float("-inf")))  # no row ends early
+    decided = dec.decide_valid(valid_rows(spark, tables_dir), feature_store(spark, tables_dir), full)
+    return triage_cut_sweep(spark, decided, list(cuts))
+
+
 def decide_stub_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decide with the deployed service's wiring (constant context, no hour, no refunds, no features)."""
     lake = lk.lake_for(spark, tables_dir)
