@@ -7,6 +7,8 @@ log-likelihood ratio per character favours randomness, the token becomes a span
 kind ``random``. Ordinary strings are sampled from the corpus' own words and random
 ones are encoded digests of those words, so both samples are labelled by
 construction. The sample is bounded by ``SAMPLE_DOCUMENTS``; scoring covers every text.
+A short token has few pairs to judge by, so it must pass a stricter threshold, set on
+ordinary words held out from the models. Short runs of digits alone are taken for numbers.
 
 Spans are (kind, start, end) in code points, end exclusive. A null or empty text
 has none. Added spans never overlap a pattern's span.
@@ -15,11 +17,12 @@ has none. Added spans never overlap a pattern's span.
 from __future__ import annotations
 
 import math
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txrisk.llm.common import SPACE, id_and_text, in_order, match_spans, read_documents, span_text, with_values
+from txrisk.llm.common import SPACE, id_and_text, in_order, match_spans, read_documents, span_text, with_values, written
 
 KINDS = ["assign", "access", "hex", "random"]
 ASSIGN = (r"(?:[pP][aA][sS][sS][wW][oO][rR][dD]|[pP][aA][sS][sS][wW][dD]|[sS][eE][cC][rR][eE][tT]|[tT][oO][kK][eE][nN]"
@@ -27,11 +30,15 @@ ASSIGN = (r"(?:[pP][aA][sS][sS][wW][oO][rR][dD]|[pP][aA][sS][sS][wW][dD]|[sS][eE
 ASSIGN_HEAD = r"^[A-Za-z_]+[\"']?\x20*+[:=]\x20*+[\"']?"
 ACCESS = r"AKIA[A-Z0-9]{14,}+"
 HEX = r"(?<![0-9a-f])[0-9a-f]{16,}+"
-# Tokens the models judge: long runs of identifier characters with a digit or capital among them.
-TOKEN = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}+"
+# Tokens the models judge: runs of identifier characters, as short as an assigned credential may be.
+TOKEN = r"(?<![A-Za-z0-9+/_=-])(?:(?=[0-9+/_=-]*+[A-Za-z])[A-Za-z0-9+/_=-]{12,}+|[0-9+/_=-]{20,}+)"
+LONG = 20  # tokens from this length on pass at the plain threshold
 SAMPLE_DOCUMENTS = 500
 THRESHOLD = 0.5
-MIN_DISTINCT = 8  # a random token of this length has more distinct characters
+MIN_DISTINCT = 8  # a long random token has more distinct characters
+MIN_DISTINCT_SHORT = 6
+SHORT_MARGIN = 0.25  # how far a short token must lie above the held-out ordinary ones
+KEPT_SHARE = 0.999  # of the held-out ordinary tokens; the rest may be secrets made of letters
 _FIRST, _SIZE = 33, 94  # printable ASCII
 
 
@@ -45,16 +52,24 @@ def _pairs(codes: Column) -> Column:
                       F.slice(codes, 2, F.greatest(F.size(codes) - 1, F.lit(0))), lambda a, b: a * _SIZE + b)
 
 
-def train_ratios(docs: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> list[float]:
-    """Log-likelihood ratio (random over ordinary) of each character pair, add-one smoothed."""
+class Ratios(NamedTuple):
+    """Log-likelihood ratio (random over ordinary) of each character pair, and the threshold for short tokens."""
+
+    pairs: list[float]
+    short_threshold: float
+
+
+def train_ratios(docs: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> Ratios:
+    """Fit the add-one smoothed ratios on four fifths of the sampled words and the short threshold on the others."""
     rows = id_and_text(docs)
     ids = rows.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample).distinct()
-    words = (rows.join(F.broadcast(ids), "doc_id", "left_semi")
+    words = written(rows.join(F.broadcast(ids), "doc_id", "left_semi")
                  .select(F.explode(F.array_distinct(F.split("text", SPACE))).alias("word")).distinct()
-                 .filter(F.col("word").rlike(r"^[A-Za-z_.,-]{4,64}$")))
+                 .filter(F.col("word").rlike(r"^[A-Za-z_.,-]{4,64}$"))
+                 .withColumn("held", F.pmod(F.xxhash64("word"), F.lit(5)) == 0))
     digest = F.sha2("word", 256)
     sample_of = lambda random, token: F.struct(F.lit(random).alias("random"), token.alias("token"))
-    labelled = words.select(F.inline(F.array(
+    labelled = words.filter("not held").select(F.inline(F.array(
         sample_of(0, F.col("word")), sample_of(0, F.concat_ws("_", "word", F.lower("word"))),
         sample_of(1, digest), sample_of(1, F.base64(F.unhex(digest))))))
     counts = (labelled.select("random", F.explode(_pairs(_codes(F.col("token")))).alias("pair"))
@@ -63,8 +78,16 @@ def train_ratios(docs: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> list[float]
     for r in counts:
         table[r["random"]][r["pair"]] += r["count"]
     total = [[sum(t[a * _SIZE:(a + 1) * _SIZE]) for a in range(_SIZE)] for t in table]
-    return [math.log(table[1][i] / total[1][i // _SIZE]) - math.log(table[0][i] / total[0][i // _SIZE])
-            for i in range(_SIZE * _SIZE)]
+    pairs = [math.log(table[1][i] / total[1][i // _SIZE]) - math.log(table[0][i] / total[0][i // _SIZE])
+             for i in range(_SIZE * _SIZE)]
+    word = F.regexp_replace("word", "[.,]", "")
+    year = (F.pmod(F.xxhash64("word", F.lit(1)), F.lit(130)) + 1900).cast("string")
+    ordinary = (words.filter("held").select(F.explode(F.array(
+        word, F.concat_ws("_", word, F.lower(word)), F.concat(F.initcap(word), F.initcap(word)), F.concat(word, year),
+        F.concat_ws("-", word, year))).alias("token")).filter(F.length("token").between(12, LONG - 1)))
+    highest = ordinary.select(randomness(_plain(F.col("token")), _ratio_array(pairs)).alias("score")).agg(
+        F.percentile_approx("score", KEPT_SHARE, 100_000)).first()[0]
+    return Ratios(pairs, max(THRESHOLD, (highest or 0.0) + SHORT_MARGIN))
 
 
 def randomness(token: Column, ratios: Column) -> Column:
@@ -74,11 +97,16 @@ def randomness(token: Column, ratios: Column) -> Column:
     return total / F.greatest(F.size(pairs), F.lit(1))
 
 
+def _plain(token: Column) -> Column:
+    """A token all in capitals in lower case, as words in capitals are still words."""
+    return F.when(token == F.upper(token), F.lower(token)).otherwise(token)
+
+
 def _ratio_array(ratios: list[float]) -> Column:
     return F.split(F.lit(" ".join(f"{x:.4f}" for x in ratios)), " ").cast("array<double>")  # folded to one constant
 
 
-def find_secrets(docs: DataFrame, ratios: list[float] | None = None, threshold: float = THRESHOLD) -> DataFrame:
+def find_secrets(docs: DataFrame, ratios: Ratios | None = None, threshold: float = THRESHOLD) -> DataFrame:
     """Per document: ``doc_id, text, base`` (pattern spans) and ``spans`` (those and the models' spans)."""
     ratios = train_ratios(docs) if ratios is None else ratios
     text = F.col("text")
@@ -88,9 +116,11 @@ def find_secrets(docs: DataFrame, ratios: list[float] | None = None, threshold:
         assign, match_spans(text, ACCESS, "access"), match_spans(text, HEX, "hex")),
         _tokens=match_spans(text, TOKEN, "random"))
     free = lambda t: ~F.exists("_base", lambda b: (b["start"] < t["end"]) & (t["start"] < b["end"]))
-    table = _ratio_array(ratios)
+    table = _ratio_array(ratios.pairs)
+    by_length = lambda t, long, short: F.when(t["end"] - t["start"] >= LONG, long).otherwise(short)
     random = F.filter("_tokens", lambda t: free(t) & (
-        F.size(F.array_distinct(F.split(t["value"], ""))) >= MIN_DISTINCT) & (randomness(t["value"], table) > threshold))
+        F.size(F.array_distinct(F.split(t["value"], ""))) >= by_length(t, MIN_DISTINCT, MIN_DISTINCT_SHORT)) & (
+        randomness(by_length(t, t["value"], _plain(t["value"])), table) > by_length(t, threshold, max(threshold, ratios.short_threshold))))
     found = with_values(found, _random=random)
     return found.select("doc_id", "text", in_order(F.col("_base"), KINDS).alias("base"),
                         in_order(F.concat("_base", "_random"), KINDS).alias("spans"))
