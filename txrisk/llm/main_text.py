@@ -10,7 +10,9 @@ Training pages are laid out from the corpus' own passages in many arrangements o
 articles, menus, adverts, forms, comments and so on, so every node's label is known by
 construction. At most ``SAMPLE_PAGES`` pages lend passages; every page is extracted.
 
-Markup cut off at the end of a page is dropped. A null or empty page has an empty text.
+Markup cut off at the end of a page is dropped. The head needs no element of its own, as all it
+may hold is silent. A silent element that is never closed loses only its tag; a script or style
+sheet runs to the end of the page then, as in a browser. A null or empty page has an empty text.
 """
 
 from __future__ import annotations
@@ -34,7 +36,8 @@ TRAINING_PAGES = 600
 SWITCH_COST = 1.0  # log-odds that entering or cutting a subtree must earn
 
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
-SILENT = set("script style template noscript svg math iframe object head title select textarea".split())
+SILENT = set("script style template noscript svg math iframe object title select textarea".split())
+CODE = {"script", "style"}  # these hold no markup
 INLINE = set("a abbr b bdi bdo cite code data dfn em font i kbd label mark q s samp small span strike strong sub sup time tt u var".split())
 CLOSES_PARAGRAPH = set(("address article aside blockquote details div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr "
                         "main menu nav ol p pre section table ul").split())
@@ -66,6 +69,7 @@ class Page:
         self.pieces: list[tuple[int, str, bool]] = []  # block, text, inside a link
         stack, at = [("body", 0)], 0  # open elements with their block
         source = _CUT_END.sub("", source)
+        ends: dict[str, dict[int, int]] = {}  # where the closed silent elements end, by tag and start of content
         while found := _MARKUP.search(source, at):
             self._text(source[at:found.start()], stack)
             at = found.end()
@@ -76,12 +80,29 @@ class Page:
                 self._close(tag, stack)
             elif tag in SILENT:
                 if not found[3].endswith("/"):
-                    end = re.compile(rf"</{re.escape(tag)}[^>]*>", re.I).search(source, at)
-                    at = end.end() if end else len(source)
-            elif tag not in ("html", "body"):
+                    if tag in CODE:
+                        end = re.compile(rf"</{tag}(?=[\s/>])[^>]*>", re.I).search(source, at)
+                        at = end.end() if end else len(source)
+                    else:
+                        if tag not in ends:
+                            ends[tag] = self._ends(tag, source, at)
+                        at = ends[tag].get(at, at)
+            elif tag not in ("html", "head", "body"):
                 self._open(tag, found[3], stack)
         self._text(source[at:], stack)
 
+    @staticmethod
+    def _ends(tag: str, source: str, at: int) -> dict[int, int]:
+        """End of each closed element of this tag by the start of its content; the first one's content starts at ``at``."""
+        ends, opened = {}, [at]
+        for found in re.compile(rf"<(/?){tag}(?=[\s/>])[^>]*>", re.I).finditer(source, at):
+            if not found[1]:
+                if not found[0].endswith("/>"):
+                    opened.append(found.end())
+            elif opened:
+                ends[opened.pop()] = found.end()
+        return ends
+
     def _text(self, text: str, stack: list) -> None:
         if text:
             self.pieces.append((stack[-1][1], html.unescape(text), any(t == "a" for t, _ in stack[-4:])))
