@@ -166,9 +166,15 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE_WORDS, radius: int =
 
 
 def drop_near_repeats(docs: DataFrame, shingle: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
-    """The rows of ``docs``, whole, with the smallest id of each component; rows without an id stay."""
-    gone = near_duplicates(docs, shingle, radius).filter("doc_id <> component_id").select("doc_id")
-    return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
+    """One whole row of each component: the one with the smallest id, or any if none has an id.
+
+    Rows are told apart by a number of their own, as ids may repeat or be missing.
+    """
+    numbered = written(docs.select(F.struct(*docs.columns).alias("whole"), F.monotonically_increasing_id().alias("row")))
+    doc_id = F.col("whole.doc_id")
+    keyed = numbered.select(F.struct(doc_id.isNull().alias("no_id"), doc_id.alias("id"), "row").alias("doc_id"), "whole.text")
+    gone = near_duplicates(keyed, shingle, radius).filter("doc_id.row <> component_id.row").select("doc_id.row")
+    return numbered.join(gone, "row", "left_anti").select("whole.*")
 
 
 def near_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
