@@ -2,7 +2,7 @@
 
 Strict patterns find e-mail addresses, IP addresses, payment cards and phone
 numbers; looser ones propose further candidates. Three labelers vote on each
-candidate: its format (a regular expression or check digit), a gazetteer (known
+candidate: its own format (a regular expression, check digit or number of digits), a gazetteer (known
 domain endings, card prefixes, private networks) and the words before it.
 Expectation-maximisation estimates how reliable each labeler is for each kind from
 how the votes agree over all candidates, and its posteriors train the final span
@@ -30,9 +30,21 @@ STRICT = {
     "phone": r"\+[0-9](?:[\x20().-]*+[0-9])++",
 }
 OCTETS = r"^(?:0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])(?:\.|$)){4}$"  # four parts of at most 255
+# Obfuscated, differently grouped or national forms.
 LOOSE = {
-    "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++\x20?[\[(]at[\])]\x20?[A-Za-z0-9-]++(?:\x20?(?:\.|[\[(]dot[\])])\x20?[A-Za-z0-9-]++)++",
-    "phone": r"(?<![0-9(+.-])(?<!\+[0-9]{1,3}\x20)\(?[0-9]{3}\)?[\x20.-][0-9]{3}[\x20.-][0-9]{4}(?![0-9.-])",
+    "email": r"(?i)(?<![a-z0-9._%+-])[a-z0-9._%+-]++(?:\x20?[\[({]at[\])}]\x20?|\x20at\x20(?=[a-z0-9-]++\x20dot\x20)|\x20@\x20?|@\x20)"
+             r"[a-z0-9-]++(?:(?:\.|\x20?[\[({]dot[\])}]\x20?|\x20dot\x20)[a-z0-9-]++)++",
+    "ip": r"(?<![0-9.])[0-9]{1,3}+(?:(?:\[\.\]|\(\.\)|\x20?[\[(]dot[\])]\x20?|\x20\.\x20)[0-9]{1,3}+){3}(?![0-9.])"
+          r"|(?<![0-9A-Fa-f:])(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}(?![0-9A-Fa-f:])",
+    "card": r"(?<![0-9])(?:[0-9]{4}(?:[\x20._/-]{1,3}[0-9]{4}){3}|3[47][0-9]{2}[\x20._/-]{1,3}[0-9]{6}[\x20._/-]{1,3}[0-9]{5})(?![0-9])",
+    "phone": r"(?<![0-9(+.-])(?<!\+[0-9]{1,3}\x20)(?:(?:1[\x20.-])?\(?[0-9]{3}\)?[\x20.-]{1,2}[0-9]{3}[\x20.-][0-9]{4}"
+             r"|\(?0[0-9]{1,4}\)?[\x20./-]{1,3}[0-9]{2,8}(?:[\x20.-][0-9]{2,4}){0,4})(?![0-9]|[.-][0-9])",
+}
+SHAPE = {  # what a value of each kind looks like, however it was found
+    "email": r"(?i)^[a-z0-9][a-z0-9._%+-]*+[^a-z0-9].*[^a-z][a-z]{2,24}$",
+    "ip": r"^(?:(?:[1-9]?[0-9]|1[0-9]{2}|2[0-4][0-9]|25[0-5])(?:[^0-9]+|$)){4}$|^[0-9A-Fa-f]{1,4}(?::[0-9A-Fa-f]{1,4}){7}$",
+    "card": r"^[2-6]",
+    "phone": r"^\+[1-9]|^(?:1[^0-9])?\(?[2-9][0-9]{2}\)?[^0-9]+[2-9][0-9]{2}[^0-9][0-9]{4}$|^\(?0[1-9]",
 }
 CONTEXT = {  # words that announce each kind
     "email": r"(?i)e-?mail|mail|contact|write to|address",
@@ -42,9 +54,9 @@ CONTEXT = {  # words that announce each kind
 }
 GAZETTEER = {  # well-known endings and prefixes
     "email": r"(?i)(?:com|org|net|edu|gov|io|de|fr|es|uk)$",
-    "ip": r"^(?:10|127|169|172|192)\.",
+    "ip": r"^(?:10|127|169|172|192)[^0-9]|^(?:2[0-9a-fA-F]{3}|fe80|fd[0-9a-f]{2}):",
     "card": r"^(?:4|5[1-5]|2[2-7]|3[47]|6)",
-    "phone": r"^\+|^\(?[2-9][0-9]{2}\)?",
+    "phone": r"^\+|^(?:1[^0-9])?\(?[2-9][0-9]{2}\)?|^\(?0[1-9]",
 }
 CONTEXT_CHARS = 30
 ACCEPT = 0.9
@@ -82,6 +94,14 @@ def _by_kind(kind: Column, patterns: dict[str, str], value: Column) -> Column:
     return out.cast("int")
 
 
+def well_formed(kind: Column, value: Column) -> Column:
+    """Whether a value has the format of its kind, however it was found."""
+    digits = _digits(value)
+    counted = F.when(kind == "card", F.length(digits).between(14, 19) & luhn(digits)).when(
+        kind == "phone", F.length(digits).between(9, 15)).otherwise(True)
+    return (counted & (_by_kind(kind, SHAPE, value) == 1)).cast("int")
+
+
 def candidates(docs: DataFrame) -> DataFrame:
     """Per document: all candidate spans with their votes and shape."""
     text = F.col("text")
@@ -95,7 +115,7 @@ def candidates(docs: DataFrame) -> DataFrame:
         s = c["s"]
         before = F.substring(text, F.greatest(s["start"] - CONTEXT_CHARS, F.lit(0)) + 1, F.least(s["start"], F.lit(CONTEXT_CHARS)))
         return F.struct(s["start"].alias("start"), s["kind"].alias("kind"), s["end"].alias("end"), c["strict"].alias("strict"),
-                        c["strict"].cast("int").alias("format"), _by_kind(s["kind"], GAZETTEER, s["value"]).alias("gazetteer"),
+                        well_formed(s["kind"], s["value"]).alias("format"), _by_kind(s["kind"], GAZETTEER, s["value"]).alias("gazetteer"),
                         _by_kind(s["kind"], CONTEXT, before).alias("context"),
                         F.least(F.floor((s["end"] - s["start"]) / 8), F.lit(4)).cast("int").alias("length"))
 
@@ -106,19 +126,22 @@ def estimate_reliabilities(patterns: list[dict], rounds: int = 50) -> dict[str,
     """Expectation-maximisation over counted vote patterns; returns each kind's prior and labeler rates.
 
     Rates are P(vote | personal data) and P(vote | not), started on the side of
-    trustworthy labelers and smoothed by one pseudo-candidate of each class.
+    trustworthy labelers and smoothed by one pseudo-candidate of each class. Strict
+    matches count as personal data. A vote is never evidence against its kind, so
+    that labelers which are silent on most strict matches do not harm other forms.
     """
     models = {}
     for kind in KINDS:
         rows = [p for p in patterns if p["kind"] == kind]
         prior, rates = 0.5, {v: (0.8, 0.2) for v in _VOTES}
         for _ in range(rounds):
-            weights = [posterior(r, prior, rates) for r in rows]
+            weights = [1.0 if r.get("strict") else posterior(r, prior, rates) for r in rows]
             yes = sum(w * r["count"] for w, r in zip(weights, rows))
             no = sum((1 - w) * r["count"] for w, r in zip(weights, rows))
             prior = (yes + 1) / (yes + no + 2)
             rates = {v: ((sum(w * r["count"] * r[v] for w, r in zip(weights, rows)) + 0.8) / (yes + 1),
                          (sum((1 - w) * r["count"] * r[v] for w, r in zip(weights, rows)) + 0.2) / (no + 1)) for v in _VOTES}
+            rates = {v: (p, min(p, q)) for v, (p, q) in rates.items()}
         models[kind] = {"prior": prior, "rates": rates}
     return models
 
@@ -171,7 +194,7 @@ def find_personal_data(docs: DataFrame, accept: float = ACCEPT) -> DataFrame:
     """Per document: ``doc_id, base`` (strict spans) and ``spans`` (those and the accepted candidates)."""
     found = written(candidates(docs))
     patterns = [r.asDict() for r in found.select(F.explode("candidates").alias("c")).select("c.*")
-                .groupBy("kind", *_VOTES, "length").count().collect()]  # at most 4 * 8 * 5 rows
+                .groupBy("kind", "strict", *_VOTES, "length").count().collect()]  # at most 4 * 2 * 8 * 5 rows
     weights = train_classifier(patterns)
     chosen = F.filter("candidates", lambda c: c["strict"] | (probability(c, weights) >= accept))
     return found.select("doc_id", in_order(F.filter("candidates", lambda c: c["strict"]), KINDS).alias("base"),
