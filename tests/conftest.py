@@ -37,8 +37,6 @@ def spark(scratch):
                .config("spark.txrisk.lake", os.path.join(scratch, "lake"))
                .config("spark.sql.warehouse.dir", os.path.join(scratch, "warehouse")))
     session = builder.getOrCreate()
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

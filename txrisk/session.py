@@ -19,6 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 LAKE_SETTING = "spark.txrisk.lake"
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 # Settings a job relies on for correct and scalable plans.
 RECOMMENDED_SETTINGS = {
@@ -49,19 +50,29 @@ def build_session(app_name: str = "txrisk", master: str | None = None,
     return use_utc(builder.getOrCreate())
 
 
-def checkpoint(df: DataFrame) -> DataFrame:
-    """Cut the lineage of ``df`` with a reliable checkpoint.
+def checkpoint_folder(spark: SparkSession) -> str:
+    """The shared folder for checkpoints and intermediate tables, named by ``spark.checkpoint.dir``.
 
-    The checkpoint folder is the shared one the session names in
-    ``spark.checkpoint.dir``. Where that is unset (one machine, as in tests) a
-    temporary folder is made and set for the session.
+    Where the setting is missing, a session on one machine gets a temporary
+    folder; on a cluster the executors could not see it, so that is an error.
     """
+    named = spark.conf.get(CHECKPOINT_SETTING, None)
+    if named:
+        return named
+    context = spark.sparkContext
+    if not context.getCheckpointDir():
+        if not context.master.startswith("local"):
+            raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that the driver and all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="txrisk-checkpoints-"))
+    return context.getCheckpointDir()
+
+
+def checkpoint(df: DataFrame) -> DataFrame:
+    """Cut the lineage of ``df`` with a reliable checkpoint in the shared folder."""
     spark = df.sparkSession
-    folder = spark.conf.get("spark.checkpoint.dir", None)
-    if not folder:
-        folder = tempfile.mkdtemp(prefix="txrisk-checkpoints-")
-        spark.conf.set("spark.checkpoint.dir", folder)
-    spark.sparkContext.setCheckpointDir(folder)
+    folder = checkpoint_folder(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(folder)
     return df.checkpoint(eager=True)
 
 
