@@ -8,12 +8,13 @@ extra input columns never clash with its output. A null text counts as empty.
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txrisk.session import checkpoint_folder
+
 WORD = r"[^\x20\x09-\x0D]+"
 SPACE = r"[\x20\x09-\x0D]+"
 # Most groups that are joined by broadcast: all others hold under a thousandth of the rows.
@@ -21,16 +22,8 @@ LARGEST_GROUPS = 1000
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """A new folder in the shared place the session names for checkpoints.
-
-    Where ``spark.checkpoint.dir`` is unset (one machine, as in tests), a
-    temporary folder is made and set for the session.
-    """
-    base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        base = tempfile.mkdtemp(prefix="corpus-")
-        spark.conf.set("spark.checkpoint.dir", base)
-    return f"{base.rstrip('/')}/corpus-{uuid.uuid4().hex}"
+    """A new folder in the shared place the session names for checkpoints."""
+    return f"{checkpoint_folder(spark).rstrip('/')}/corpus-{uuid.uuid4().hex}"
 
 
 def written(df: DataFrame) -> DataFrame:
