@@ -10,7 +10,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from txrisk.session import checkpoint_folder
@@ -102,3 +102,18 @@ def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str) -> Data
     hot = rows.join(F.broadcast(largest), key)
     rest = rows.join(F.broadcast(largest.select(key)), key, "left_anti")
     return hot.unionByName(rest.join(groups, key))
+
+
+def ranked(rows: DataFrame, group: str, order: list[str]) -> DataFrame:
+    """Add ``rank``: the place, from 0, of each row of a written table within its ``group`` (not null), by ``order``.
+
+    Rows are cut by ranges of the whole key, so a group may span many tasks.
+    """
+    keys = [group, *order]
+    placed = written(rows.repartitionByRange(*keys).sortWithinPartitions(*keys).withColumn("_place", F.monotonically_increasing_id()))
+    placed = placed.withColumn("_part", F.shiftright("_place", 33))
+    runs = placed.groupBy(group, "_part").agg(F.min("_place").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)  # a row per task
+    runs = written(runs.select(group, "_part", "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before")))
+    return (placed.join(runs, [group, "_part"])
+                  .withColumn("rank", F.col("_place") - F.col("_first") + F.col("_before")).drop("_place", "_part", "_first", "_before"))
