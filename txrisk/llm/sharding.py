@@ -23,7 +23,7 @@ from txrisk.llm.common import ranked, read_documents, written
 
 DIMENSIONS = ("source", "lang", "n_chars")
 CELLS = 1 << 12  # of a dimension
-TIES = 1 << 16  # of rows within a cell
+TIES = 1 << 12  # of rows within a cell
 
 
 def _cell(docs: DataFrame, name: str) -> Column:

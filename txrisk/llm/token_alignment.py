@@ -21,6 +21,7 @@ import functools
 import hashlib
 import os
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -78,22 +79,24 @@ class Aligner:
         self.a_length, self.b_length = (np.array([len(b) for b in v], "int64") for v in (self.a_bytes, self.b_bytes))
         self.names = [f"{i}{end}".encode() for v, ends in ((self.a_bytes, ",|"), (self.b_bytes, ",;")) for end in ends for i in range(len(v))]
 
-    def tokens(self, texts: list[str]) -> tuple[list[list[int]], list[list[int]]]:
-        """Ids of both tokenizers for each text, none where either does not give back the text."""
+    def tokens(self, texts: list[str]) -> tuple[list[bytes], list[list[int]]]:
+        """Ids of both tokenizers for each text, none where the text does not come back.
+
+        Byte-level BPE keeps every byte, so only the other tokenizer can change a text.
+        """
         whole = [f" {t}" if t else "" for t in texts]
-        first = [np.frombuffer(ids, "<u4").tolist() for ids in self.words.encode(whole)]
-        second = self.pieces.encode(texts, num_threads=1)
+        first, second = self.words.encode(whole), self.pieces.encode(texts, num_threads=1)
         for i, text in enumerate(whole):
-            data = text.encode()
-            if b"".join(map(self.a_bytes.__getitem__, first[i])) != data or b"".join(map(self.b_bytes.__getitem__, second[i])) != data:
-                first[i] = second[i] = []
+            if b"".join(map(self.b_bytes.__getitem__, second[i])) != text.encode():
+                first[i], second[i] = b"", []
         return first, second
 
     def align(self, texts: list[str]) -> list[pa.Array]:
         """The columns of ``LINKS_SCHEMA``, a row for each text."""
         first, second = self.tokens(texts)
-        a_ends, b_ends = (np.cumsum([0, *map(len, ids)]) for ids in (first, second))
-        a, b = (np.fromiter((i for ids in rows for i in ids), "int64", ends[-1]) for rows, ends in ((first, a_ends), (second, b_ends)))
+        a_ends, b_ends = np.cumsum([0, *(len(ids) // 4 for ids in first)]), np.cumsum([0, *map(len, second)])
+        a = np.frombuffer(b"".join(first), "<u4").astype("int64")
+        b = np.fromiter(chain.from_iterable(second), "int64", b_ends[-1])
         # Both streams cover the same bytes, so all texts of the slice are aligned at once.
         a_stop, b_stop = np.cumsum(self.a_length[a]), np.cumsum(self.b_length[b])
         last = np.searchsorted(b_stop, a_stop)  # the token of the second stream that holds the last byte
