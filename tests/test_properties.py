@@ -1,10 +1,11 @@
-"""Invariants: partitioning and bucket sizes change nothing, generators keep their promises."""
+"""Invariants: partitioning changes nothing, generators keep their promises."""
 
 from __future__ import annotations
 
 import datetime as dt
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, rows_of
@@ -19,12 +20,33 @@ def valid_small(spark, sf_mid):
     return tx.valid_rows(spark, sf_mid)
 
 
-@pytest.mark.parametrize("minutes", [15, 180, 1440])
-def test_velocity_independent_of_bucket_width(valid_small, minutes):
+def test_velocity_independent_of_partitioning(valid_small):
     cols = ["_src_row", "tx_count_24h"]
-    base = rows_of(ctxops.velocity_24h(valid_small, bucket_minutes=60), cols)
-    other = rows_of(ctxops.velocity_24h(valid_small.repartition(7), bucket_minutes=minutes), cols)
-    assert_same_rows(other, base, label=f"bucket {minutes}")
+    base = rows_of(ctxops.velocity_24h(valid_small, partitions=1), cols)
+    other = rows_of(ctxops.velocity_24h(valid_small.repartition(7), partitions=13), cols)
+    assert_same_rows(other, base, label="13 partitions")
+
+
+def test_velocity_of_a_customer_with_most_rows_in_one_hour(spark):
+    # Transactions made up for the test: 60% of the rows are one customer's within an hour.
+    start = F.lit("2024-01-02 10:00:00").cast("timestamp")
+    busy = spark.range(30_000).select(F.lit("busy").alias("customer_id"), (start + F.make_dt_interval(secs=F.col("id") / 10)).alias("transaction_timestamp"),
+                                      (F.col("id") + 1).alias("want"))
+    late = spark.range(1).select(F.lit("busy"), (start + F.expr("INTERVAL 1 DAY 10 SECONDS")), F.lit(30_000 - 101 + 1).cast("long"))
+    rest = spark.range(20_000).select((F.col("id") % 5000).cast("string"), (start + F.make_dt_interval(hours=F.floor(F.col("id") / 5000) * 13)),
+                                      F.when(F.col("id") < 5000, 1).otherwise(2).cast("long"))
+    rows = busy.union(late).union(rest)
+    counted = ctxops.velocity_24h(rows, partitions=8)
+    assert counted.count() == 50_001 and counted.filter("want <> tx_count_24h").count() == 0
+
+
+def test_running_sums_and_minimums_match_a_window(spark):
+    df = spark.range(5000).select((F.col("id") % 3).alias("k"), F.xxhash64("id").alias("o"), "id",
+                                  F.when(F.col("id") % 7 == 0, F.col("id")).alias("m"))
+    df = df.withColumn("k", F.when(F.col("k") > 0, F.col("k")))
+    whole = Window.partitionBy("k").orderBy("o").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    want = rows_of(df.select("k", "o", F.sum("id").over(whole).alias("id"), F.min("m").over(whole).alias("m")), ["k", "o", "id", "m"])
+    assert_same_rows(rows_of(ordering.running(df, "k", ["o"], ["id"], ["m"], partitions=9), ["k", "o", "id", "m"]), want)
 
 
 def test_velocity_counts_same_instant_and_repeats(spark):

@@ -123,8 +123,6 @@ class EngineConfig:
     policy: PolicyConfig = field(default_factory=PolicyConfig)
     decision: DecisionConfig = field(default_factory=DecisionConfig)
     allow_refunds: bool = True
-    # Width of the time buckets that bound the 24-hour window partitions.
-    velocity_bucket_minutes: int = 60
 
 
 @dataclass(frozen=True)

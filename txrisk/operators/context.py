@@ -3,11 +3,8 @@
 Skew is the main concern here. One guest-checkout customer can hold a large
 share of all rows, so no operator partitions raw rows by customer alone:
 
-* ``velocity_24h`` partitions by (customer, time bucket). Each row is counted
-  against its own bucket with a running window and against the previous
-  day's bucket through a shifted copy; whole buckets in between come from a
-  pre-aggregated count table. A window partition holds at most two buckets of
-  one customer, whatever the customer's share of the table.
+* ``velocity_24h`` sums the rows of each (customer, instant) first and runs over
+  ranges of instants, so a busy customer, even a busy hour of one, spans many tasks.
 * Point-in-time history ("was this country or device seen strictly earlier?")
   is the first-seen time of each (customer, value) pair, pre-aggregated and
   joined back on (customer, value); a hot key there is split by adaptive
@@ -23,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txrisk.functions.time import MICROS_PER_DAY
+from txrisk.operators.ordering import running
 
 # --- feature maps --------------------------------------------------------------
 
@@ -71,11 +69,6 @@ def attach_features(rows: DataFrame, store: DataFrame, own: str | None = None) -
     return out.withColumn("features", chosen).drop("_stored")
 
 
-def feature_value(name: str) -> Column:
-    """Value of feature ``name`` in the row's map, null when absent."""
-    return F.try_element_at(F.col("features"), F.lit(name))
-
-
 # --- customer profiles ---------------------------------------------------------
 
 
@@ -118,53 +111,30 @@ def attach_context(rows: DataFrame, profiles: DataFrame) -> DataFrame:
 
 
 def velocity_24h(rows: DataFrame, customer: str = "customer_id", ts: str = "transaction_timestamp",
-                 bucket_minutes: int = 60, out: str = "tx_count_24h",
-                 first_times: dict[str, str] | None = None) -> DataFrame:
+                 out: str = "tx_count_24h", first_times: dict[str, str] | None = None,
+                 partitions: int | None = None) -> DataFrame:
     """Add ``out``: rows of the same customer with time in (t - 24 h, t].
 
-    The row itself, rows at the same instant and repeated rows all count.
-    ``bucket_minutes`` must divide a day; smaller buckets bound the largest
-    window partition more tightly at the cost of a longer bucket-sum window.
+    The row itself, rows at the same instant and repeated rows all count. A
+    row enters its customer's count at its time and leaves it 24 hours later;
+    the count is the running sum of both. Only instants are summed, not rows,
+    and a range of instants is a task's share, however busy a customer is.
 
     ``first_times`` maps output names to value columns: each output is the
-    customer's earliest time with a non-empty value there. They ride on the
-    per-bucket side table, so they cost no extra join of the rows.
+    time of the customer's first row so far with a non-empty value there.
     """
-    if (24 * 60) % bucket_minutes:
-        raise ValueError("bucket_minutes must divide 1440")
-    width = bucket_minutes * 60 * 1_000_000
-    k = (24 * 60) // bucket_minutes
-    us = F.unix_micros(F.col(ts))
-    tagged = rows.withColumns({"_us": us, "_b": F.floor(us / F.lit(width)).cast("long"), "_old": F.lit(0)})
-
-    # Shifted copies of each row into the bucket one day later (two narrow columns).
-    old = tagged.select(F.col(customer), (F.col("_b") + k).alias("_b"),
-                        (F.col("_us") + MICROS_PER_DAY).alias("_us"), F.lit(1).alias("_old"))
-    both = tagged.unionByName(old, allowMissingColumns=True)
-
-    w = Window.partitionBy(customer, "_b").orderBy("_us")
-    running = w.rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = Window.partitionBy(customer, "_b")
-    counted = (both.withColumns({
-        "_cum_new": F.sum(1 - F.col("_old")).over(running),
-        "_cum_old": F.sum(F.col("_old")).over(running),
-        "_tot_old": F.sum(F.col("_old")).over(whole),
-    }).filter(F.col("_old") == 0))
-    partial = F.col("_cum_new") + F.col("_tot_old") - F.col("_cum_old")
-
     firsts = first_times or {}
-    per_bucket = tagged.groupBy(customer, "_b").agg(
-        F.count(F.lit(1)).alias("_cnt"),
-        *[F.min(F.when(_present(F.col(v)), F.col(ts))).alias(name) for name, v in firsts.items()])
-    by_customer = Window.partitionBy(customer)
-    between = by_customer.orderBy("_b").rangeBetween(-(k - 1), -1)
-    full = per_bucket.select(
-        customer, "_b",
-        (F.sum("_cnt").over(between) if k > 1 else F.lit(0).cast("long")).alias("_full"),
-        *[F.min(name).over(by_customer).alias(name) for name in firsts])
-    result = (counted.drop(*firsts).join(full, [customer, "_b"], "left")
-                     .withColumn(out, (partial + F.coalesce(F.col("_full"), F.lit(0))).cast("long")))
-    return result.drop("_us", "_b", "_old", "_cum_new", "_cum_old", "_tot_old", "_full")
+    at = F.unix_micros(F.col(ts))
+    enters = F.struct(at.alias("_at"), F.lit(1).alias("_n"), F.lit(True).alias("_row"),
+                      *[F.when(_present(F.col(v)), F.col(ts)).alias(name) for name, v in firsts.items()])
+    leaves = F.struct((at + MICROS_PER_DAY).alias("_at"), F.lit(-1).alias("_n"), F.lit(False).alias("_row"),
+                      *[F.lit(None).cast("timestamp").alias(name) for name in firsts])
+    changes = (rows.select(F.col(customer).alias("_who"), F.inline(F.array(enters, leaves)))
+                   .groupBy("_who", "_at").agg(F.sum("_n").alias(out), F.bool_or("_row").alias("_row"),
+                                               *[F.min(name).alias(name) for name in firsts]))
+    counts = running(changes, "_who", ["_at"], [out], list(firsts), partitions).filter("_row").drop("_row")
+    same = F.col(customer).eqNullSafe(F.col("_who")) & (at == F.col("_at"))
+    return rows.drop(out, *firsts).join(counts, same, "left").drop("_who", "_at")
 
 
 # --- point-in-time history -------------------------------------------------------

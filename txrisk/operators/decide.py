@@ -51,10 +51,9 @@ def with_row_zscore(rows: DataFrame, out: str = "normalised_amount", over: DataF
                 .drop("_mean", "_sd"))
 
 
-def history_context(rows: DataFrame, cfg: EngineConfig = config.DEFAULT_ENGINE) -> tuple[DataFrame, PolicyContext]:
+def history_context(rows: DataFrame) -> tuple[DataFrame, PolicyContext]:
     """Rows with point-in-time velocity and history flags, and the policy context over them."""
-    with_count = ctxops.velocity_24h(rows, bucket_minutes=cfg.velocity_bucket_minutes,
-                                     first_times={"_fc": "country", "_fd": "device_id"})
+    with_count = ctxops.velocity_24h(rows, first_times={"_fc": "country", "_fd": "device_id"})
     flagged = ctxops.history_flags(with_count)
     return flagged, PolicyContext.from_flags(F.col("tx_count_24h"))
 
@@ -136,28 +135,15 @@ def decide_valid(valid: DataFrame, feature_store: DataFrame,
     elif context == "stub":
         rows, pctx = valid, PolicyContext.stub()
     elif context == "history":
-        rows, pctx = history_context(valid, cfg)
+        rows, pctx = history_context(valid)
     else:
         raise ValueError(f"unknown context {context!r}")
     rows = with_row_zscore(ctxops.attach_features(rows, feature_store), over=valid)
     return decide_rows(rows, pctx, cfg)
 
 
-def decide_with_history(raw: DataFrame, feature_store: DataFrame,
-                        cfg: EngineConfig = config.DEFAULT_ENGINE) -> tuple[DataFrame, DataFrame]:
-    """(decided valid rows, rejected rows) of raw transactions."""
-    valid, rejected = split_valid(raw, allow_refunds=cfg.allow_refunds)
-    return decide_valid(valid, feature_store, cfg), rejected
-
-
 def decide_stub_valid(valid: DataFrame, cfg: EngineConfig = config.DEFAULT_ENGINE) -> DataFrame:
     """Decide with the deployed service's wiring: constant context, no hour
     rule, no stored features; z from the given (refund-free) valid rows."""
     rows = with_row_zscore(valid).withColumn("features", F.create_map().cast("map<string,double>"))
     return decide_rows(rows, PolicyContext.stub(), cfg, use_hour=False)
-
-
-def decide_stub(raw: DataFrame, cfg: EngineConfig = config.DEFAULT_ENGINE) -> tuple[DataFrame, DataFrame]:
-    """(decided rows, rejected rows) with the deployed service's wiring; refunds rejected."""
-    valid, rejected = split_valid(raw, allow_refunds=False)
-    return decide_stub_valid(valid, cfg), rejected

@@ -6,7 +6,8 @@ boundary with a table of one row per partition (bounded by the partition
 count, so broadcasting it is safe):
 
 * ``global_rank``: each row's 1-based position in a global order;
-* ``ordered_lag``: each row's previous value within its key, in order.
+* ``ordered_lag``: each row's previous value within its key, in order;
+* ``running``: sums and minimums over each row and those before it within its key.
 """
 
 from __future__ import annotations
@@ -18,9 +19,9 @@ from txrisk.session import checkpoint
 
 
 def _ranged(df: DataFrame, order: list[str], partitions: int | None) -> DataFrame:
-    n = partitions or df.sparkSession.sparkContext.defaultParallelism
+    cut = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
     # Range boundaries are sampled, so both branches of a plan must read one and the same split.
-    return checkpoint(df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id()))
+    return checkpoint(cut.withColumn("_part", F.spark_partition_id()))
 
 
 def global_rank(df: DataFrame, order: list[str], out: str = "rank", partitions: int | None = None) -> DataFrame:
@@ -59,3 +60,27 @@ def ordered_lag(df: DataFrame, key: str, order: list[str], value: str, out: str,
     prev = (F.when(F.col("_pos") == 1, F.when(F.col("_b.k") == F.col(key), F.col("_b.v")))
              .otherwise(F.when(F.col("_pkey") == F.col(key), F.col("_pval"))))
     return joined.withColumn(out, prev).drop("_part", "_pos", "_pkey", "_pval", "_b")
+
+
+def running(df: DataFrame, key: str, order: list[str], sums: list[str], mins: list[str] | None = None,
+            partitions: int | None = None) -> DataFrame:
+    """Replace each column of ``sums`` and ``mins`` by its running sum or minimum within ``key``, in ``order``.
+
+    Rows of one key must differ in ``order``.
+    """
+    values, full = [*sums, *(mins or [])], [key, *order]
+    ranged = _ranged(df, full, partitions)
+
+    def folded(w: Window, source: str = "") -> dict:
+        rows = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return {c: (F.sum if c in sums else F.min)(source + c).over(rows) for c in values}
+
+    local = ranged.withColumns(folded(Window.partitionBy("_part", key).orderBy(*order)))
+    last = local.groupBy("_part").agg(F.max_by(F.struct(F.col(key).alias("k"), *values), F.struct(*full)).alias("_l"))
+    until = last.select("_part", F.struct("_l.k", *[v.alias(c) for c, v in folded(
+        Window.partitionBy("_l.k").orderBy("_part"), "_l.").items()]).alias("_l"))
+    boundary = until.select("_part", F.lag("_l").over(Window.orderBy("_part")).alias("_b"))
+    joined = local.join(F.broadcast(boundary), "_part", "left")
+    continued = F.col("_b").isNotNull() & F.col("_b.k").eqNullSafe(F.col(key))
+    add = {c: F.coalesce(F.col(c) + F.col(f"_b.{c}"), F.col(c), F.col(f"_b.{c}")) if c in sums else F.least(c, f"_b.{c}") for c in values}
+    return joined.withColumns({c: F.when(continued, v).otherwise(F.col(c)) for c, v in add.items()}).drop("_part", "_b")

@@ -85,7 +85,7 @@ def replay(card_gold: DataFrame, txn_gold: DataFrame, feature_store: DataFrame,
     card_decided = decide_rows(cards, PolicyContext.stub(), cfg)
 
     txns = ctxops.attach_features(valid.filter(~F.col("is_card")), feature_store)
-    txns, pctx = history_context(txns, cfg)
+    txns, pctx = history_context(txns)
     txn_decided = decide_rows(txns, pctx, cfg)
 
     keep = ["transaction_id", "out_dataset_source", "out_scenario_type", "out_label", "is_card", "decision",

@@ -129,7 +129,7 @@ def attach_context_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def velocity_24h_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each valid row with its customer's transaction count in the last 24 hours."""
     rows = valid_rows(spark, tables_dir)
-    out = ctxops.velocity_24h(rows, bucket_minutes=config.DEFAULT_ENGINE.velocity_bucket_minutes)
+    out = ctxops.velocity_24h(rows)
     return out.select("transaction_id", "customer_id", "transaction_timestamp", "tx_count_24h")
 
 

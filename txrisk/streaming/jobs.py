@@ -223,8 +223,7 @@ def decide_stream_job(spark: SparkSession, tables_dir: str, cfg: config.EngineCo
         if fc_old is not None and fd_old is not None:
             firsts = (fc_old, fd_old)
         rows = rows.withColumn("normalised_amount", (F.col("amount") - F.lit(mean)) / F.lit(scale))
-        with_count = ctxops.velocity_24h(rows, bucket_minutes=cfg.velocity_bucket_minutes,
-                                         first_times={"_fc": "country", "_fd": "device_id"})
+        with_count = ctxops.velocity_24h(rows, first_times={"_fc": "country", "_fd": "device_id"})
         flagged = ctxops.history_flags(with_count, earlier=firsts)
         pctx = PolicyContext.from_flags(F.col("tx_count_24h"))
         decided = dec.decide_rows(ctxops.attach_features(flagged.filter("_new"), store), pctx, cfg).drop("_new")
