@@ -12,7 +12,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["txn_raw", "card_raw", "feature_loads", "customer_profiles", "review_replies",
+TABLES = ["txn_raw", "card_raw", "feature_loads", "customer_profiles", "review_replies", "review_requests",
           "audit_lines", "case_updates", "attack_plans", "eval_history"]
 
 

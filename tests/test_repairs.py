@@ -41,6 +41,16 @@ def test_replaced_feed_file_is_merged_in_full(spark, scratch):
     assert sorted(r["v"] for r in merged.collect()) == ["a", "b", "c"]
 
 
+def test_repeats_within_a_delivery_count_and_repeated_merges_do_not(spark, scratch):
+    feed = lambda values: with_row_identity(spark.createDataFrame([(v,) for v in values], "v string"))
+    log = f"{scratch}/repeated-rows"
+    copies = lambda: {r["v"]: r["n"] for r in merge_into_log(spark, log, feed(rows)).groupBy("v").agg(F.sum("_copies").alias("n")).collect()}
+    rows = ["a", "a", "b"]
+    assert copies() == copies() == {"a": 2, "b": 1}
+    rows = ["a", "a", "a", "b", "c"]  # the feed has grown
+    assert copies() == copies() == {"a": 3, "b": 1, "c": 1}
+
+
 def test_the_last_row_decides_whether_a_case_opens(spark):
     rows = spark.createDataFrame([("t1", "escalate", 0), ("t1", "approve", 1), ("t2", "approve", 2), ("t2", "escalate", 3)],
                                  "transaction_id string, decision string, _src_row long")

@@ -18,7 +18,7 @@ from txrisk.operators.decide import DECISION_COLUMNS
 from txrisk.plans import audit, scenarios, stores, transactions as tx
 from txrisk.schemas import AUDIT_EVENT_JSON_SCHEMA, TRANSACTION_SCHEMA
 from txrisk.sources import lake as lk
-from txrisk.sources.stores import merge_into_log, with_row_identity
+from txrisk.sources.stores import COPIES, merge_into_log, with_row_identity
 from txrisk.sources.tables import read_input
 from txrisk.streaming import jobs as st
 
@@ -129,8 +129,8 @@ def test_feature_store_merge_is_idempotent_and_order_free(spark, sf_mid, scratch
     merge_into_log(spark, two, a)
     again = merge_into_log(spark, one, loads)
     cols = ["transaction_id", "features", "updated_at", "n_loads"]
-    assert_same_rows(rows_of(ctxops.latest_features(again), cols),
-                     rows_of(ctxops.latest_features(lk.read_table(spark, two)), cols), label="merge order")
+    assert_same_rows(rows_of(ctxops.latest_features(again, COPIES), cols),
+                     rows_of(ctxops.latest_features(lk.read_table(spark, two), COPIES), cols), label="merge order")
     first = rows_of(stores.feature_store_upsert_job(spark, sf_mid), cols)
     second = rows_of(stores.feature_store_upsert_job(spark, sf_mid), cols)
     assert_same_rows(first, second, label="re-merge")

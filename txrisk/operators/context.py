@@ -41,15 +41,16 @@ def feature_map(entries: Column) -> Column:
     return F.map_from_entries(kept)
 
 
-def latest_features(loads: DataFrame) -> DataFrame:
+def latest_features(loads: DataFrame, copies: str | None = None) -> DataFrame:
     """Current feature store: one row per id from its latest load.
 
-    Columns: transaction_id, features (map), updated_at, n_loads.
+    Columns: transaction_id, features (map), updated_at, n_loads. ``copies``
+    names the column that says how many loads a row stands for, one by default.
     """
     return (loads.groupBy("transaction_id")
                  .agg(F.max_by("features", "loaded_at").alias("_entries"),
                       F.max("loaded_at").alias("updated_at"),
-                      F.count(F.lit(1)).alias("n_loads"))
+                      F.sum(F.col(copies) if copies else F.lit(1)).alias("n_loads"))
                  .select("transaction_id", feature_map(F.col("_entries")).alias("features"),
                          "updated_at", "n_loads"))
 
@@ -132,7 +133,7 @@ def velocity_24h(rows: DataFrame, customer: str = "customer_id", ts: str = "tran
     changes = (rows.select(F.col(customer).alias("_who"), F.inline(F.array(enters, leaves)))
                    .groupBy("_who", "_at").agg(F.sum("_n").alias(out), F.bool_or("_row").alias("_row"),
                                                *[F.min(name).alias(name) for name in firsts]))
-    counts = running(changes, "_who", ["_at"], [out], list(firsts), partitions).filter("_row").drop("_row")
+    counts = running(changes, "_who", ["_at"], [out], list(firsts), partitions=partitions).filter("_row").drop("_row")
     same = F.col(customer).eqNullSafe(F.col("_who")) & (at == F.col("_at"))
     return rows.drop(out, *firsts).join(counts, same, "left").drop("_who", "_at")
 

@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 from txrisk import config
 from txrisk.config import ReviewConfig
 from txrisk.functions.ids import sha256_hex
-from txrisk.operators.ordering import global_rank
+from txrisk.operators.ordering import global_rank, running
 
 # --- ranking and budget -----------------------------------------------------------
 
@@ -120,27 +120,31 @@ def usable_reply(reply: Column) -> Column:
     return reply.isNotNull() & (reply != "") & (reply != config.OUTAGE_TEXT)
 
 
-def reuse_responses(admitted: DataFrame, replies: DataFrame, as_of: Column,
-                    review: ReviewConfig = config.DEFAULT_REVIEW) -> DataFrame:
-    """Per admitted request: the latest fresh stored reply (a hit) or none.
+def reuse_responses(requests: DataFrame, replies: DataFrame, ttl_seconds: int = config.DEFAULT_REVIEW.ttl_seconds,
+                    partitions: int | None = None) -> DataFrame:
+    """Per request: the latest usable reply given within the time to live before it (a hit), or none.
 
-    Fresh: same transaction and model, usable text, replied within the TTL
-    before ``as_of``. ``admitted`` needs a ``_req`` row key.
+    Both sides are first reduced to one row per (transaction, model) and instant. The latest reply so far
+    then runs over ranges of instants, so a transaction asked or answered very often spans many tasks.
     """
-    fresh = replies.filter((F.col("model") == review.model) & usable_reply(F.col("reply"))
-                           & (F.col("replied_at") <= as_of)
-                           & (F.col("replied_at") > as_of - F.make_dt_interval(secs=F.lit(review.ttl_seconds))))
-    fresh = fresh.select("transaction_id", F.struct("replied_at", "reply").alias("_r"))
-    matched = (admitted.select("_req", "transaction_id").join(fresh, "transaction_id", "left")
-                       .groupBy("_req", "transaction_id").agg(F.max("_r").alias("_best")))
-    return matched.select("_req", "transaction_id", F.col("_best").isNotNull().alias("hit"),
-                          F.col("_best.reply").alias("reply"), F.col("_best.replied_at").alias("replied_at"))
+    key = F.struct("transaction_id", "model").alias("_key")
+    none = F.lit(None).cast("struct<replied_at:timestamp,reply:string>")
+    moments = (replies.filter(usable_reply(F.col("reply"))).select(key, F.col("replied_at").alias("_at"), F.struct("replied_at", "reply").alias("_last"))
+                      .unionByName(requests.select(key, F.col("requested_at").alias("_at"), none.alias("_last")))
+                      .groupBy("_key", "_at").agg(F.max("_last").alias("_last")))
+    latest = running(moments, "_key", ["_at"], maxes=["_last"], partitions=partitions)
+    same = (F.struct("transaction_id", "model") == F.col("_key")) & (F.col("requested_at") == F.col("_at"))
+    fresh = F.col("_last.replied_at") > F.col("requested_at") - F.make_dt_interval(secs=F.lit(ttl_seconds))
+    answer = F.when(fresh, F.col("_last"))
+    return requests.join(latest, same, "left").select(
+        "transaction_id", "model", "requested_at", answer.isNotNull().alias("hit"),
+        answer["reply"].alias("reply"), answer["replied_at"].alias("replied_at"))
 
 
 Responder = Callable[[dict], str]
 
 INFER_SCHEMA = T.StructType([
-    T.StructField("_req", T.StringType()), T.StructField("transaction_id", T.StringType()),
+    T.StructField("cache_key", T.StringType()),
     T.StructField("reply", T.StringType()), T.StructField("latency_ms", T.DoubleType()),
     T.StructField("failed", T.BooleanType()),
 ])
@@ -149,7 +153,7 @@ INFER_SCHEMA = T.StructType([
 def batch_infer(misses: DataFrame, responder: Responder, concurrency: int = 4) -> DataFrame:
     """Send each miss to ``responder`` in ``concurrency`` Python tasks.
 
-    ``misses`` holds ``_req``, ``transaction_id``, ``prompt`` and any
+    ``misses`` holds a row per ``cache_key`` with its ``prompt`` and any
     columns the responder reads. Each call is timed; an exception, or an
     empty answer, is replaced by the outage text and marked failed. The
     result should be written once before use, so a task retry or a second
@@ -168,7 +172,7 @@ def batch_infer(misses: DataFrame, responder: Responder, concurrency: int = 4) -
                     failed = not text
                 except Exception:
                     text, failed = None, True
-                out.append({"_req": rec["_req"], "transaction_id": rec["transaction_id"],
+                out.append({"cache_key": rec["cache_key"],
                             "reply": outage_text if failed else text,
                             "latency_ms": (time.perf_counter() - start) * 1000.0, "failed": failed})
             yield pd.DataFrame(out, columns=columns)

@@ -13,10 +13,11 @@ import datetime as dt
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txrisk.functions.draws import uniform
+from txrisk.operators.ordering import running
 from txrisk.operators.reports import confusion_counts
 
 
@@ -90,25 +91,22 @@ def now_iso() -> str:
     return dt.datetime.now(dt.timezone.utc).isoformat()
 
 
-def score_curve_aucs(scored: DataFrame, score: str = "score") -> DataFrame:
+def score_curve_aucs(scored: DataFrame, score: str = "score", partitions: int | None = None) -> DataFrame:
     """Exact (pr_auc, roc_auc) with one curve point per distinct score.
 
-    Rows are first aggregated per distinct score (partial aggregation), so
-    the ordered cumulative sums run over the distinct scores only.
-    PR starts at (0, precision of the first point); both use trapezoids.
+    Rows are counted per distinct score first. The curve runs over ranges of
+    scores, so a continuous score may have as many distinct values as rows.
+    PR starts at (0, precision of the first point); both use trapezoids. An
+    area is null where a class is missing.
     """
-    per_score = scored.groupBy(score).agg(F.count_if(F.col("label") == 1).alias("_pos"),
-                                          F.count_if(F.col("label") == 0).alias("_neg"))
-    w = Window.orderBy(F.desc(score)).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cum = per_score.select(score, F.sum("_pos").over(w).alias("_tp"), F.sum("_neg").over(w).alias("_fp"))
-    totals = per_score.agg(F.sum("_pos").alias("_P"), F.sum("_neg").alias("_N"))
-    pts = cum.crossJoin(F.broadcast(totals)).select(
-        score, (F.col("_tp") / F.col("_P")).alias("_tpr"), (F.col("_fp") / F.col("_N")).alias("_fpr"),
-        (F.col("_tp") / (F.col("_tp") + F.col("_fp"))).alias("_prec"))
-    o = Window.orderBy(F.desc(score))
-    pts = pts.select("*", F.lag("_tpr", 1, 0.0).over(o).alias("_tpr0"), F.lag("_fpr", 1, 0.0).over(o).alias("_fpr0"),
-                     F.coalesce(F.lag("_prec").over(o), F.first("_prec").over(
-                         o.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))).alias("_prec0"))
-    return pts.agg(
-        F.sum((F.col("_tpr") - F.col("_tpr0")) * (F.col("_prec") + F.col("_prec0")) / 2).alias("pr_auc"),
-        F.sum((F.col("_fpr") - F.col("_fpr0")) * (F.col("_tpr") + F.col("_tpr0")) / 2).alias("roc_auc"))
+    per_score = scored.groupBy((-F.col(score)).alias("_order")).agg(
+        F.count_if(F.col("label") == 1).alias("_pos"), F.count_if(F.col("label") == 0).alias("_neg"))
+    points = per_score.select(F.lit(0).alias("_all"), "_order", "_pos", "_neg", F.col("_pos").alias("_tp"), F.col("_neg").alias("_fp"))
+    curve = running(points, "_all", ["_order"], ["_tp", "_fp"], partitions=partitions)
+    tp0, fp0 = F.col("_tp") - F.col("_pos"), F.col("_fp") - F.col("_neg")  # at the point before
+    precision = F.try_divide(F.col("_tp"), F.col("_tp") + F.col("_fp"))
+    before = F.coalesce(F.try_divide(tp0, tp0 + fp0), precision)
+    areas = curve.agg(F.sum(F.col("_pos") * (precision + before) / 2).alias("_pr"),
+                      F.sum(F.col("_neg") * (F.col("_tp") + tp0) / 2).alias("_roc"),
+                      F.sum("_pos").alias("_p"), F.sum("_neg").alias("_n"))
+    return areas.select(F.try_divide("_pr", "_p").alias("pr_auc"), F.try_divide("_roc", F.col("_p").cast("double") * F.col("_n")).alias("roc_auc"))

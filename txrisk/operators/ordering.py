@@ -7,7 +7,7 @@ count, so broadcasting it is safe):
 
 * ``global_rank``: each row's 1-based position in a global order;
 * ``ordered_lag``: each row's previous value within its key, in order;
-* ``running``: sums and minimums over each row and those before it within its key.
+* ``running``: sums, minimums and maximums over each row and those before it within its key.
 """
 
 from __future__ import annotations
@@ -62,18 +62,19 @@ def ordered_lag(df: DataFrame, key: str, order: list[str], value: str, out: str,
     return joined.withColumn(out, prev).drop("_part", "_pos", "_pkey", "_pval", "_b")
 
 
-def running(df: DataFrame, key: str, order: list[str], sums: list[str], mins: list[str] | None = None,
-            partitions: int | None = None) -> DataFrame:
-    """Replace each column of ``sums`` and ``mins`` by its running sum or minimum within ``key``, in ``order``.
+def running(df: DataFrame, key: str, order: list[str], sums: list[str] = (), mins: list[str] = (),
+            maxes: list[str] = (), partitions: int | None = None) -> DataFrame:
+    """Replace each column of ``sums``, ``mins`` and ``maxes`` by its running value within ``key``, in ``order``.
 
     Rows of one key must differ in ``order``.
     """
-    values, full = [*sums, *(mins or [])], [key, *order]
+    values, full = [*sums, *mins, *maxes], [key, *order]
+    fold = {c: F.sum for c in sums} | {c: F.min for c in mins} | {c: F.max for c in maxes}
     ranged = _ranged(df, full, partitions)
 
     def folded(w: Window, source: str = "") -> dict:
         rows = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return {c: (F.sum if c in sums else F.min)(source + c).over(rows) for c in values}
+        return {c: fold[c](source + c).over(rows) for c in values}
 
     local = ranged.withColumns(folded(Window.partitionBy("_part", key).orderBy(*order)))
     last = local.groupBy("_part").agg(F.max_by(F.struct(F.col(key).alias("k"), *values), F.struct(*full)).alias("_l"))
@@ -82,5 +83,6 @@ def running(df: DataFrame, key: str, order: list[str], sums: list[str], mins: li
     boundary = until.select("_part", F.lag("_l").over(Window.orderBy("_part")).alias("_b"))
     joined = local.join(F.broadcast(boundary), "_part", "left")
     continued = F.col("_b").isNotNull() & F.col("_b.k").eqNullSafe(F.col(key))
-    add = {c: F.coalesce(F.col(c) + F.col(f"_b.{c}"), F.col(c), F.col(f"_b.{c}")) if c in sums else F.least(c, f"_b.{c}") for c in values}
+    both = lambda c: F.coalesce(F.col(c) + F.col(f"_b.{c}"), F.col(c), F.col(f"_b.{c}"))
+    add = {c: both(c) if c in sums else (F.least if c in mins else F.greatest)(c, f"_b.{c}") for c in values}
     return joined.withColumns({c: F.when(continued, v).otherwise(F.col(c)) for c, v in add.items()}).drop("_part", "_b")

@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txrisk import __version__, config
 from txrisk.operators import replay as rp
 from txrisk.operators import reports as rep
 from txrisk.plans.cards import card_gold_frame
 from txrisk.plans.transactions import feature_store, transaction_layers
+from txrisk.session import table_path
 from txrisk.sources import lake as lk
 
 
@@ -31,10 +33,22 @@ def replay_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rp.replay(cards, txns, feature_store(spark, tables_dir))
 
 
+def results_path(spark: SparkSession, tables_dir: str) -> str:
+    """Where the results over the present inputs and rules belong: a table named by their fingerprint."""
+    inputs = [table_path(tables_dir, name) for name in ("card_raw", "txn_raw", "feature_loads")]
+    fingerprint = lk.inputs_fingerprint(spark, inputs, __version__, config.DEFAULT_ENGINE)
+    return lk.lake_for(spark, tables_dir).path("results", f"agent_decisions/{fingerprint}")
+
+
 def replay_results(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Replay results, written once to the results table and read back."""
-    lake = lk.lake_for(spark, tables_dir)
-    return lk.write_and_read(replay_frame(spark, tables_dir), lake.path("results", "agent_decisions"))
+    """Replay results, written as the newest version of the results table and read back."""
+    return lk.write_and_read(replay_frame(spark, tables_dir), results_path(spark, tables_dir))
+
+
+def finished_results(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The results of the last replay of the present inputs; replays only if there is none."""
+    path = results_path(spark, tables_dir)
+    return lk.read_latest(spark, path) if lk.finished_versions(spark, path) else replay_results(spark, tables_dir)
 
 
 def replay_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -46,15 +60,15 @@ def replay_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def decision_share_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rep.decision_share(replay_results(spark, tables_dir))
+    return rep.decision_share(finished_results(spark, tables_dir))
 
 
 def scenario_accuracy_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rep.scenario_accuracy(replay_results(spark, tables_dir))
+    return rep.scenario_accuracy(finished_results(spark, tables_dir))
 
 
 def replay_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rep.replay_summary(replay_results(spark, tables_dir))
+    return rep.replay_summary(finished_results(spark, tables_dir))
 
 
 def decision_eval_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -63,7 +77,7 @@ def decision_eval_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     The rows are appended, with the evaluation time, to the decision metrics table.
     """
     lake = lk.lake_for(spark, tables_dir)
-    evaluated = lk.write_and_read(rep.decision_eval(replay_results(spark, tables_dir)),
+    evaluated = lk.write_and_read(rep.decision_eval(finished_results(spark, tables_dir)),
                                   lake.path("metrics", "decision_eval_run"))
     lk.append_table(evaluated.withColumn("evaluated_at", F.current_timestamp()),
                     lake.path("metrics", "agent_eval"))

@@ -10,10 +10,10 @@ from txrisk.config import ReviewConfig
 from txrisk.operators import audit as au
 from txrisk.operators import investigate as inv
 from txrisk.operators import outcomes
-from txrisk.plans.stores import reply_cache_merge_job, storable_reply
+from txrisk.plans.audit import log_events
+from txrisk.plans.stores import reply_store, storable_reply
 from txrisk.plans.transactions import decisions, raw_transactions
 from txrisk.sources import lake as lk
-from txrisk.sources.stores import merge_into_log
 from txrisk.sources.tables import SOURCE_FILE, SOURCE_ROW, read_input
 
 QUEUE_COLUMNS = ["transaction_id", "transaction_timestamp", "risk_score", "rank", "admitted"]
@@ -53,13 +53,9 @@ def parse_verdicts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return inv.parse_verdicts(replies(spark, tables_dir))
 
 
-def reuse_responses_job(spark: SparkSession, tables_dir: str, as_of=None,
-                        review: ReviewConfig = config.DEFAULT_REVIEW) -> DataFrame:
-    """Per admitted candidate: whether a fresh stored reply answers it (as of now by default)."""
-    admitted = queue(spark, tables_dir, review.budget).filter("admitted")
-    when = F.current_timestamp() if as_of is None else F.lit(as_of).cast("timestamp")
-    out = inv.reuse_responses(admitted, replies(spark, tables_dir), when, review)
-    return out.select("transaction_id", "hit", "reply", "replied_at")
+def reuse_responses_job(spark: SparkSession, tables_dir: str, ttl_seconds: int = config.DEFAULT_REVIEW.ttl_seconds) -> DataFrame:
+    """Per review request: whether a stored reply, fresh at that time, answers it."""
+    return inv.reuse_responses(read_input(spark, tables_dir, "review_requests"), replies(spark, tables_dir), ttl_seconds)
 
 
 def recorded_responder():
@@ -74,33 +70,40 @@ def recorded_responder():
 
 def batch_infer_job(spark: SparkSession, tables_dir: str, responder=None, concurrency: int = 4,
                     review: ReviewConfig = config.DEFAULT_REVIEW) -> DataFrame:
-    """Send the admitted requests that miss the response store to the responder.
+    """Answer the admitted requests, from stored answers to the same prompt where fresh, else by the responder.
 
-    Without a responder, the recorded replies of the review model answer.
-    The call results are written once; storable replies are merged into the
-    response store.
+    Without a responder, the recorded replies of the review model answer. Requests with the same prompt
+    share one call. Usable answers are stored by the prompt's cache key, so running again within the
+    time to live calls nobody. ``called`` tells the calls of this run from stored answers.
     """
     lake = lk.lake_for(spark, tables_dir)
+    store = lake.path("stores", "review_answers")
     admitted = inv.with_prompts(queue(spark, tables_dir, review.budget).filter("admitted"), review)
-    store = reply_cache_merge_job(spark, tables_dir).filter(F.col("model") == review.model)
-    fresh_cut = F.current_timestamp() - F.make_dt_interval(secs=F.lit(review.ttl_seconds))
-    hits = store.filter(F.col("replied_at") > fresh_cut).select("transaction_id")
-    misses = admitted.join(hits, "transaction_id", "left_anti")
-    recorded = store.select("transaction_id", F.col("reply").alias("recorded_reply"))
-    requests = misses.join(recorded, "transaction_id", "left").select(
-        "_req", "transaction_id", "prompt", "recorded_reply")
-    results = inv.batch_infer(requests, responder or recorded_responder(), concurrency)
-    written = lk.write_and_read(results.withColumn("replied_at", F.current_timestamp()),
-                                lake.path("review", "batch_infer_run"))
-    new = written.filter(~F.col("failed") & storable_reply(F.col("reply"))).select(
-        "transaction_id", F.lit(review.model).alias("model"), "reply", "replied_at", "latency_ms",
-        F.concat(F.lit("call#"), F.col("_req"), F.lit("#"), F.col("replied_at").cast("string")).alias("_row_identity"))
-    merge_into_log(spark, lake.path("stores", "answered_calls_log"), new)
-    return written.drop("_req")
-
-
-def verdicts(spark: SparkSession, tables_dir: str, review: ReviewConfig = config.DEFAULT_REVIEW) -> DataFrame:
-    return inv.investigate(queue(spark, tables_dir, review.budget), replies(spark, tables_dir), review)
+    admitted = lk.write_and_read(admitted.select("transaction_id", "rank", "prompt", "cache_key"), lake.path("review", "requests"))
+    recorded = reply_store(replies(spark, tables_dir)).filter(F.col("model") == review.model).select(
+        "transaction_id", F.col("reply").alias("recorded_reply"))
+    misses = admitted.join(recorded, "transaction_id", "left").dropDuplicates(["cache_key"])
+    if lk.table_exists(spark, store):
+        fresh = F.col("replied_at") > F.current_timestamp() - F.make_dt_interval(secs=F.lit(review.ttl_seconds))
+        stored = lk.read_table(spark, store).filter(fresh).groupBy("cache_key").agg(
+            F.max_by(F.struct("reply", "latency_ms", "replied_at"), "replied_at").alias("_a"))
+        stored = stored.select("cache_key", "_a.*", F.lit(False).alias("failed"), F.lit(False).alias("called"))
+        misses = misses.join(stored, "cache_key", "left_anti")
+    else:
+        stored = None
+    calls = lk.write_and_read(inv.batch_infer(misses, responder or recorded_responder(), concurrency)
+                              .withColumns({"replied_at": F.current_timestamp(), "called": F.lit(True)}), lake.path("review", "calls"))
+    answers = calls if stored is None else calls.unionByName(stored)
+    result = lk.write_and_read(admitted.join(answers, "cache_key"), lake.path("review", "answers"))
+    lk.append_table(calls.filter(~F.col("failed") & storable_reply(F.col("reply"))).select(
+        "cache_key", "reply", "latency_ms", "replied_at"), store)
+    return result.select("transaction_id", "rank", "reply", "latency_ms", "failed", "called")
+
+
+def verdicts(spark: SparkSession, tables_dir: str, decided: DataFrame | None = None,
+             review: ReviewConfig = config.DEFAULT_REVIEW) -> DataFrame:
+    decided = decided_rows(spark, tables_dir) if decided is None else decided
+    return inv.investigate(inv.review_queue(decided, review.budget), replies(spark, tables_dir), review)
 
 
 def investigate_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -110,8 +113,8 @@ def investigate_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     and appends one investigation audit event per candidate.
     """
     lake = lk.lake_for(spark, tables_dir)
-    v = lk.write_and_read(verdicts(spark, tables_dir), lake.path("review", "verdicts"))
     decided = decided_rows(spark, tables_dir)
+    v = lk.write_and_read(verdicts(spark, tables_dir, decided), lake.path("review", "verdicts"))
     final = inv.merge_verdicts(decided, v)
     lk.write_table(final, lake.path("gold", "final_decisions"))
     events = (v.join(decided.select("_req", "dataset_source", SOURCE_FILE, SOURCE_ROW), "_req")
@@ -122,8 +125,7 @@ def investigate_job(spark: SparkSession, tables_dir: str) -> DataFrame:
                        F.lit(None).cast("string").alias("prompt_hash"),
                        F.array("reasoning").alias("reasons"), F.current_timestamp().alias("event_time")))
     events = events.withColumn("event_id", F.sha2(F.concat_ws("|", "trace_id", F.lit("review")), 256))
-    au.events_as_log_records(events).write.mode("append").partitionBy("year", "month", "day").json(
-        lake.path("logs", "audit"))
+    log_events(lk.write_and_read(events, lake.path("review", "events")), lake.path("logs", "audit"))
     return v.select(*inv.INVESTIGATION_COLUMNS)
 
 

@@ -1,14 +1,11 @@
--- Per admitted review request (budget 50): the latest usable reply of the review model
--- given within the hour before now, if any. Needs the view decision_rows.
-WITH c AS (
-    SELECT rid, transaction_id, row_number() OVER (ORDER BY us, transaction_id) AS rank
-    FROM decision_rows WHERE stages = 4
-), f AS (
-    SELECT c.rid, arg_max(r.reply, r.replied_at) AS reply, max(r.replied_at) AS replied_at
-    FROM c JOIN review_replies r ON r.transaction_id = c.transaction_id AND r.model = 'reviewer-large-1'
+-- Per review request: the latest usable reply of its transaction and model given within the hour before it.
+WITH asked AS (SELECT row_number() OVER () AS rid, * FROM review_requests),
+answered AS (
+    SELECT a.rid, max({'replied_at': r.replied_at, 'reply': r.reply}) AS best
+    FROM asked a JOIN review_replies r ON r.transaction_id = a.transaction_id AND r.model = a.model
         AND r.reply IS NOT NULL AND r.reply <> '' AND r.reply <> 'LLM unavailable'
-        AND r.replied_at <= now() AND r.replied_at > now() - INTERVAL 3600 SECOND
-    GROUP BY c.rid
+        AND r.replied_at <= a.requested_at AND r.replied_at > a.requested_at - INTERVAL 3600 SECOND
+    GROUP BY a.rid
 )
-SELECT c.transaction_id, f.rid IS NOT NULL AS hit, f.reply, f.replied_at
-FROM c LEFT JOIN f USING (rid) WHERE c.rank <= 50
+SELECT a.transaction_id, a.model, a.requested_at, b.rid IS NOT NULL AS hit, b.best.reply AS reply, b.best.replied_at AS replied_at
+FROM asked a LEFT JOIN answered b USING (rid)

@@ -10,7 +10,7 @@ from txrisk.operators import context as ctxops
 from txrisk.operators import current
 from txrisk.session import table_path
 from txrisk.sources import lake as lk
-from txrisk.sources.stores import merge_into_log, with_row_identity
+from txrisk.sources.stores import COPIES, merge_into_log, with_row_identity
 from txrisk.sources.tables import SOURCE_FILE, SOURCE_ROW, read_input
 
 
@@ -23,7 +23,7 @@ def _merge(spark: SparkSession, tables_dir: str, table: str, store: str) -> Data
 def feature_store_upsert_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the feature loads into the feature store; one current map per transaction id."""
     log = _merge(spark, tables_dir, "feature_loads", "feature_loads_log")
-    return ctxops.latest_features(log)
+    return ctxops.latest_features(log, COPIES)
 
 
 def profile_refresh_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -193,13 +193,15 @@ def decisions(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFram
 
 def _decide_and_write(spark: SparkSession, tables_dir: str, name: str, context: str | DataFrame) -> DataFrame:
     """Decide all valid rows; write the quarantine, the decisions and the audit events of every stage reached."""
-    from txrisk.plans.audit import write_audit_events
+    from txrisk.operators.audit import audit_events
+    from txrisk.plans.audit import log_events
     lake = lk.lake_for(spark, tables_dir)
     valid, rejected = checked_rows(spark, tables_dir)
     decided = dec.decide_valid(valid, feature_store(spark, tables_dir), context=context)
     lk.write_table(rejected.drop(SOURCE_FILE), lake.path("quarantine", f"{name}_rejected"))
     written = lk.write_and_read(decided, lake.path("gold", "decisions" if name == "decide" else f"{name}_decisions"))
-    write_audit_events(written, lake.path("logs", "audit" if name == "decide" else f"{name}_audit"))
+    events = lk.write_and_read(audit_events(written), lake.path("gold", f"{name}_events"))
+    log_events(events, lake.path("logs", "audit" if name == "decide" else f"{name}_audit"))
     return written.select(*dec.DECISION_COLUMNS)
 
 

@@ -69,6 +69,12 @@ REVIEW_REPLIES_SCHEMA = T.StructType([
     T.StructField("latency_ms", T.DoubleType()),
 ])
 
+REVIEW_REQUESTS_SCHEMA = T.StructType([
+    T.StructField("transaction_id", T.StringType()),
+    T.StructField("model", T.StringType()),
+    T.StructField("requested_at", T.TimestampType()),
+])
+
 AUDIT_LINES_SCHEMA = T.StructType([
     T.StructField("path", T.StringType()),
     T.StructField("line", T.StringType()),

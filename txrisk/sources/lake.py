@@ -5,17 +5,19 @@ in a folder of its own, so a frame that still reads an earlier version stays
 valid whatever runs meanwhile; ``read_latest`` reads the newest version.
 ``append_table`` adds rows and admits new columns, which readers merge. Where a
 job needs written rows again it reads its own version back, which also cuts the
-lineage of long plans. Old versions are left for the owner of the lake to expire.
+lineage of long plans. ``superseded_versions`` lists the versions the owner of the lake may delete.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import os
 import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from txrisk.session import Lake
 
@@ -38,12 +40,37 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     return version
 
 
-def read_latest(spark: SparkSession, path: str) -> DataFrame:
-    """The newest finished version of the table at ``path``."""
+def finished_versions(spark: SparkSession, path: str) -> list[str]:
+    """Folders of the finished versions of the table at ``path``, oldest first; none if there is no table."""
+    if not table_exists(spark, path):
+        return []
     jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     versions = sorted(str(f.getPath()) for f in fs.listStatus(jpath))
-    return spark.read.parquet(max(v for v in versions if table_exists(spark, f"{v}/_SUCCESS")))
+    return [v for v in versions if table_exists(spark, f"{v}/_SUCCESS")]
+
+
+def read_latest(spark: SparkSession, path: str) -> DataFrame:
+    """The newest finished version of the table at ``path``."""
+    return spark.read.parquet(finished_versions(spark, path)[-1])
+
+
+def superseded_versions(spark: SparkSession, path: str, keep: int = 2, min_age: dt.timedelta = dt.timedelta(days=1)) -> list[str]:
+    """Versions that the owner of the lake may delete: all but the newest ``keep`` that a newer one replaced ``min_age`` ago.
+
+    A reader holds the version that was newest when it started, so ``min_age`` must exceed the longest job.
+    """
+    versions = finished_versions(spark, path)
+    written = [int(v.rsplit("/v", 1)[1].split("-")[0]) for v in versions]  # nanoseconds
+    oldest_reader = time.time_ns() - int(min_age.total_seconds() * 1e9)
+    return [v for v, replaced in zip(versions[:-keep], written[1:]) if replaced <= oldest_reader]
+
+
+def inputs_fingerprint(spark: SparkSession, paths: list[str], *settings: object) -> str:
+    """A digest of the files at ``paths`` (name, size, time of change) and of ``settings``; no file is opened."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+    found = files.select(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)").alias("h")).agg(F.count("h"), F.sum("h")).first()
+    return hashlib.sha256(repr((*found, *settings)).encode()).hexdigest()[:16]
 
 
 def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:

@@ -24,6 +24,7 @@ DECLARED = {
     "feature_loads": schemas.FEATURE_LOADS_SCHEMA,
     "customer_profiles": schemas.CUSTOMER_PROFILES_SCHEMA,
     "review_replies": schemas.REVIEW_REPLIES_SCHEMA,
+    "review_requests": schemas.REVIEW_REQUESTS_SCHEMA,
     "audit_lines": schemas.AUDIT_LINES_SCHEMA,
     "case_updates": schemas.CASE_UPDATES_SCHEMA,
     "attack_plans": schemas.ATTACK_PLANS_SCHEMA,
