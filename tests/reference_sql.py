@@ -8,7 +8,7 @@ from tests.conftest import duck_for
 
 # Reference queries that other reference queries read as views, in dependency order.
 VIEWS = ["valid_transactions", "feature_store", "profile_refresh", "card_gold", "transaction_gold",
-         "audit_log", "checked_events", "replay_decisions", "decision_rows", "review_verdicts",
+         "audit_log", "checked_events", "replay_decisions", "decision_rows", "service_decisions", "current_transactions", "review_verdicts",
          "case_status", "parse_verdicts"]
 
 

@@ -21,6 +21,7 @@ from txrisk.sources import lake as lk
 from txrisk.sources.stores import COPIES, merge_into_log, with_row_identity
 from txrisk.sources.tables import read_input
 from txrisk.streaming import jobs as st
+from txrisk.streaming import totals
 
 
 def _chunks_by_time(spark, tables_dir, parts):
@@ -102,11 +103,36 @@ def test_ingest_stream_equals_bronze(spark, arriving):
     assert again.count() == streamed.count()
 
 
-def test_context_stream_final_state(spark, arriving):
+def test_later_files_are_scored_with_current_statistics(spark, arriving):
     folder, add_next = arriving
+    path = lk.lake_for(spark, folder).path("stream", "test_statistics")
     for _ in range(3):
         add_next()
-    state = {r["customer_id"]: r for r in st.context_stream_job(spark, folder).collect()}
+        mean, deviation = st.arrived_amounts(spark, folder, path, st.config.DEFAULT_ENGINE)
+        want = tx.valid_rows(spark, folder).agg(F.avg("amount"), F.stddev_samp("amount")).first()
+        assert (mean, deviation) == pytest.approx(tuple(want), rel=1e-9)
+    assert st.arrived_amounts(spark, folder, path, st.config.DEFAULT_ENGINE) == (mean, deviation)
+
+
+def test_daily_totals_take_corrections_out_again(spark):
+    # Transactions made up for the test: a correction on another day, a repeat of the old row, a late row and one that no longer counts.
+    row = lambda i, amount, day, label=0, currency="eur ": (i, "c", "m", amount, currency, "DE", "pos", None, f"2024-01-0{day}T10:00:00Z", label, None, "live")
+    files = [[row("a", 10.0, 1), row("b", 5.0, 1), row("a", 10.0, 1), row("d", 7.0, 3)],
+             [row("a", 12.5, 2, 1), row("c", -4.0, 1, currency=None), row("d", float("nan"), 3)], [row("a", 10.0, 1), row("b", 5.0, 1)]]
+    folder = tempfile.mkdtemp(prefix="txrisk-totals-")
+    for i, rows in enumerate(files):
+        spark.createDataFrame(rows, TRANSACTION_SCHEMA).coalesce(1).write.mode("append").parquet(f"{folder}/txn_raw.parquet")
+        got = {(str(r["transaction_date"]), r["currency"]): tuple(r)[2:] for r in totals.daily_totals_stream_job(spark, folder).collect()}
+    assert got == {("2024-01-01", "EUR"): (2, 0, 5.0, 4.0), ("2024-01-02", "EUR"): (1, 1, 12.5, 0.0)}
+
+
+def test_context_stream_final_state(spark, arriving):
+    folder, add_next = arriving
+    for _ in range(3):  # a run, a micro-batch and a snapshot for each file
+        add_next()
+        streamed = st.context_stream_job(spark, folder, snapshot_every=1)
+    assert_same_rows(rows_of(st.context_stream_job(spark, folder), streamed.columns), rows_of(streamed, streamed.columns), label="restart")
+    state = {r["customer_id"]: r for r in streamed.collect()}
     valid = tx.valid_rows(spark, folder)
     last = valid.groupBy("customer_id").agg(F.max("transaction_timestamp").alias("last"))
     counted = (valid.join(last, "customer_id")

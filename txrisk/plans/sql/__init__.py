@@ -12,7 +12,7 @@ from __future__ import annotations
 from importlib import resources
 
 SHARED_STEPS = ["valid_transactions", "feature_store", "profile_refresh", "card_gold", "transaction_gold",
-                "audit_log", "checked_events", "replay_decisions", "decision_rows",
+                "audit_log", "checked_events", "replay_decisions", "decision_rows", "service_decisions", "current_transactions",
                 "review_verdicts", "case_status", "parse_verdicts"]
 
 

@@ -11,12 +11,11 @@ own earlier attempt and nothing else.
 from __future__ import annotations
 
 import datetime as dt
+import math
 import os
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from txrisk import config
 from txrisk.operators import audit as au
@@ -28,18 +27,16 @@ from txrisk.operators.policies import PolicyContext
 from txrisk.plans.transactions import feature_store
 from txrisk.sources import lake as lk
 from txrisk.sources.tables import DECLARED, SOURCE_FILE, SOURCE_ROW
-from txrisk.session import use_utc
+from txrisk.session import table_path, use_utc
 
 BATCH = "_batch"
 
-# Files per micro-batch. Ingest does not depend on arrival order, so it takes
-# many files at once; decisions and customer state follow arrival order file by file.
-INGEST_FILES_PER_BATCH = 64
-ORDERED_FILES_PER_BATCH = 1
+# Most files of a micro-batch. Rows count as earlier or later by their own time, so how files are grouped does not matter.
+FILES_PER_BATCH = 64
 
 
 def stream_input(spark: SparkSession, tables_dir: str, name: str,
-                 files_per_batch: int = ORDERED_FILES_PER_BATCH) -> DataFrame:
+                 files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Stream the files of input table ``name`` (a file ``name.parquet`` or a folder of that name)."""
     use_utc(spark)
     path = os.path.join(tables_dir, f"{name}.parquet")
@@ -75,7 +72,7 @@ def run_available(query) -> None:
 def transaction_ingest_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append newly arrived raw transaction files to the bronze table; returns the bronze table."""
     lake = lk.lake_for(spark, tables_dir)
-    src = stream_input(spark, tables_dir, "txn_raw", INGEST_FILES_PER_BATCH)
+    src = stream_input(spark, tables_dir, "txn_raw")
     bronze = add_lineage(parse_event_time(src), F.col(SOURCE_FILE)).select(*TRANSACTION_BRONZE_COLUMNS)
     out = lake.path("bronze", "transactions_stream")
     q = (bronze.writeStream.format("parquet").option("path", out)
@@ -96,7 +93,7 @@ def audit_ingest_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         write_batch(events.select(*au.LOG_COLUMNS), batch_id, events_path)
         write_batch(quarantine.drop(SOURCE_FILE, SOURCE_ROW), batch_id, quarantine_path)
 
-    q = (stream_input(spark, tables_dir, "audit_lines", INGEST_FILES_PER_BATCH).writeStream.foreachBatch(process)
+    q = (stream_input(spark, tables_dir, "audit_lines").writeStream.foreachBatch(process)
          .option("checkpointLocation", lake.path("_checkpoints", "audit_ingest"))
          .trigger(availableNow=True).start())
     run_available(q)
@@ -105,68 +102,72 @@ def audit_ingest_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- customer context as state ---------------------------------------------------------------
 
-CONTEXT_STATE = T.StructType([
-    T.StructField("last_seen", T.LongType()), T.StructField("times", T.ArrayType(T.LongType())),
-    T.StructField("countries", T.ArrayType(T.StringType())), T.StructField("devices", T.ArrayType(T.StringType())),
-])
+# Micro-batches after which the context state is written out whole, so readers need only what came later.
+SNAPSHOT_EVERY = 50
+CONTEXT_VALUES = {"country": "usual_countries", "device": "known_devices"}
 
-CONTEXT_OUTPUT = T.StructType([
-    T.StructField("customer_id", T.StringType()), T.StructField("last_seen_us", T.LongType()),
-    T.StructField("tx_count_24h", T.LongType()), T.StructField("usual_countries", T.ArrayType(T.StringType())),
-    T.StructField("known_devices", T.ArrayType(T.StringType())),
-])
 
+def context_entries(rows: DataFrame) -> DataFrame:
+    """What valid rows add to their customers' context: counts per instant, and each country and device seen.
 
-def context_updater():
-    """Per-customer state update: recent times within 24 h of the latest, and seen values.
-
-    Built as a closure so it ships to Python workers by value.
+    Columns: ``customer_id, kind`` (time, country or device), ``value, at, n``. An entry never grows: a busy
+    customer has more entries, which any number of tasks can hold.
+    """
+    present = lambda c: F.when(F.col(c) != "", F.col(c))
+    entry = lambda kind, value, at: F.struct(F.lit(kind).alias("kind"), value.alias("value"), at.alias("at"))
+    none = F.lit(None)
+    entries = F.array(entry("time", none.cast("string"), F.col("transaction_timestamp")),
+                      entry("country", present("country"), none.cast("timestamp")),
+                      entry("device", present("device_id"), none.cast("timestamp")))
+    found = rows.select("customer_id", F.inline(entries)).filter("kind = 'time' OR value IS NOT NULL")
+    return found.groupBy("customer_id", "kind", "value", "at").agg(F.count(F.lit(1)).alias("n"))
+
+
+def current_entries(entries: DataFrame) -> DataFrame:
+    """The entries that still matter: every value once, and the instants within 24 hours of the customer's latest."""
+    merged = entries.groupBy("customer_id", "kind", "value", "at").agg(F.sum("n").alias("n"))
+    latest = merged.groupBy(F.col("customer_id").alias("_who")).agg(F.max("at").alias("last_seen"))
+    recent = F.col("at").isNull() | (F.col("at") > F.col("last_seen") - F.expr("INTERVAL 24 HOURS"))
+    return merged.join(latest, F.col("customer_id").eqNullSafe(F.col("_who"))).filter(recent).drop("_who", "last_seen")
+
+
+def context_state(spark: SparkSession, entries_path: str, snapshots_path: str, until: int | None = None) -> DataFrame:
+    """Current entries after the micro-batch ``until`` (default: the last): the newest snapshot and the batches after it."""
+    entries = lk.read_table(spark, entries_path)
+    if until is not None:
+        entries = entries.filter(F.col(BATCH) <= until)
+    if lk.table_exists(spark, snapshots_path):
+        snapshots = lk.read_table(spark, snapshots_path)
+        usable = snapshots if until is None else snapshots.filter(F.col(BATCH) < until)
+        newest = usable.agg(F.max(BATCH)).first()[0]
+        if newest is not None:
+            entries = entries.filter(F.col(BATCH) > newest).unionByName(snapshots.filter(F.col(BATCH) == newest))
+    return current_entries(entries.drop(BATCH))
+
+
+def context_stream_job(spark: SparkSession, tables_dir: str, snapshot_every: int = SNAPSHOT_EVERY) -> DataFrame:
+    """Keep each customer's context current as valid transactions stream in; returns the final state.
+
+    The state is a table: each micro-batch adds its entries, and from time to time the entries that
+    still matter are written as a snapshot.
     """
-    day = 86_400_000_000
-
-    def update(key, frames, state):
-        if state.exists:
-            last, times, countries, devices = state.get
-            times, countries, devices = list(times), set(countries), set(devices)
-        else:
-            last, times, countries, devices = None, [], set(), set()
-        for pdf in frames:
-            us = pdf["_us"].astype("int64").tolist()
-            times.extend(us)
-            last = max([last] + us) if last is not None else max(us)
-            countries.update(v for v in pdf["country"].dropna().tolist() if v != "")
-            devices.update(v for v in pdf["device_id"].dropna().tolist() if v != "")
-        times = [t for t in times if t > last - day]
-        state.update((last, times, sorted(countries), sorted(devices)))
-        yield pd.DataFrame([{"customer_id": key[0], "last_seen_us": last,
-                             "tx_count_24h": sum(1 for t in times if t <= last),
-                             "usual_countries": sorted(countries), "known_devices": sorted(devices)}])
-
-    return update
-
-
-def context_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Keep each customer's context current as valid transactions stream in; returns the final state."""
     lake = lk.lake_for(spark, tables_dir)
-    valid, _ = dec.split_valid(stream_input(spark, tables_dir, "txn_raw"))
-    rows = valid.select("customer_id", "country", "device_id",
-                        F.unix_micros("transaction_timestamp").alias("_us"))
-    states = rows.groupBy("customer_id").applyInPandasWithState(
-        context_updater(), CONTEXT_OUTPUT, CONTEXT_STATE, "update", "NoTimeout")
-    out = lake.path("gold", "customer_context_stream")
+    entries_path, snapshots_path = lake.path("stream", "context_entries"), lake.path("stream", "context_snapshots")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, batch_id, out)
+        valid, _ = dec.split_valid(batch)
+        write_batch(context_entries(valid), batch_id, entries_path)
+        if (batch_id + 1) % snapshot_every == 0:
+            write_batch(context_state(spark, entries_path, snapshots_path, batch_id), batch_id, snapshots_path)
 
-    q = (states.writeStream.foreachBatch(process).outputMode("update")
+    q = (stream_input(spark, tables_dir, "txn_raw").writeStream.foreachBatch(process)
          .option("checkpointLocation", lake.path("_checkpoints", "context_stream"))
          .trigger(availableNow=True).start())
     run_available(q)
-    snapshots = lk.read_table(spark, out)
-    latest = snapshots.groupBy("customer_id").agg(F.max_by(F.struct(*[c for c in CONTEXT_OUTPUT.fieldNames()
-                                                                       if c != "customer_id"]), BATCH).alias("s"))
-    return latest.select("customer_id", F.timestamp_micros("s.last_seen_us").alias("last_seen"),
-                         "s.tx_count_24h", "s.usual_countries", "s.known_devices")
+    state = context_state(spark, entries_path, snapshots_path)
+    lists = {out: F.array_sort(F.collect_list(F.when(F.col("kind") == kind, F.col("value")))) for kind, out in CONTEXT_VALUES.items()}
+    return state.groupBy("customer_id").agg(F.max("at").alias("last_seen"), F.sum(F.when(F.col("kind") == "time", F.col("n"))).alias("tx_count_24h"),
+                                            *[values.alias(out) for out, values in lists.items()])
 
 
 # --- streaming decisions ------------------------------------------------------------------------
@@ -174,27 +175,45 @@ def context_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 HISTORY_COLUMNS = ["customer_id", "transaction_timestamp", "country", "device_id"]
 
 
+def arrived_amounts(spark: SparkSession, tables_dir: str, path: str, cfg: config.EngineConfig) -> tuple[float | None, float]:
+    """Mean and deviation of the valid amounts that have arrived, merged from kept statistics and unseen files.
+
+    ``path`` keeps one row per set of files: their latest time of change, number, mean and squared deviations.
+    """
+    raw = spark.read.schema(DECLARED["txn_raw"]).parquet(table_path(tables_dir, "txn_raw"))
+    changed = F.col("_metadata.file_modification_time")
+    raw = raw.select("*", changed.alias("_changed"))
+    seen = lk.read_table(spark, path).agg(F.max("changed")).first()[0] if lk.table_exists(spark, path) else None
+    if seen is not None:
+        raw = raw.filter(changed > seen)
+    valid, _ = dec.split_valid(raw, allow_refunds=cfg.allow_refunds)
+    new = valid.agg(F.max("_changed").alias("changed"), F.count("amount").alias("n"), F.avg("amount").alias("mean"),
+                    (F.var_pop("amount") * F.count("amount")).alias("squares"))
+    lk.append_table(new.filter("n > 0"), path)
+    parts = [r.asDict() for r in lk.read_table(spark, path).collect()]  # a row per run that brought files
+    n = sum(p["n"] for p in parts)
+    if not n:
+        return None, 1.0
+    mean = sum(p["mean"] * p["n"] for p in parts) / n
+    squares = sum(p["squares"] + p["n"] * (p["mean"] - mean) ** 2 for p in parts)
+    return mean, math.sqrt(squares / (n - 1)) if n > 1 and squares > 0 else 1.0
+
+
 def decide_stream_job(spark: SparkSession, tables_dir: str, cfg: config.EngineConfig = config.DEFAULT_ENGINE) -> DataFrame:
     """Validate, decide and audit transactions as they arrive; returns all decisions so far.
 
-    Amount statistics are fitted in batch over the valid rows present when the
-    stream first starts and kept with its state. Each micro-batch sees its own
-    rows and what earlier batches left: their rows of the last day (enough for
-    the 24-hour count, read by date partition) and first-seen tables of
-    (customer, country) and (customer, device), to which a batch appends only
-    new pairs and earlier times. Earlier output is never revised.
+    Amounts are compared with those of all valid rows that have arrived when the
+    run starts; each run reads only files it has not seen and merges their
+    statistics with the kept ones. Each micro-batch sees its own rows and what
+    earlier batches left: their rows of the last day (enough for the 24-hour
+    count, read by date partition) and first-seen tables of (customer, country)
+    and (customer, device), to which a batch appends only new pairs and earlier
+    times. Earlier output is never revised, so rows decided in earlier runs keep
+    the statistics of their time.
     """
     lake = lk.lake_for(spark, tables_dir)
-    stats_path = lake.path("stream", "fitted_amount_stats")
-    if not lk.table_exists(spark, stats_path):
-        # Fitted once, on the rows present when the stream first starts, and kept
-        # with the stream's state so every restart scores with the same statistics.
-        raw_static = spark.read.schema(DECLARED["txn_raw"]).parquet(os.path.join(tables_dir, "txn_raw.parquet"))
-        fit_rows, _ = dec.split_valid(raw_static, allow_refunds=cfg.allow_refunds)
-        fit_rows.agg(F.avg("amount").alias("m"), F.stddev_samp("amount").alias("sd")).write.parquet(stats_path)
-    stats = lk.read_table(spark, stats_path).first()
-    mean, sd = stats["m"], stats["sd"]
-    scale = 1.0 if sd is None or sd == 0 else float(sd)
+    used_path = lake.path("stream", "batch_statistics")
+    current = arrived_amounts(spark, tables_dir, lake.path("stream", "amount_statistics"), cfg)
     store = feature_store(spark, tables_dir)
     paths = {name: lake.path("stream", name)
              for name in ("decisions", "recent", "first_country", "first_device", "rejected", "audit")}
@@ -205,7 +224,14 @@ def decide_stream_job(spark: SparkSession, tables_dir: str, cfg: config.EngineCo
         return (lk.read_table(spark, paths[name]).filter(F.col(BATCH) < batch_id).drop(BATCH)
                   .join(customers, "customer_id", "left_semi"))
 
+    def statistics(batch_id: int) -> tuple[float, float]:
+        """Mean and deviation for a micro-batch: noted on its first attempt, so a repeated one decides alike."""
+        if not lk.table_exists(spark, used_path) or lk.read_table(spark, used_path).filter(F.col(BATCH) == batch_id).isEmpty():
+            write_batch(spark.createDataFrame([current], "mean double, deviation double"), batch_id, used_path)
+        return tuple(lk.read_table(spark, used_path).filter(F.col(BATCH) == batch_id).select("mean", "deviation").first())
+
     def process(batch: DataFrame, batch_id: int) -> None:
+        mean, deviation = statistics(batch_id)
         valid, rejected = dec.split_valid(batch, allow_refunds=cfg.allow_refunds)
         write_batch(rejected.drop(SOURCE_FILE), batch_id, paths["rejected"])
         valid = lk.write_and_read(valid, lake.path("stream", f"_current/{batch_id}"))
@@ -222,7 +248,7 @@ def decide_stream_job(spark: SparkSession, tables_dir: str, cfg: config.EngineCo
         fc_old, fd_old = earlier("first_country", batch_id, customers), earlier("first_device", batch_id, customers)
         if fc_old is not None and fd_old is not None:
             firsts = (fc_old, fd_old)
-        rows = rows.withColumn("normalised_amount", (F.col("amount") - F.lit(mean)) / F.lit(scale))
+        rows = rows.withColumn("normalised_amount", (F.col("amount") - F.lit(mean)) / F.lit(deviation))
         with_count = ctxops.velocity_24h(rows, first_times={"_fc": "country", "_fd": "device_id"})
         flagged = ctxops.history_flags(with_count, earlier=firsts)
         pctx = PolicyContext.from_flags(F.col("tx_count_24h"))
