@@ -39,21 +39,26 @@ def _with_median(report: DataFrame, medians: DataFrame, key: str) -> DataFrame:
     return report.join(m, F.col(key).eqNullSafe(F.col("_key")), "left").drop("_key")
 
 
-def case_outcomes(updates: DataFrame, raw: DataFrame) -> DataFrame:
-    """Cases, outcomes, agreement with the labels and hours to resolution per analyst.
+def judged_cases(updates: DataFrame) -> DataFrame:
+    """Each case with its analyst, transaction, opening time and outcome, null while unresolved.
 
-    A case's outcome is its latest resolution, fraud where two are equally late.
+    The outcome is the latest resolution, fraud where two are equally late.
     """
     rows = with_status(updates)
     status, at = F.col("_s"), F.col("updated_at")
     resolved = status.isin("resolved_fraud", "resolved_legit")
-    cases = rows.groupBy("case_id").agg(
+    return rows.groupBy("case_id").agg(
         assigned_analyst().alias("assigned_to"),
         F.coalesce(F.max_by("transaction_id", F.when(status.isNotNull(), F.struct("updated_at", "_rank"))),
                    F.min("transaction_id")).alias("transaction_id"),
         F.min(F.when(status.isNotNull(), at)).alias("_opened"),
         F.max(F.when(resolved, F.struct(at.alias("at"), (status == "resolved_fraud").cast("int").alias("fraud"))))
          .alias("_outcome"))
+
+
+def case_outcomes(updates: DataFrame, raw: DataFrame) -> DataFrame:
+    """Cases, outcomes, agreement with the labels and hours to resolution per analyst."""
+    cases = judged_cases(updates)
     hours = (F.unix_micros("_outcome.at") - F.unix_micros("_opened")) / MICROS_PER_HOUR
     judged = (cases.join(last_labels(raw), "transaction_id", "left")
                    .select("assigned_to", F.col("_outcome.fraud").alias("_fraud"), "_label", hours.alias("_hours")))

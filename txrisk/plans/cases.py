@@ -11,7 +11,8 @@ from txrisk.operators import cases as cs
 from txrisk.operators import outcomes
 from txrisk.operators import retention as rt
 from txrisk.operators.features import parse_event_time
-from txrisk.plans.transactions import decisions, raw_transactions
+from txrisk.operators.similar import feature_vector, nearest
+from txrisk.plans.transactions import decisions, feature_store, raw_transactions
 from txrisk.sources import lake as lk
 from txrisk.sources.tables import read_input
 
@@ -49,6 +50,20 @@ def case_outcomes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return outcomes.case_outcomes(read_input(spark, tables_dir, "case_updates"), raw_transactions(spark, tables_dir))
 
 
+def similar_cases_job(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """For each unresolved case, the ``k`` resolved cases with the most similar transactions and how they ended."""
+    lake = lk.lake_for(spark, tables_dir)
+    store = feature_store(spark, tables_dir).select("transaction_id", feature_vector(F.col("features")).alias("vector"))
+    cases = outcomes.judged_cases(read_input(spark, tables_dir, "case_updates")).join(store.filter("vector IS NOT NULL"), "transaction_id")
+    outcome = F.when(F.col("_outcome.fraud") == 1, "fraud").when(F.col("_outcome.fraud") == 0, "legit")
+    cases = lk.write_and_read(cases.select(F.col("case_id").alias("id"), F.col("transaction_id").alias("owner"), "vector", outcome.alias("outcome")),
+                              lake.path("gold", "case_vectors"))
+    resolved = cases.filter("outcome IS NOT NULL")
+    found = nearest(cases.filter("outcome IS NULL"), resolved, k)
+    return found.join(resolved.select(F.col("id").alias("neighbour"), "outcome"), "neighbour").select(
+        F.col("id").alias("case_id"), "rank", F.col("neighbour").alias("similar_case_id"), "outcome", "distance")
+
+
 def apply_retention_job(spark: SparkSession, tables_dir: str, as_of: dt.date | None = None) -> DataFrame:
     """Bucket raw transactions and audit lines into keep and archive as of a date (today by default).
 

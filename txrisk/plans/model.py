@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txrisk import config
+from txrisk.operators import fraud_model as fm
 from txrisk.operators import model as ml
 from txrisk.operators import reports as rep
 from txrisk.operators.scoring import risk_score
 from txrisk.plans.cards import card_gold_frame
+from txrisk.plans.transactions import decisions
 from txrisk.schemas import METRICS_SCHEMA
 from txrisk.sources import lake as lk
 from txrisk.sources.tables import read_input
@@ -50,6 +52,31 @@ def train_baseline_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return row
 
 
+def train_transaction_model_job(spark: SparkSession, tables_dir: str, split_at: str = "2024-03-01T00:00:00+00:00") -> DataFrame:
+    """Train a fraud model on the transactions before ``split_at`` and compare it with the rules on the later ones.
+
+    Stores the model, and appends its metrics row to the metrics table.
+    """
+    lake = lk.lake_for(spark, tables_dir)
+    decided, _ = decisions(spark, tables_dir)
+    rows = decided.filter(F.col("label").isin(0, 1)).select(
+        fm.inputs().alias("features"), "label", (F.col("decision") != "approve").alias("stopped"),
+        (F.col("transaction_timestamp") < F.lit(split_at).cast("timestamp")).alias("train"))
+    rows = lk.write_and_read(rows, lake.path("gold", "transaction_model_rows"))
+    train, test = rows.filter("train"), rows.filter("NOT train")
+    model = fm.fit(train)
+    model.save(lake.path("models", f"transactions/{ml.now_iso().replace(':', '')}"))
+    cut = fm.best_cut(fm.scores(model, train))
+    judged = lk.write_and_read(fm.scores(model, test), lake.path("metrics", "transaction_model_scores"))
+    areas = ml.score_curve_aucs(judged)
+    counts = judged.agg(F.lit(train.count()).alias("train_size"), F.count(F.lit(1)).alias("test_size"),
+                        *[c.alias(f"rules_{n}") for n, c in zip(("tp", "fp", "tn", "fn"), rep.confusion_counts(F.col("stopped"), F.col("label")))],
+                        *rep.confusion_counts(F.col("score") >= cut, F.col("label")))
+    row = lk.write_and_read(counts.crossJoin(areas), lake.path("metrics", "transaction_model_run"))  # one row each
+    lk.append_table(row.withColumn("evaluated_at", F.current_timestamp()), lake.path("metrics", "transaction_models"))
+    return row
+
+
 def rule_score_eval_job(spark: SparkSession, tables_dir: str, cut: float = 0.5) -> DataFrame:
     """The rule-based risk score as a fraud classifier on card gold rows."""
     gold = card_gold_frame(spark, tables_dir)
