@@ -203,7 +203,13 @@ def training_page(passages: list[str], draw: random.Random) -> str:
     links = lambda: "<ul>" + "".join(f"<li>{link()}</li>" for _ in range(draw.randint(2, 8))) + "</ul>"
     word = lambda words: draw.choice(sorted(words))
 
+    mute = lambda: draw.choice(["", f" class='c{draw.randint(1, 99)}'", f" id='{draw.choice('bdgkmtx')}{draw.choice('aeiou')}{draw.choice('lnrs')}'"])
+
     def furniture() -> str:
+        if draw.random() < 0.3:  # no name tells what it is, only its links do
+            rows = "".join(f"<div>{link()}</div>" for _ in range(draw.randint(2, 8)))
+            body = draw.choice([links(), rows, " ".join(link() for _ in range(draw.randint(2, 8)))])
+            return f"<{(tag := draw.choice(['div', 'div', 'section']))}{mute()}>{body}</{tag}>"
         body = draw.choice([links, lambda: some(2, 25), lambda: f"<p>{some(5, 60)}</p>", lambda: f"{some(3, 10)} {link()}",
                             lambda: f"<h3>{some(1, 4)}</h3>" + "".join(f"<div><p>{some(4, 40)}</p></div>" for _ in range(draw.randint(1, 5)))])()
         if draw.random() < 0.5:
@@ -224,8 +230,10 @@ def training_page(passages: list[str], draw: random.Random) -> str:
     inner = [f"<h1 main>{some(1, 10)}</h1>"] + [block() for _ in range(draw.randint(1, 12))]
     for _ in range(draw.choice([0, 0, 1, 2])):
         inner.insert(draw.randint(0, len(inner)), furniture())
-    opening = draw.choice(["<article main>", "<article main>", "<main main>", f"<div main class='{word(ARTICLE_WORDS)}'>"])
-    article = opening + "".join(inner) + f"</{opening[1:].split()[0]}>"
+    article = "".join(inner)
+    if draw.random() < 0.85:  # else it stands in the page without an element of its own
+        opening = draw.choice(["<article main>", "<main main>", f"<div main class='{word(ARTICLE_WORDS)}'>", f"<div main{mute()}>", f"<div main{mute()}>"])
+        article = opening + article + f"</{opening[1:].split()[0].rstrip('>')}>"
     page = "".join(furniture() for _ in range(draw.randint(0, 4))) + article + "".join(furniture() for _ in range(draw.randint(0, 4)))
     return f"<div>{page}</div>" if draw.random() < 0.3 else page
 
@@ -246,7 +254,7 @@ class _LabelledPage(Page):
 
 def train(pages: DataFrame, html_col: str = "html", sample: int = SAMPLE_PAGES) -> BoostedTrees:
     """Fit the node model on pages laid out from passages of at most ``sample`` pages."""
-    rows = pages.select(F.substring(html_col, 1, 20_000).alias("html")).filter("html is not null").limit(sample).collect()
+    rows = pages.select(F.col(html_col).alias("html")).filter("html is not null").limit(sample).collect()
     passages = [p for r in rows for b, t, _ in Page(r["html"]).pieces if (p := t.strip())] or ["word"]
     draw = random.Random(7)
     made = [_LabelledPage(training_page(sorted(passages), draw)) for _ in range(TRAINING_PAGES)]
