@@ -1,11 +1,15 @@
 """Hashed maximum-entropy language model.
 
-A word's probability is that of its class in context times its share of the class.
-The most frequent words are classes of their own; all others are classed by their
-last bytes. Classes are predicted by a softmax over hashed n-gram and skip features
-of the four words before. Every training text is used once: in each round the workers
-take gradient steps over a different part of the texts, starting from the shared
-weights, and their changes are averaged by size.
+A word's probability is a product of softmaxes, all over hashed n-gram and skip
+features of the four words before. The first one picks the word's class: the most
+frequent words are classes of their own, all others are classed by their last bytes.
+Within a class the next ones pick ever smaller groups, ``BRANCHES`` at a time, until a
+group holds few words (``GROUP_WORDS`` on average); only these share it by their
+frequency. More distinct words bring more groups, and more tokens more feature rows.
+
+Every training text is used once: in each round the workers take gradient steps over a
+different part of the texts, starting from the shared weights, and their changes are
+averaged by size.
 
 Word counts cover all training texts. Words that make up at least one token in
 ``1 / FREQUENT`` are sent to every worker, which bounds their number; counts of rarer
@@ -19,6 +23,7 @@ from __future__ import annotations
 import math
 import zlib
 from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +39,8 @@ END = b" "  # stands for the end token; no word holds a space
 FREQUENT = 1 << 19
 OWN_CLASSES, ENDING_CLASSES = 32, 32
 CLASSES = OWN_CLASSES + ENDING_CLASSES
-FEATURE_ROWS = 1 << 14
+BRANCHES, GROUP_WORDS = 16, 512
+LEAST_ROW_BITS, MOST_ROW_BITS = 14, 20  # of a weight table's number of rows; the most bounds a worker's memory
 ROUNDS, BATCH, RATE = 2, 4096, 0.08
 SMOOTHING = 0.1
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -52,45 +58,67 @@ def word_counts(docs: DataFrame) -> DataFrame:
             .groupBy("word").count())
 
 
+class Level(NamedTuple):
+    """One softmax of a run of tokens: its weight table, the tokens it decides, what they chose and their feature rows."""
+
+    table: int
+    tokens: np.ndarray
+    chosen: np.ndarray
+    features: np.ndarray
+
+
+def _ending(size: int) -> Column:
+    return F.crc32(F.expr(f"substring(encode(word, 'utf-8'), -{size}, {size})"))
+
+
 class Vocabulary:
-    """Classes and log-probabilities of the frequent words, and how rarer words are classed."""
+    """Classes, groups and log-probabilities of the frequent words, and how rarer words are grouped."""
 
     def __init__(self, counts: DataFrame):
-        ending = F.pmod(F.crc32(F.expr("substring(encode(word, 'utf-8'), -2, 2)")), F.lit(ENDING_CLASSES))
-        groups = counts.groupBy(ending.alias("ending")).agg(F.sum("count").alias("n"), F.count(F.lit(1)).alias("v")).collect()
-        self.tokens, self.distinct = sum(r["n"] for r in groups), sum(r["v"] for r in groups)
+        self.tokens, self.distinct = (int(x or 0) for x in counts.agg(F.sum("count"), F.count(F.lit(1))).first())
+        self.depth = max(1, math.ceil(math.log(max(self.distinct, 1) / (ENDING_CLASSES * GROUP_WORDS), BRANCHES)))
+        self.row_bits = min(max(LEAST_ROW_BITS, math.ceil(math.log2(max(self.tokens, 1)) / 2 + 2)), MOST_ROW_BITS)
+        within = BRANCHES ** self.depth
+        group = F.pmod(_ending(2), F.lit(ENDING_CLASSES)) * within + self._within(F.crc32(F.col("word").cast("binary")), _ending(4))
+        groups = counts.groupBy(group.alias("group")).agg(F.sum("count").alias("n"), F.count(F.lit(1)).alias("v")).collect()  # at most a row per group
         rows = (counts.filter(F.col("count") * FREQUENT >= self.tokens)
                       .orderBy(F.desc("count"), "word").collect())  # at most FREQUENT rows
         words, count = [r["word"].encode() for r in rows], np.array([r["count"] for r in rows], "float64")
         self.index = {w: i for i, w in enumerate(words)}
-        self.classes = np.array([i if i < OWN_CLASSES else self.ending(w) for i, w in enumerate(words)], "int32")
-        size, kinds = np.zeros(CLASSES), np.zeros(CLASSES)
+        self.groups = np.array([self.group(w) for w in words], "int64")
+        size, kinds = np.zeros((2, ENDING_CLASSES * within))
         for r in groups:
-            size[OWN_CLASSES + r["ending"]], kinds[OWN_CLASSES + r["ending"]] = r["n"], r["v"]
-        for w, n in zip(words[:OWN_CLASSES], count):
-            size[self.ending(w)] -= n
-            kinds[self.ending(w)] -= 1
-        # Each ending class also holds one word for all unseen ones.
-        self.class_size = size + SMOOTHING * (kinds + 1)
-        share = (count + SMOOTHING) / self.class_size[self.classes] if len(words) else count
-        share[:OWN_CLASSES] = 1.0
-        self.log_share = np.log10(share)
+            size[r["group"]], kinds[r["group"]] = r["n"], r["v"]
+        for g, n in zip(self.groups[:OWN_CLASSES], count):
+            size[g] -= n
+            kinds[g] -= 1
+        # Each group also holds one word for all unseen ones.
+        self.log_size = np.log10(size + SMOOTHING * (kinds + 1))
+        self.log_share = np.log10(count + SMOOTHING) - self.log_size[self.groups] if len(words) else count
+        self.log_share[:OWN_CLASSES] = 0.0
         self.base_size = self.tokens + SMOOTHING * (self.distinct + 1)
         self.log_base = np.log10((count + SMOOTHING) / self.base_size)
 
-    @staticmethod
-    def ending(word: bytes) -> int:
-        return OWN_CLASSES + zlib.crc32(word[-2:]) % ENDING_CLASSES
+    def _within(self, whole, ending):
+        """A word's group within its class: the first branch by its last four bytes, the others by all of it."""
+        rest = BRANCHES ** (self.depth - 1)
+        return ending % BRANCHES * rest + whole % rest
+
+    def group(self, word: bytes) -> int:
+        return zlib.crc32(word[-2:]) % ENDING_CLASSES * BRANCHES ** self.depth + self._within(zlib.crc32(word), zlib.crc32(word[-4:]))
 
-    def read(self, texts: Iterable[str]) -> tuple[list[bytes], np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Tokens of all texts with each one's text, vocabulary index (-1: rare), class and feature rows."""
+    def read(self, texts: Iterable[str]) -> tuple[list[bytes], np.ndarray, np.ndarray, np.ndarray, list[Level]]:
+        """Tokens of all texts with each one's text, vocabulary index (-1: rare), group and softmaxes."""
         split = [[*t.encode().lower().split(), END] for t in texts]
         words = [w for s in split for w in s]
         owner = np.repeat(np.arange(len(split)), [len(s) for s in split])
         index = np.array([self.index.get(w, -1) for w in words], "int64")
         rare = np.flatnonzero(index < 0)
-        classes = self.classes[index] if len(self.classes) else np.zeros(len(words), "int32")
-        classes[rare] = [self.ending(words[i]) for i in rare]
+        groups = self.groups[index] if len(self.groups) else np.zeros(len(words), "int64")
+        groups[rare] = [self.group(words[i]) for i in rare]
+        within = BRANCHES ** self.depth
+        own = (index >= 0) & (index < OWN_CLASSES)
+        classes = np.where(own, index, OWN_CLASSES + groups // within)
         code = np.where(index < 0, classes - CLASSES, index) + CLASSES + 1
         before = []
         for k in (1, 2, 3, 4):  # the word k places back, 0 before the text's first word
@@ -99,12 +127,26 @@ class Vocabulary:
             before.append(shifted)
         one, two, three, four = before
         keys = [one, two * 3 + (1 << 33), one * 1_000_003 + two + (1 << 50), three * 5 + (1 << 34), four * 7 + (1 << 35)]
-        features = np.stack([((k.astype("uint64") * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(50)).astype("int32") for k in keys])
-        return words, owner, index, classes, features
-
-
-def class_logits(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
-    """Scores of all classes from the active rows of the sparse feature table."""
+        levels = [Level(0, np.arange(len(words)), classes, np.stack([self._rows(k) for k in keys]))]
+        left = np.flatnonzero(~own)
+        node = classes[left]
+        for k in range(self.depth):
+            branch = groups[left] // BRANCHES ** (self.depth - 1 - k) % BRANCHES
+            levels.append(Level(1, left, branch, np.stack([self._rows(key[left] + node * 0x1F3D5B79 + (1 << 52)) for key in (keys[0], keys[1], keys[3], 0 * one)])))
+            node = node * BRANCHES + branch + CLASSES
+        return words, owner, index, groups, levels
+
+    def _rows(self, keys: np.ndarray) -> np.ndarray:
+        mixed = keys.astype("uint64") * np.uint64(0x9E3779B97F4A7C15)
+        return (mixed >> np.uint64(64 - self.row_bits)).astype("int32")
+
+    def tables(self) -> list[np.ndarray]:
+        """Weights that prefer nothing: one table for classes, one for the groups within them."""
+        return [np.zeros((1 << self.row_bits, n), "float32") for n in (CLASSES, BRANCHES)]
+
+
+def choice_logits(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
+    """Scores of all choices from the active rows of the sparse feature table."""
     total = weights.take(features[0], 0)
     for f in features[1:]:
         total += weights.take(f, 0)
@@ -126,38 +168,39 @@ def sum_runs(rows: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return total
 
 
-def gradient_steps(weights: np.ndarray, seen: np.ndarray, classes: np.ndarray, features: np.ndarray) -> None:
+def gradient_step(weights: np.ndarray, seen: np.ndarray, chosen: np.ndarray, features: np.ndarray) -> None:
     """One step over a batch, in place; each row's rate falls with its past gradients, kept in ``seen``."""
-    error = np.exp(class_logits(weights, features))
+    error = np.exp(choice_logits(weights, features))
     error /= error.sum(1, keepdims=True)
-    error[np.arange(len(classes)), classes] -= 1
+    error[np.arange(len(chosen)), chosen] -= 1
     for f in features:
-        order = np.argsort(f.astype("uint16"), kind="stable")  # 16-bit keys are sorted by counting
+        order = np.argsort(f.astype("uint16") if len(weights) <= 1 << 16 else f, kind="stable")  # 16-bit keys are sorted by counting
         ordered = f[order]
         starts = np.flatnonzero(np.diff(ordered, prepend=-1))
         rows = ordered[starts]
         slope = sum_runs(error.take(order, 0), starts)
-        seen[rows] += np.einsum("ij,ij->i", slope, slope) / CLASSES
+        seen[rows] += np.einsum("ij,ij->i", slope, slope) / weights.shape[1]
         slope *= (RATE / np.sqrt(seen[rows] + 1e-3))[:, None]
         weights[rows] -= slope
 
 
-def train(docs: DataFrame, vocabulary: Vocabulary, rounds: int = ROUNDS) -> np.ndarray:
-    """Class weights fitted to every text of ``docs``."""
-    spark, weights = docs.sparkSession, np.zeros((FEATURE_ROWS, CLASSES), "float32")
+def train(docs: DataFrame, vocabulary: Vocabulary, rounds: int = ROUNDS) -> list[np.ndarray]:
+    """Weight tables fitted to every text of ``docs``."""
+    spark, tables = docs.sparkSession, vocabulary.tables()
     words = spark.sparkContext.broadcast(vocabulary)
     for k in range(rounds):
-        start = spark.sparkContext.broadcast(weights)
+        start = spark.sparkContext.broadcast(tables)
 
         def fit(batches: Iterator[pa.RecordBatch], start=start) -> Iterator[pa.RecordBatch]:
-            local, seen, tokens = start.value.copy(), np.zeros(FEATURE_ROWS, "float32"), 0
+            local, seen, tokens = [t.copy() for t in start.value], [np.zeros(len(t), "float32") for t in start.value], 0
             for batch in slices(batches):
-                _, _, _, classes, features = words.value.read(batch["text"].to_pylist())
-                for at in range(0, len(classes), BATCH):
-                    gradient_steps(local, seen, classes[at:at + BATCH], features[:, at:at + BATCH])
-                tokens += len(classes)
+                *_, groups, levels = words.value.read(batch["text"].to_pylist())
+                for level in levels:
+                    for at in range(0, len(level.chosen), BATCH):
+                        gradient_step(local[level.table], seen[level.table], level.chosen[at:at + BATCH], level.features[:, at:at + BATCH])
+                tokens += len(groups)
             if tokens:
-                change = (local - start.value) * np.float32(tokens)
+                change = np.concatenate([((a - b) * np.float32(tokens)).ravel() for a, b in zip(local, start.value)])
                 yield pa.RecordBatch.from_arrays([pa.array([tokens]), pa.array([change.tobytes()])], ["tokens", "change"])
 
         part = id_and_text(docs).filter(F.pmod(F.xxhash64("doc_id"), F.lit(rounds)) == k).select("text")
@@ -166,50 +209,50 @@ def train(docs: DataFrame, vocabulary: Vocabulary, rounds: int = ROUNDS) -> np.n
         tokens, change = changes.treeAggregate((0, np.float32(0)), lambda a, b: (a[0] + b[0], a[1] + b[1]),
                                                lambda a, b: (a[0] + b[0], a[1] + b[1]), 3)
         if tokens:
-            weights = weights + np.reshape(change / np.float32(tokens), weights.shape)
-    return weights
+            parts = np.split(change / np.float32(tokens), np.cumsum([t.size for t in tables])[:-1])
+            tables = [t + p.reshape(t.shape) for t, p in zip(tables, parts)]
+    return tables
 
 
-def score_texts(docs: DataFrame, counts: DataFrame, vocabulary: Vocabulary, weights: np.ndarray) -> DataFrame:
+def score_texts(docs: DataFrame, counts: DataFrame, vocabulary: Vocabulary, tables: list[np.ndarray]) -> DataFrame:
     """Per document: ``doc_id, n_tokens, n_known, base_score, score`` (base-10 logarithms)."""
     context = docs.sparkSession.sparkContext
-    model = context.broadcast((vocabulary, weights))
+    model = context.broadcast((vocabulary, tables))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        (vocab, table), part, row = model.value, TaskContext.get().partitionId() << 40, 0
+        (vocab, weights), part, row = model.value, TaskContext.get().partitionId() << 40, 0
         for batch in slices(batches):
             n = batch.num_rows
-            words, owner, index, classes, features = vocab.read(batch["text"].to_pylist())
-            logs = np.empty(len(classes))
-            for at in range(0, len(classes), BATCH):
-                logits = class_logits(table, features[:, at:at + BATCH])
-                own = logits[np.arange(len(logits)), classes[at:at + BATCH]]
-                logs[at:at + BATCH] = (own - np.log(np.exp(logits).sum(1))) / math.log(10)
+            words, owner, index, groups, levels = vocab.read(batch["text"].to_pylist())
+            logs = np.zeros(len(words))
+            for level in levels:
+                for at in range(0, len(level.chosen), BATCH):
+                    logits, chosen = choice_logits(weights[level.table], level.features[:, at:at + BATCH]), level.chosen[at:at + BATCH]
+                    logs[level.tokens[at:at + BATCH]] += (logits[np.arange(len(chosen)), chosen] - np.log(np.exp(logits).sum(1))) / math.log(10)
             known = index >= 0
             logs[known] += vocab.log_share[index[known]]
+            logs[~known] -= vocab.log_size[groups[~known]]
             base = np.bincount(owner[known], vocab.log_base[index[known]], n)
             rare = np.flatnonzero(~known)
             codes = np.array([xxhash.xxh64_intdigest(words[i], 42) for i in rare], "uint64").view("int64")
             ends = np.searchsorted(owner[rare], np.arange(n + 1)).astype("int32")
-            lists = [pa.ListArray.from_arrays(pa.array(ends), pa.array(x)) for x in (codes, classes[rare])]
             columns = [pa.array(np.arange(n, dtype="int64") + part + row), batch["doc_id"], pa.array(np.bincount(owner, minlength=n)),
-                       pa.array(np.bincount(owner[known], minlength=n)), pa.array(base), pa.array(np.bincount(owner, logs, n)), *lists]
+                       pa.array(np.bincount(owner[known], minlength=n)), pa.array(base), pa.array(np.bincount(owner, logs, n)), pa.ListArray.from_arrays(pa.array(ends), pa.array(codes))]
             row += n
-            yield pa.RecordBatch.from_arrays(columns, ["row", "doc_id", "n_tokens", "n_known", "base", "score", "codes", "classes"])
+            yield pa.RecordBatch.from_arrays(columns, ["row", "doc_id", "n_tokens", "n_known", "base", "score", "codes"])
 
     rows = id_and_text(docs)
     kind = rows.schema["doc_id"].dataType.simpleString()
     scored = written(rows.mapInArrow(score, f"row long, doc_id {kind}, n_tokens long, n_known long, base double, "
-                                            "score double, codes array<bigint>, classes array<int>"))
-    rare = scored.select("row", F.inline(F.arrays_zip("codes", "classes")))
-    totals = F.array(*[F.lit(float(x)) for x in vocabulary.class_size])
+                                            "score double, codes array<bigint>"))
+    rare = scored.select("row", F.explode("codes").alias("codes"))
     count = F.coalesce(F.col("count"), F.lit(0))
     sums = (rare.join(counts.select(F.xxhash64("word").alias("codes"), "count"), "codes", "left")
                 .groupBy("row").agg(F.count("count").alias("rare_known"),
                                     F.sum(F.log10((count + SMOOTHING) / vocabulary.base_size)).alias("rare_base"),
-                                    F.sum(F.log10((count + SMOOTHING) / F.get(totals, F.col("classes")))).alias("rare_score")))
+                                    F.sum(F.log10(count + SMOOTHING)).alias("rare_score")))
     add = lambda a, b: (F.col(a) + F.coalesce(F.col(b), F.lit(0))).alias
-    return scored.drop("codes", "classes").join(sums, "row", "left").select(
+    return scored.drop("codes").join(sums, "row", "left").select(
         "doc_id", "n_tokens", add("n_known", "rare_known")("n_known"), add("base", "rare_base")("base_score"), add("score", "rare_score")("score"))
 
 
