@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 SPACE = r"[\x20\x09-\x0D]+"
 # Most groups that are joined by broadcast: all others hold under a thousandth of the rows.
 LARGEST_GROUPS = 1000
+SPAN_BLOCK = 256
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -55,27 +57,71 @@ def with_values(df: DataFrame, **values: Column) -> DataFrame:
     return df.select("*", F.inline(F.array(F.struct(*[v.alias(k) for k, v in values.items()]))))
 
 
+def once(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with ``value`` computed once however often the body reads it.
+
+    A column named inside a lambda function could be taken for an output of the same name; bound like this it is not.
+    """
+    return F.transform(F.array(value), body)[0]
+
+
+def in_blocks(items: Column) -> Column:
+    """An array cut into arrays of ``SPAN_BLOCK`` items, so that what grows item by item stays short in a long text."""
+    last = lambda a: F.floor(F.greatest(F.size(a) - 1, F.lit(0)) / SPAN_BLOCK).cast("int")
+    return once(items, lambda a: F.transform(F.sequence(F.lit(0), last(a)), lambda i: F.slice(a, i * SPAN_BLOCK + 1, SPAN_BLOCK)))
+
+
 def match_spans(text: Column, pattern: str, kind: str) -> Column:
     """Leftmost non-overlapping matches as structs (start, kind, end, value), in code points.
 
     Between two matches lies one piece of the text split by the same pattern,
-    so positions are running sums of lengths.
+    so positions are running sums of lengths, first within blocks and then over them.
     """
     pieces = F.arrays_zip(F.split(text, pattern, -1).alias("gap"),
                           F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("value"))
-    empty = F.lit(None).cast("array<struct<start:int,kind:string,end:int,value:string>>")
+    spans_type = "array<struct<start:int,kind:string,end:int,value:string>>"
+    none = lambda of: F.coalesce(F.lit(None).cast(of), F.array().cast(of))
+    span = lambda start, end, value: F.struct(start.alias("start"), F.lit(kind).alias("kind"), end.alias("end"), value.alias("value"))
 
     def add(state: Column, p: Column) -> Column:
         start = state["at"] + F.length(p["gap"])
         end = start + F.coalesce(F.length(p["value"]), F.lit(0))
-        span = F.struct(start.alias("start"), F.lit(kind).alias("kind"), end.alias("end"), p["value"].alias("value"))
         return F.struct(end.alias("at"), F.when(p["value"].isNull(), state["found"]).otherwise(
-            F.concat(state["found"], F.array(span))).alias("found"))
+            F.concat(state["found"], F.array(span(start, end, p["value"])))).alias("found"))
+
+    def join(state: Column, block: Column) -> Column:
+        moved = F.transform(block["found"], lambda s: span(s["start"] + state["at"], s["end"] + state["at"], s["value"]))
+        return F.struct((state["at"] + block["at"]).alias("at"), F.concat(state["found"], F.array(moved)).alias("found"))
+
+    start = lambda of: F.struct(F.lit(0).alias("at"), none(of).alias("found"))
+    found = once(pieces, lambda p: F.aggregate(F.transform(in_blocks(p), lambda b: F.aggregate(b, start(spans_type), add)),
+                                               start(f"array<{spans_type}>"), join, lambda s: F.flatten(s["found"])))
+    return F.when(text.rlike(pattern), found).otherwise(F.array().cast(spans_type))
+
+
+def span_blocks(spans: Column) -> Column:
+    """Spans in blocks with the range each covers, for ``overlaps``."""
+    covered = F.transform(in_blocks(spans), lambda b: F.struct(
+        F.array_min(F.transform(b, lambda s: s["start"])).alias("low"), F.array_max(F.transform(b, lambda s: s["end"])).alias("high"), b.alias("spans")))
+    return F.filter(covered, lambda b: F.size(b["spans"]) > 0)
+
+
+def overlaps(blocks: Column, span: Column) -> Column:
+    """Whether ``span`` overlaps any span of ``blocks``; only blocks around it are searched."""
+    return F.exists(blocks, lambda b: F.when((b["low"] < span["end"]) & (span["start"] < b["high"]), F.exists(
+        b["spans"], lambda s: (s["start"] < span["end"]) & (span["start"] < s["end"]))).otherwise(False))
+
 
-    start = F.struct(F.lit(0).alias("at"), F.coalesce(empty, F.array().cast(
-        "array<struct<start:int,kind:string,end:int,value:string>>")).alias("found"))
-    return F.when(text.rlike(pattern), F.aggregate(pieces, start, add, lambda s: s["found"])).otherwise(
-        F.array().cast("array<struct<start:int,kind:string,end:int,value:string>>"))
+def texts_before(text: Column, spans: Column, size: int) -> Column:
+    """The ``size`` characters before each span. A block's part of the text is found once, as finding a place takes a scan."""
+    def of_block(text: Column, block: Column) -> Column:
+        starts = F.transform(block, lambda s: s["start"])
+        low = F.greatest(F.array_min(starts) - size, F.lit(0))
+        part = F.struct(low.alias("at"), F.substring(text, low + 1, F.array_max(starts) - low).alias("text"))
+        return once(part, lambda p: F.transform(block, lambda s: F.substring(
+            p["text"], F.greatest(s["start"] - size, F.lit(0)) - p["at"] + 1, F.least(s["start"], F.lit(size)))))
+    blocks = F.filter(in_blocks(spans), lambda b: F.size(b) > 0)
+    return once(text, lambda t: F.flatten(F.transform(blocks, lambda b: of_block(t, b))))
 
 
 def in_order(spans: Column, kinds: list[str]) -> Column:

@@ -19,7 +19,8 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txrisk.llm.common import id_and_text, in_order, match_spans, read_documents, span_text, with_values, written
+from txrisk.llm.common import (id_and_text, in_order, match_spans, overlaps, read_documents, span_blocks, span_text, texts_before,
+                               with_values, written)
 
 KINDS = ["email", "ip", "card", "phone"]
 # Each quantifier is possessive and each start is anchored, so no text takes more than linear time.
@@ -107,19 +108,21 @@ def candidates(docs: DataFrame) -> DataFrame:
     text = F.col("text")
     found = with_values(id_and_text(docs), _strict=strict_spans(text), _loose=F.concat(
         *[match_spans(text, p, k) for k, p in LOOSE.items()]))
-    clear = F.filter("_loose", lambda t: ~F.exists("_strict", lambda b: (b["start"] < t["end"]) & (t["start"] < b["end"])))
+    found = with_values(found, _blocks=span_blocks(F.col("_strict")))
+    clear = F.filter("_loose", lambda t: ~overlaps(F.col("_blocks"), t))
     found = with_values(found, _all=F.concat(F.transform("_strict", lambda s: F.struct(F.lit(True).alias("strict"), s.alias("s"))),
                                              F.transform(clear, lambda s: F.struct(F.lit(False).alias("strict"), s.alias("s")))))
 
-    def voted(c: Column) -> Column:
+    found = with_values(found, _before=texts_before(text, F.transform("_all", lambda c: c["s"]), CONTEXT_CHARS))
+
+    def voted(c: Column, before: Column) -> Column:
         s = c["s"]
-        before = F.substring(text, F.greatest(s["start"] - CONTEXT_CHARS, F.lit(0)) + 1, F.least(s["start"], F.lit(CONTEXT_CHARS)))
         return F.struct(s["start"].alias("start"), s["kind"].alias("kind"), s["end"].alias("end"), c["strict"].alias("strict"),
                         well_formed(s["kind"], s["value"]).alias("format"), _by_kind(s["kind"], GAZETTEER, s["value"]).alias("gazetteer"),
                         _by_kind(s["kind"], CONTEXT, before).alias("context"),
                         F.least(F.floor((s["end"] - s["start"]) / 8), F.lit(4)).cast("int").alias("length"))
 
-    return found.select("doc_id", F.transform("_all", voted).alias("candidates"))
+    return found.select("doc_id", F.zip_with("_all", "_before", voted).alias("candidates"))
 
 
 def estimate_reliabilities(patterns: list[dict], rounds: int = 50) -> dict[str, dict]:

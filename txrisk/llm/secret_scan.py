@@ -22,7 +22,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txrisk.llm.common import SPACE, id_and_text, in_order, match_spans, read_documents, span_text, with_values, written
+from txrisk.llm.common import (SPACE, id_and_text, in_blocks, in_order, match_spans, once, overlaps, read_documents, span_blocks, span_text,
+                               with_values, written)
 
 KINDS = ["assign", "access", "hex", "random"]
 ASSIGN = (r"(?:[pP][aA][sS][sS][wW][oO][rR][dD]|[pP][aA][sS][sS][wW][dD]|[sS][eE][cC][rR][eE][tT]|[tT][oO][kK][eE][nN]"
@@ -115,7 +116,8 @@ def find_secrets(docs: DataFrame, ratios: Ratios | None = None, threshold: float
     found = with_values(id_and_text(docs), _base=F.concat(
         assign, match_spans(text, ACCESS, "access"), match_spans(text, HEX, "hex")),
         _tokens=match_spans(text, TOKEN, "random"))
-    free = lambda t: ~F.exists("_base", lambda b: (b["start"] < t["end"]) & (t["start"] < b["end"]))
+    found = with_values(found, _blocks=span_blocks(F.col("_base")))
+    free = lambda t: ~overlaps(F.col("_blocks"), t)
     table = _ratio_array(ratios.pairs)
     by_length = lambda t, long, short: F.when(t["end"] - t["start"] >= LONG, long).otherwise(short)
     random = F.filter("_tokens", lambda t: free(t) & (
@@ -127,17 +129,32 @@ def find_secrets(docs: DataFrame, ratios: Ratios | None = None, threshold: float
 
 
 def mask_spans(text: Column, spans: Column, mask: str = "[secret]") -> Column:
-    """The text with every span replaced by ``mask``; overlapping spans are masked once."""
-    def step(state: Column, s: Column) -> Column:
-        new = s["start"] >= state["at"]
-        piece = F.concat(F.substring(text, state["at"] + 1, s["start"] - state["at"]), F.lit(mask))
-        return F.struct(F.greatest(state["at"], s["end"]).alias("at"),
-                        F.when(new, F.concat(state["out"], F.array(piece))).otherwise(state["out"]).alias("out"))
-
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("out"))
-    masked = F.aggregate(spans, start, step,
-                         lambda s: F.concat(F.array_join(s["out"], ""), F.substring(text, s["at"] + 1, F.length(text))))
-    return F.when(F.size(spans) > 0, masked).otherwise(text)
+    """The text with every span (sorted by start) replaced by ``mask``; overlapping spans are masked once.
+
+    Each block of spans works on its own part of the text.
+    """
+    none = F.array().cast("array<string>")
+
+    def of_block(text: Column, state: Column, block: Column) -> Column:
+        end = F.greatest(state["at"], F.array_max(F.transform(block, lambda s: s["end"])))
+
+        def masked(part: Column) -> Column:
+            def step(inner: Column, s: Column) -> Column:
+                start = s["start"] - state["at"]
+                piece = F.concat(F.substring(part, inner["at"] + 1, start - inner["at"]), F.lit(mask))
+                return F.struct(F.greatest(inner["at"], s["end"] - state["at"]).alias("at"), F.when(
+                    start >= inner["at"], F.concat(inner["out"], F.array(piece))).otherwise(inner["out"]).alias("out"))
+            return F.aggregate(block, F.struct(F.lit(0).alias("at"), none.alias("out")), step, lambda s: F.array_join(s["out"], ""))
+
+        part = once(F.substring(text, state["at"] + 1, end - state["at"]), masked)
+        return F.struct(end.alias("at"), F.concat(state["out"], F.array(part)).alias("out"))
+
+    def whole(v: Column) -> Column:
+        return F.aggregate(v["blocks"], F.struct(F.lit(0).alias("at"), none.alias("out")), lambda state, b: of_block(v["text"], state, b),
+                           lambda s: F.concat(F.array_join(s["out"], ""), F.substring(v["text"], s["at"] + 1, F.length(v["text"]))))
+
+    done = once(F.struct(text.alias("text"), in_blocks(spans).alias("blocks")), whole)
+    return F.when(F.size(spans) > 0, done).otherwise(text)
 
 
 def secret_scan_job(spark: SparkSession, tables_dir: str) -> DataFrame:
