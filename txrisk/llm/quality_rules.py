@@ -1,8 +1,9 @@
 """Line-first quality cleaning.
 
 Each line is judged alone: a line fails when symbols crowd out its words
-(punctuation rule), when it is a list of separated labels (navigation rule), or
-when it holds a stock phrase of web pages (boilerplate rule). Failing lines are
+(punctuation rule), when it is a list of separated labels or one of at least three
+labels that follow each other line by line (navigation rule), or when it holds a
+stock phrase of web pages (boilerplate rule). Failing lines are
 removed, and a document that loses more than half of its text is rejected. Two
 measures of the whole text reject a document beforehand: under 20 words, or
 over 30% of its words inside 8-word passages that the text repeats.
@@ -37,6 +38,18 @@ def line_passes(line: Column) -> Column:
     return ~(crowded | (navigation & (words >= 4)) | stock)
 
 
+def is_label(line: Column) -> Column:
+    """Whether a line looks like a menu entry: up to three words that begin like a title and end without punctuation."""
+    return line.rlike(r"^[\x20\x09-\x0D]*+[\p{Lu}\p{N}][^\x20\x09-\x0D]*+(?:[\x20\x09-\x0D]++[^\x20\x09-\x0D]++){0,2}+[\x20\x09-\x0D]*+$") & ~line.rlike(
+        r"[.,;:!?…\"'”’)\]-][\x20\x09-\x0D]*+$")
+
+
+def in_menu(labels: Column, i: Column) -> Column:
+    """Whether line ``i`` is one of three labels or more in a row."""
+    at = lambda k: F.coalesce(F.get(labels, i + k), F.lit(False))
+    return at(0) & ((at(-1) & (at(-2) | at(1))) | (at(1) & at(2)))
+
+
 def _repeat_words(df: DataFrame) -> DataFrame:
     """Add ``n_repeat_words`` from ``words``: words covered by 8-word windows that occur twice or more."""
     hashed = with_values(df, _codes=F.transform("words", lambda w: F.xxhash64(w)))
@@ -57,7 +70,9 @@ def _repeat_words(df: DataFrame) -> DataFrame:
 def judge_texts(docs: DataFrame) -> DataFrame:
     """Per document: the measures, ``base_failed``, ``kept`` and ``clean_text`` (passing lines only)."""
     df = with_values(id_and_text(docs), words=F.array_remove(F.split("text", SPACE), ""), _lines=F.split("text", "\n"))
-    df = with_values(df, _filled=F.filter("_lines", lambda x: x.rlike(WORD)), _clean=F.filter("_lines", line_passes))
+    df = with_values(df, _labels=F.transform("_lines", is_label))
+    df = with_values(df, _filled=F.filter("_lines", lambda x: x.rlike(WORD)),
+                     _clean=F.filter("_lines", lambda x, i: line_passes(x) & ~in_menu(F.col("_labels"), i)))
     df = _repeat_words(df.select(
         "doc_id", "words", F.size("words").cast("long").alias("n_words"),
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
