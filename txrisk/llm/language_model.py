@@ -77,7 +77,7 @@ class Vocabulary:
     def __init__(self, counts: DataFrame):
         self.tokens, self.distinct = (int(x or 0) for x in counts.agg(F.sum("count"), F.count(F.lit(1))).first())
         self.depth = max(1, math.ceil(math.log(max(self.distinct, 1) / (ENDING_CLASSES * GROUP_WORDS), BRANCHES)))
-        self.row_bits = min(max(LEAST_ROW_BITS, math.ceil(math.log2(max(self.tokens, 1)) / 2 + 2)), MOST_ROW_BITS)
+        self.row_bits = min(max(LEAST_ROW_BITS, math.ceil(math.log2(max(self.tokens, 1)) / 2 + 1)), MOST_ROW_BITS)
         within = BRANCHES ** self.depth
         group = F.pmod(_ending(2), F.lit(ENDING_CLASSES)) * within + self._within(F.crc32(F.col("word").cast("binary")), _ending(4))
         groups = counts.groupBy(group.alias("group")).agg(F.sum("count").alias("n"), F.count(F.lit(1)).alias("v")).collect()  # at most a row per group
@@ -85,7 +85,7 @@ class Vocabulary:
                       .orderBy(F.desc("count"), "word").collect())  # at most FREQUENT rows
         words, count = [r["word"].encode() for r in rows], np.array([r["count"] for r in rows], "float64")
         self.index = {w: i for i, w in enumerate(words)}
-        self.groups = np.array([self.group(w) for w in words], "int64")
+        self.groups = self.group(words)
         size, kinds = np.zeros((2, ENDING_CLASSES * within))
         for r in groups:
             size[r["group"]], kinds[r["group"]] = r["n"], r["v"]
@@ -104,8 +104,9 @@ class Vocabulary:
         rest = BRANCHES ** (self.depth - 1)
         return ending % BRANCHES * rest + whole % rest
 
-    def group(self, word: bytes) -> int:
-        return zlib.crc32(word[-2:]) % ENDING_CLASSES * BRANCHES ** self.depth + self._within(zlib.crc32(word), zlib.crc32(word[-4:]))
+    def group(self, words: list[bytes]) -> np.ndarray:
+        two, four, whole = (np.array([zlib.crc32(w[-n:]) for w in words], "int64") for n in (2, 4, 0))
+        return two % ENDING_CLASSES * BRANCHES ** self.depth + self._within(whole, four)
 
     def read(self, texts: Iterable[str]) -> tuple[list[bytes], np.ndarray, np.ndarray, np.ndarray, list[Level]]:
         """Tokens of all texts with each one's text, vocabulary index (-1: rare), group and softmaxes."""
@@ -115,7 +116,7 @@ class Vocabulary:
         index = np.array([self.index.get(w, -1) for w in words], "int64")
         rare = np.flatnonzero(index < 0)
         groups = self.groups[index] if len(self.groups) else np.zeros(len(words), "int64")
-        groups[rare] = [self.group(words[i]) for i in rare]
+        groups[rare] = self.group([words[i] for i in rare.tolist()])
         within = BRANCHES ** self.depth
         own = (index >= 0) & (index < OWN_CLASSES)
         classes = np.where(own, index, OWN_CLASSES + groups // within)
@@ -132,7 +133,7 @@ class Vocabulary:
         node = classes[left]
         for k in range(self.depth):
             branch = groups[left] // BRANCHES ** (self.depth - 1 - k) % BRANCHES
-            levels.append(Level(1, left, branch, np.stack([self._rows(key[left] + node * 0x1F3D5B79 + (1 << 52)) for key in (keys[0], keys[1], keys[3], 0 * one)])))
+            levels.append(Level(1, left, branch, np.stack([self._rows(key[left] + node * 0x1F3D5B79 + (1 << 52)) for key in (keys[0], keys[1], 0 * one)])))
             node = node * BRANCHES + branch + CLASSES
         return words, owner, index, groups, levels
 
@@ -200,8 +201,12 @@ def train(docs: DataFrame, vocabulary: Vocabulary, rounds: int = ROUNDS) -> list
                         gradient_step(local[level.table], seen[level.table], level.chosen[at:at + BATCH], level.features[:, at:at + BATCH])
                 tokens += len(groups)
             if tokens:
-                change = np.concatenate([((a - b) * np.float32(tokens)).ravel() for a, b in zip(local, start.value)])
-                yield pa.RecordBatch.from_arrays([pa.array([tokens]), pa.array([change.tobytes()])], ["tokens", "change"])
+                for table, before in zip(local, start.value):
+                    table -= before
+                    table *= np.float32(tokens)
+                change = b"".join(t.tobytes() for t in local)
+                del local, seen
+                yield pa.RecordBatch.from_arrays([pa.array([tokens]), pa.array([change])], ["tokens", "change"])
 
         part = id_and_text(docs).filter(F.pmod(F.xxhash64("doc_id"), F.lit(rounds)) == k).select("text")
         changes = part.mapInArrow(fit, "tokens long, change binary").rdd.map(
