@@ -2,7 +2,7 @@
 
 Most text is cut at word boundaries. A run without any, such as encoded data or a
 language written without spaces, may be arbitrarily long; it is halved down to short
-leaves, the leaves are encoded in parallel, and neighbours are joined up the tree. At
+leaves, a few threads encode the leaves, and neighbours are joined up the tree. At
 a join, a growing window around the seam is encoded anew until its first and last
 ids agree with both sides, which makes the whole equal to one encoding of the run.
 """
@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,7 @@ from txrisk.llm.tokens import WordEncoder, shared_encoder, slices
 
 LEAF_CHARS = 1024
 FIRST_WINDOW = 8
+LEAF_THREADS = 4  # for the rare long piece, which would otherwise hold up its task
 
 
 def byte_alphabet() -> dict[str, int]:
@@ -56,8 +58,11 @@ class TreeEncoder(WordEncoder):
         while count * self.leaf < len(text):
             count *= 2
         cuts = [len(text) * i // count for i in range(count + 1)]
-        nodes = [e.ids for e in self.tokenizer.encode_batch_fast(
-            [text[a:b] for a, b in zip(cuts, cuts[1:])], add_special_tokens=False)]
+        leaves = [text[a:b] for a, b in zip(cuts, cuts[1:])]
+        share = -(-count // LEAF_THREADS)
+        encode = lambda at: self.tokenizer.encode_batch_fast(leaves[at:at + share], add_special_tokens=False)
+        with ThreadPoolExecutor(LEAF_THREADS) as threads:
+            nodes = [e.ids for part in threads.map(encode, range(0, count, share)) for e in part]
         while len(nodes) > 1:
             nodes = [self.join(a, b) for a, b in zip(nodes[::2], nodes[1::2])]
         return nodes[0]
@@ -65,6 +70,10 @@ class TreeEncoder(WordEncoder):
     def _inside_character(self, token: int) -> bool:
         return 0x80 <= self.bytes[token][0] < 0xC0
 
+    def _ends_in_space(self, tokens: list[int]) -> bool:
+        """Whether the last character, whose last byte ends the tokens, is white space of any script."""
+        return b"".join(self.bytes[t] for t in tokens[-4:]).decode(errors="ignore")[-1:].isspace()
+
     def join(self, left: list[int], right: list[int]) -> list[int]:
         """Ids of the text of ``left`` followed by that of ``right``."""
         size = FIRST_WINDOW
@@ -73,8 +82,7 @@ class TreeEncoder(WordEncoder):
             while a and self._inside_character(left[a]):
                 a -= 1
             # The window must end in a whole, visible character: white space is split by what follows it.
-            while b < len(right) and (self._inside_character(right[b]) or self.bytes[right[b - 1]][-1:].isspace()
-                                      or self.bytes[right[b - 1]][-1] >= 0x80):
+            while b < len(right) and (self._inside_character(right[b]) or self._ends_in_space(right[max(0, b - 4):b])):
                 b += 1
             window = b"".join(self.bytes[t] for t in left[a:] + right[:b]).decode()
             ids = self.tokenizer.encode(window, add_special_tokens=False).ids

@@ -4,8 +4,9 @@ Pass one hashes every text to two cells of a filter and finds the cells hit
 more than once. Pass two tests every row: a row whose cells are not both
 repeated has no equal and passes straight through; only the others are shuffled
 by their SHA-256 and grouped. The filter has a fixed number of bits, which
-bounds what is broadcast; a fuller filter lets more rows be shuffled but never
-changes the result.
+bounds what is broadcast. It serves a fixed number of rows: a larger table is cut
+into slices by hash, and one slice after another gets a filter of its own, so the
+share of rows that are shuffled in vain stays the same at every size.
 
 Texts are equal when they are identical after each run of ASCII white space is
 replaced by one space. A null text equals an empty one. A null id sorts last, so
@@ -19,9 +20,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txrisk.llm.common import SPACE, id_and_text, join_groups, read_documents, written
+from txrisk.llm.common import SPACE, id_and_text, join_groups, read_documents, shared_folder, written
 
 FILTER_BITS = 1 << 26
+BITS_A_ROW = 8  # about one row in twenty is then shuffled in vain
 
 
 def text_digest(text: Column) -> Column:
@@ -52,10 +54,25 @@ def with_repeat_flag(rows: DataFrame, cells: DataFrame, bits: int = FILTER_BITS)
                 .drop(*[f"_{c}{i}" for c in ("cell", "word", "bits") for i in (0, 1)]))
 
 
+def tested_rows(rows: DataFrame, count: int, bits: int = FILTER_BITS) -> DataFrame:
+    """``with_repeat_flag`` for ``count`` rows with a ``text_sha256``, by as many filters as they need."""
+    slices = -(-count * BITS_A_ROW // bits)
+    if slices <= 1:
+        return with_repeat_flag(rows, written(repeated_cells(rows, bits)), bits)
+    spark, source, target = rows.sparkSession, shared_folder(rows.sparkSession), shared_folder(rows.sparkSession)
+    sliced = rows.withColumn("_slice", F.pmod(F.xxhash64("text_sha256"), F.lit(slices)).cast("int"))
+    sliced.write.partitionBy("_slice").parquet(source)
+    for i in range(slices):  # one at a time, so that only one filter is in memory
+        part = spark.read.schema(sliced.schema).parquet(source).filter(F.col("_slice") == i).drop("_slice")
+        tested = with_repeat_flag(part, written(repeated_cells(part, bits)), bits)
+        tested.write.parquet(f"{target}/{i}")
+    return spark.read.schema(tested.schema).parquet(*[f"{target}/{i}" for i in range(slices)])
+
+
 def mark_repeats(docs: DataFrame, bits: int = FILTER_BITS) -> DataFrame:
     """One row per document: ``doc_id, keep_id, group_size, kept, text_sha256``."""
     digests = written(id_and_text(docs).select("doc_id", text_digest(F.col("text")).alias("text_sha256")))
-    tested = with_repeat_flag(digests, written(repeated_cells(digests, bits)), bits)
+    tested = tested_rows(digests, digests.count(), bits)
     single = tested.filter("not maybe_repeated").select(
         "doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), "text_sha256")
     again = tested.filter("maybe_repeated").drop("maybe_repeated")
@@ -68,10 +85,9 @@ def mark_repeats(docs: DataFrame, bits: int = FILTER_BITS) -> DataFrame:
 
 def drop_repeats(docs: DataFrame, bits: int = FILTER_BITS) -> DataFrame:
     """The rows of ``docs``, whole, with one row (the smallest id) of each group of equal texts."""
-    digests = docs.select(text_digest(F.col("text")).alias("text_sha256"))
     row = F.struct(*[F.col(c) for c in docs.columns])
     rows = docs.select(F.col("doc_id").alias("_id"), row.alias("_row"), text_digest(F.col("text")).alias("text_sha256"))
-    tested = with_repeat_flag(rows, written(repeated_cells(digests, bits)), bits)
+    tested = tested_rows(rows, docs.count(), bits)
     first = (tested.filter("maybe_repeated").groupBy("text_sha256")
                    .agg(F.min_by("_row", F.struct(F.col("_id").isNull(), F.col("_id"))).alias("_row")))
     return tested.filter("not maybe_repeated").select("_row.*").unionByName(first.select("_row.*"))

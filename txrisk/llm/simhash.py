@@ -1,8 +1,9 @@
 """Near-duplicate detection by SimHash with bit-sliced comparison.
 
 A text's fingerprint takes the majority of each bit over the hashes of its word
-shingles. Two fingerprints within the radius agree on at least two of ``radius + 2``
-bands, so only fingerprints that share two bands are brought together. There they are
+shingles. Two fingerprints within the radius agree on at least ``s`` of ``radius + s``
+bands, so only fingerprints that share ``s`` bands are brought together; ``s`` grows with
+the corpus, as more shared bands make a longer key that fewer fingerprints have. There they are
 compared many at a time: bit planes are stored vertically, one machine word holds the
 same bit of 64 fingerprints, and carry-save counters add up 64 distances at once. Words
 whose fingerprints all exceed the radius are abandoned early.
@@ -17,6 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from itertools import combinations
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -113,17 +115,30 @@ def spanning_links(prints: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndar
     return prints[moved].view("int64"), prints[label[moved]].view("int64")
 
 
-def _band_keys(value: Column, radius: int) -> list[Column]:
-    """One key for each pair of bands: the pair's number and both bands' bits."""
-    count = radius + 2
+def bands_to_share(prints: int, radius: int = RADIUS) -> int:
+    """How many bands two of so many fingerprints must share: the number that brings the fewest rows together.
+
+    There is a key for each choice of bands, and a fingerprint meets each part of a full key.
+    """
+    rows = lambda s: comb(radius + s, s) * max(1.0, prints / 2 ** (64 * s // (radius + s)) / PART)
+    return min(range(2, 9), key=rows)
+
+
+def _band_keys(value: Column, radius: int, shared: int) -> list[Column]:
+    """One key for each choice of ``shared`` bands: the choice's number and the bands' bits."""
+    count = radius + shared
     cuts = [64 * i // count for i in range(count + 1)]
     band = [F.shiftrightunsigned(value, a).bitwiseAND(F.lit((1 << (b - a)) - 1)) for a, b in zip(cuts, cuts[1:])]
-    return [F.xxhash64(F.lit(i), band[x], band[y]) for i, (x, y) in enumerate(combinations(range(count), 2))]
+    return [F.xxhash64(F.lit(i), *[band[x] for x in chosen]) for i, chosen in enumerate(combinations(range(count), shared))]
+
 
+def near_links(distinct: DataFrame, radius: int = RADIUS, shared: int | None = None) -> DataFrame:
+    """Links ``a, b`` between distinct fingerprints (column ``print``) that join all those within ``radius``.
 
-def near_links(distinct: DataFrame, radius: int = RADIUS) -> DataFrame:
-    """Links ``a, b`` between distinct fingerprints (column ``print``) that join all those within ``radius``."""
-    keyed = distinct.select("print", F.explode(F.array(*_band_keys(F.col("print"), radius))).alias("key"))
+    ``shared`` bands (by default, as many as suit the number of fingerprints) bring two together; any number finds all links.
+    """
+    shared = shared or bands_to_share(distinct.count(), radius)
+    keyed = distinct.select("print", F.explode(F.array(*_band_keys(F.col("print"), radius, shared))).alias("key"))
     full = written(keyed.groupBy("key").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 2 * PART))
     parts = F.coalesce(F.ceil(F.col("n") / PART), F.lit(1)).cast("int")
     dealt = keyed.join(full, "key", "left").select("print", "key", parts.alias("parts"))
