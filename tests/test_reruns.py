@@ -42,7 +42,7 @@ def test_each_event_is_logged_once(spark, tables):
     assert len(ids) == len(set(ids)) == first
 
 
-def test_tables_are_compressed(spark, scratch):
+def test_the_log_and_tables_are_compressed(spark, scratch):
     # Events made up for the test.
     rows = spark.range(2000).select(F.sha2(F.col("id").cast("string"), 256).alias("event_id"), F.current_timestamp().alias("event_time"),
                                     F.array(F.lit("no rule held")).alias("reasons"), F.lit(0.5).alias("risk_score"), F.lit(False).alias("llm_used"),
@@ -52,6 +52,7 @@ def test_tables_are_compressed(spark, scratch):
     audit.log_events(spark.read.parquet(folder), f"{scratch}/compressed/audit")
     bytes_in = lambda top: sum(os.path.getsize(os.path.join(d, n)) for d, _, names in os.walk(top) for n in names)
     assert bytes_in(folder) < 2000 * 50  # the 64 hexadecimal digits of an id are 32 bytes
+    assert bytes_in(f"{scratch}/compressed/audit") < 2000 * 80  # a line has over 200 characters
     assert spark.read.json(f"{scratch}/compressed/audit").select("event_id").distinct().count() == 2000
 
 
