@@ -73,3 +73,9 @@ def test_feature_vectors(spark):
     rows = spark.createDataFrame([({"V1": 2.0, "V3": float("inf")},), ({"amount": 1.0},), ({},)], "f map<string,double>")
     got = [r["v"] for r in rows.select(feature_vector(F.col("f"), ("V1", "V2", "V3")).alias("v")).collect()]
     assert got == [[2.0, 0.0, 0.0], None, None]
+
+
+def test_training_parts_hold_a_bounded_number_of_rows(spark, monkeypatch):
+    monkeypatch.setattr(fm, "ROWS_PER_PART", 100)
+    assert fm.in_parts(spark.range(0, 1001, 1, 1), 1001).rdd.getNumPartitions() == 11
+    assert fm.in_parts(spark.range(0, 150, 1, 3), 150).rdd.getNumPartitions() == 3

@@ -18,6 +18,9 @@ from txrisk.operators.similar import COMPONENTS
 
 CUT_STEPS = 1000
 
+# Training holds every row in memory, cut into parts of this many, so a task's share does not grow with the table.
+ROWS_PER_PART = 250_000
+
 
 def inputs() -> Column:
     """The model's inputs of a decided row with point-in-time history."""
@@ -29,11 +32,17 @@ def inputs() -> Column:
                    flag(F.size("features") > 0), *[F.when(F.abs(v) < float("inf"), v).otherwise(0.0) for v in stored])
 
 
+def in_parts(data: DataFrame, rows: int) -> DataFrame:
+    """``data`` of ``rows`` rows in enough partitions that each holds about ``ROWS_PER_PART`` at most."""
+    parts = -(-rows // ROWS_PER_PART)
+    return data.repartition(parts) if data.rdd.getNumPartitions() < parts else data
+
+
 def fit(train: DataFrame, iterations: int = 20, depth: int = 4, seed: int = 7) -> GBTClassificationModel:
     """Gradient-boosted trees over ``features, label``, both classes weighing the same."""
     counts = {r["label"]: r["count"] for r in train.groupBy("label").count().collect()}
     data = with_weights(train, class_weight_of(counts)).select(array_to_vector("features").alias("_in"), F.col("label").cast("double"), "weight")
-    return GBTClassifier(featuresCol="_in", labelCol="label", weightCol="weight", maxIter=iterations, maxDepth=depth, seed=seed).fit(data)
+    return GBTClassifier(featuresCol="_in", labelCol="label", weightCol="weight", maxIter=iterations, maxDepth=depth, seed=seed).fit(in_parts(data, sum(counts.values())))
 
 
 def scores(model: GBTClassificationModel, rows: DataFrame) -> DataFrame:
