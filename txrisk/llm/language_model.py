@@ -42,6 +42,7 @@ CLASSES = OWN_CLASSES + ENDING_CLASSES
 BRANCHES, GROUP_WORDS = 16, 512
 LEAST_ROW_BITS, MOST_ROW_BITS = 14, 20  # of a weight table's number of rows; the most bounds a worker's memory
 ROUNDS, BATCH, RATE = 2, 4096, 0.08
+TASK_TOKENS = 2
 SMOOTHING = 0.1
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -53,9 +54,11 @@ def held_out(doc_id: Column) -> Column:
 
 def word_counts(docs: DataFrame) -> DataFrame:
     """Counts of all words and the end token: ``word, count``."""
-    words = F.array_remove(F.split(F.translate("text", _UPPER, _LOWER), SPACE), "")
+    words = F.array_remove(F.split("text", SPACE), "")
+    ascii_only = F.octet_length("word") == F.length("word")
+    lowered = F.when(ascii_only, F.lower("word")).otherwise(F.translate("word", _UPPER, _LOWER))  # translating is slow
     return (id_and_text(docs).select(F.explode(F.concat(words, F.array(F.lit(END.decode())))).alias("word"))
-            .groupBy("word").count())
+            .select(lowered.alias("word")).groupBy("word").count())
 
 
 class Level(NamedTuple):
@@ -147,47 +150,68 @@ class Vocabulary:
 
 
 def choice_logits(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
-    """Scores of all choices from the active rows of the sparse feature table."""
+    """Scores of all choices from the active rows of the sparse feature table; the highest is 0."""
     total = weights.take(features[0], 0)
     for f in features[1:]:
         total += weights.take(f, 0)
-    total -= total.max(1, keepdims=True)
+    most = total
+    while (half := most.shape[1] // 2):  # the choices are a power of two; halving is faster than a maximum of each row
+        most = np.maximum(most[:, :half], most[:, half:])
+    total -= most
     return total
 
 
-def sum_runs(rows: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """Sums of consecutive rows, one for each start; most runs are short and added row by row together."""
-    size = np.diff(starts, append=len(rows))
-    total, left = rows.take(starts, 0), np.flatnonzero(size > 1)
+def row_sums(rows: np.ndarray) -> np.ndarray:
+    return rows @ np.ones((rows.shape[1], 1), rows.dtype)
+
+
+def sum_runs(rows: np.ndarray, order: np.ndarray, starts: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """Sums of runs of ``rows`` taken in ``order``, longest run first; most are short and added row by row together."""
+    total = rows.take(order[starts], 0)
     for k in range(1, 8):
-        total[left] += rows.take(starts[left] + k, 0)
-        left = left[size[left] > k + 1]
-        if not len(left):
+        n = np.count_nonzero(size > k)
+        if not n:
             return total
-    for i in left:
-        total[i] += rows[starts[i] + 8:starts[i] + size[i]].sum(0)
+        total[:n] += rows.take(order[starts[:n] + k], 0)
+    n = np.count_nonzero(size > 8)
+    if n:
+        rest = size[:n] - 8
+        first = np.cumsum(rest) - rest
+        at = np.arange(rest.sum()) + np.repeat(starts[:n] + 8 - first, rest)
+        total[:n] += np.add.reduceat(rows.take(order[at], 0), first)
     return total
 
 
 def gradient_step(weights: np.ndarray, seen: np.ndarray, chosen: np.ndarray, features: np.ndarray) -> None:
     """One step over a batch, in place; each row's rate falls with its past gradients, kept in ``seen``."""
-    error = np.exp(choice_logits(weights, features))
-    error /= error.sum(1, keepdims=True)
+    error = choice_logits(weights, features)
+    np.exp(error, out=error)
+    error /= row_sums(error)
     error[np.arange(len(chosen)), chosen] -= 1
     for f in features:
         order = np.argsort(f.astype("uint16") if len(weights) <= 1 << 16 else f, kind="stable")  # 16-bit keys are sorted by counting
         ordered = f[order]
         starts = np.flatnonzero(np.diff(ordered, prepend=-1))
+        size = np.diff(starts, append=len(f))
+        longest = np.argsort((-size).astype("int16"), kind="stable")  # no run is longer than ``BATCH``
+        starts, size = starts[longest], size[longest]
         rows = ordered[starts]
-        slope = sum_runs(error.take(order, 0), starts)
+        slope = sum_runs(error, order, starts, size)
         seen[rows] += np.einsum("ij,ij->i", slope, slope) / weights.shape[1]
         slope *= (RATE / np.sqrt(seen[rows] + 1e-3))[:, None]
         weights[rows] -= slope
 
 
+def training_tasks(vocabulary: Vocabulary, rounds: int, cores: int) -> int:
+    """Most tasks of a round: beyond one per core, each has ``TASK_TOKENS`` tokens or more for every weight it sends back."""
+    weights = sum(t.size for t in vocabulary.tables())
+    return max(cores, vocabulary.tokens // (rounds * TASK_TOKENS * weights))
+
+
 def train(docs: DataFrame, vocabulary: Vocabulary, rounds: int = ROUNDS) -> list[np.ndarray]:
     """Weight tables fitted to every text of ``docs``."""
     spark, tables = docs.sparkSession, vocabulary.tables()
+    tasks = training_tasks(vocabulary, rounds, spark.sparkContext.defaultParallelism)
     words = spark.sparkContext.broadcast(vocabulary)
     for k in range(rounds):
         start = spark.sparkContext.broadcast(tables)
@@ -208,7 +232,7 @@ def train(docs: DataFrame, vocabulary: Vocabulary, rounds: int = ROUNDS) -> list
                 del local, seen
                 yield pa.RecordBatch.from_arrays([pa.array([tokens]), pa.array([change])], ["tokens", "change"])
 
-        part = id_and_text(docs).filter(F.pmod(F.xxhash64("doc_id"), F.lit(rounds)) == k).select("text")
+        part = id_and_text(docs).filter(F.pmod(F.xxhash64("doc_id"), F.lit(rounds)) == k).select("text").coalesce(tasks)
         changes = part.mapInArrow(fit, "tokens long, change binary").rdd.map(
             lambda r: (r["tokens"], np.frombuffer(r["change"], "float32")))
         tokens, change = changes.treeAggregate((0, np.float32(0)), lambda a, b: (a[0] + b[0], a[1] + b[1]),
@@ -233,7 +257,7 @@ def score_texts(docs: DataFrame, counts: DataFrame, vocabulary: Vocabulary, tabl
             for level in levels:
                 for at in range(0, len(level.chosen), BATCH):
                     logits, chosen = choice_logits(weights[level.table], level.features[:, at:at + BATCH]), level.chosen[at:at + BATCH]
-                    logs[level.tokens[at:at + BATCH]] += (logits[np.arange(len(chosen)), chosen] - np.log(np.exp(logits).sum(1))) / math.log(10)
+                    logs[level.tokens[at:at + BATCH]] += (logits[np.arange(len(chosen)), chosen] - np.log(row_sums(np.exp(logits))[:, 0])) / math.log(10)
             known = index >= 0
             logs[known] += vocab.log_share[index[known]]
             logs[~known] -= vocab.log_size[groups[~known]]
