@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+import itertools
+import math
 from collections import Counter
 
+import pytest
+
+from txrisk.operators import attacks
 from txrisk.plans import stores, transactions as tx
 from txrisk.schemas import CARD_SCHEMA
 from txrisk.sources.files import read_card_csv
@@ -42,3 +47,11 @@ def test_card_csv_lines_that_do_not_fit_are_rejected(spark, tmp_path):
     rows = accepted.collect()
     assert len(rows) == 2 and rows[0]["V1"] is None and rows[0]["V2"] != rows[0]["V2"] and rows[0]["Class"] == 1
     assert sorted(r["line"] for r in rejected.collect()) == sorted(",".join(row) for row in bad)
+
+
+def test_amounts_of_changed_decisions_lose_no_digits(spark):
+    amounts = [1234.1] * 9000
+    rows = [(str(i), "none", 0, a, "approve", "f", i) for i, a in enumerate(amounts)]
+    run = spark.createDataFrame(rows, "transaction_id string, scenario_type string, label int, amount double, decision string, _src_file string, _src_row long")
+    assert abs(math.fsum(amounts) - [*itertools.accumulate(amounts)][-1]) > 1e-8  # adding them up one by one does
+    assert attacks.decision_changes(run, run).first()["amount"] == pytest.approx(math.fsum(amounts), rel=0, abs=5e-9)

@@ -72,5 +72,7 @@ def decision_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     place = [SOURCE_FILE, SOURCE_ROW]
     rows = last_rows(after, ["scenario_type", "label", "amount", F.col("decision").alias("after"), *place])
     both = rows.join(before.select(*place, F.col("decision").alias("_before")), place, "left")
+    whole = F.rint("amount")  # whole numbers add up exactly in any order, so only the small remainders can lose digits
     return both.groupBy("scenario_type", F.coalesce("_before", F.lit("rejected")).alias("before"), "after").agg(
-        F.count(F.lit(1)).alias("transactions"), F.count_if(F.col("label") == 1).alias("fraud"), F.sum("amount").alias("amount"))
+        F.count(F.lit(1)).alias("transactions"), F.count_if(F.col("label") == 1).alias("fraud"),
+        (F.sum(whole) + F.sum(F.nanvl(F.col("amount") - whole, F.lit(0.0)))).alias("amount"))
