@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from tests.compare import assert_same_rows, rows_of
 from tests.reference_sql import reference_db, sql
+from txrisk import schemas
+from txrisk.operators import features, replay
 from txrisk.plans import transactions as tx
 
 COLUMNS = ["transaction_id", "decision", "risk_score", "risk_level", "model_version", "triage_score",
@@ -26,3 +28,12 @@ def test_decide_on_odd_rows(spark, odd_dir):
     got = tx.decide_job(spark, odd_dir)
     want = reference_db(odd_dir).execute(sql("decide")).fetchall()
     assert_same_rows(rows_of(got, COLUMNS), want, label="decide odd")
+
+
+def test_replay_joins_feature_maps_last(spark):
+    cards = features.card_gold(features.card_silver(features.card_bronze(spark.createDataFrame([], schemas.CARD_SCHEMA), "cards")))
+    txns = features.transaction_gold(features.transaction_bronze(spark.createDataFrame([], schemas.TRANSACTION_SCHEMA), "txns"))
+    store = spark.createDataFrame([], "transaction_id string, features map<string,double>")
+    plan = replay.replay(cards, txns, store)._jdf.queryExecution().analyzed().toString()
+    joins = [line for line in plan.splitlines() if "Join LeftOuter" in line]
+    assert len(joins) > 2 and "transaction_id" in joins[0] and not any("transaction_id" in j for j in joins[1:])

@@ -84,9 +84,8 @@ def replay(card_gold: DataFrame, txn_gold: DataFrame, feature_store: DataFrame,
     cards = valid.filter("is_card").withColumn("features", F.col("own_features"))
     card_decided = decide_rows(cards, PolicyContext.stub(), cfg)
 
-    txns = ctxops.attach_features(valid.filter(~F.col("is_card")), feature_store)
-    txns, pctx = history_context(txns)
-    txn_decided = decide_rows(txns, pctx, cfg)
+    txns, pctx = history_context(valid.filter(~F.col("is_card")).drop("own_features"))
+    txn_decided = decide_rows(ctxops.attach_features(txns, feature_store), pctx, cfg)  # maps join last, so no other join moves them
 
     keep = ["transaction_id", "out_dataset_source", "out_scenario_type", "out_label", "is_card", "decision",
             "risk_score", "risk_level", "llm_used", "reasons"]
