@@ -24,13 +24,15 @@ MODEL_VERSION = "lr-baseline-v1"
 DATASET = "kaggle_creditcard"
 
 
-def train_baseline_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def train_baseline_job(spark: SparkSession, tables_dir: str, gold: DataFrame | None = None) -> DataFrame:
     """Train the class-weighted baseline on card gold, evaluate on the hold-out split.
 
-    Appends one metrics row to the metrics table and returns it.
+    ``gold`` may give card gold rows that are already written. Appends one
+    metrics row to the metrics table and returns it.
     """
     lake = lk.lake_for(spark, tables_dir)
-    gold = lk.write_and_read(card_gold_frame(spark, tables_dir), lake.path("gold", "cards_for_training"))
+    if gold is None:
+        gold = lk.write_and_read(card_gold_frame(spark, tables_dir), lake.path("gold", "cards_for_training"))
     train, test = ml.hash_split(gold, 0.2, 42, key=["transaction_id", "Time", "Amount", "label"])
     train_counts = {r["label"]: r["n"] for r in train.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
     test_counts = {r["label"]: r["n"] for r in test.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}

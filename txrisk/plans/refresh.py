@@ -23,16 +23,17 @@ STEP_SCHEMA = T.StructType([
 def scheduled_refresh_job(spark: SparkSession, tables_dir: str,
                           min_card_rows: int = cards.DEFAULT_MIN_CARD_ROWS) -> DataFrame:
     """Run the chain and return one row per step with its output rows and duration."""
+    made: dict[str, DataFrame] = {}  # each step's written result
     steps = [
         ("card_load_check", lambda: cards.card_load_check_job(spark, tables_dir, min_card_rows)),
         ("card_gold", lambda: cards.card_gold_job(spark, tables_dir)),
-        ("train_baseline", lambda: model.train_baseline_job(spark, tables_dir)),
+        ("train_baseline", lambda: model.train_baseline_job(spark, tables_dir, made["card_gold"])),
         ("transaction_gold", lambda: transactions.transaction_gold_job(spark, tables_dir)),
-        ("replay", lambda: replay.replay_job(spark, tables_dir)),
+        ("replay", lambda: replay.replay_job(spark, tables_dir, (made["card_gold"], made["transaction_gold"]))),
     ]
     done = []
     for name, run in steps:
         start = time.perf_counter()
-        rows = run().count()
-        done.append((name, rows, time.perf_counter() - start))
+        made[name] = run()
+        done.append((name, made[name].count(), time.perf_counter() - start))
     return spark.createDataFrame(done, STEP_SCHEMA)

@@ -27,9 +27,9 @@ def gold_tables(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFr
     return cards, txns
 
 
-def replay_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Replay results of all card and transaction gold rows, not written."""
-    cards, txns = gold_tables(spark, tables_dir)
+def replay_frame(spark: SparkSession, tables_dir: str, gold: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
+    """Replay results of all card and transaction gold rows, not written; ``gold`` may give both tables as written before."""
+    cards, txns = gold or gold_tables(spark, tables_dir)
     return rp.replay(cards, txns, feature_store(spark, tables_dir))
 
 
@@ -40,9 +40,9 @@ def results_path(spark: SparkSession, tables_dir: str) -> str:
     return lk.lake_for(spark, tables_dir).path("results", f"agent_decisions/{fingerprint}")
 
 
-def replay_results(spark: SparkSession, tables_dir: str) -> DataFrame:
+def replay_results(spark: SparkSession, tables_dir: str, gold: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
     """Replay results, written as the newest version of the results table and read back."""
-    return lk.write_and_read(replay_frame(spark, tables_dir), results_path(spark, tables_dir))
+    return lk.write_and_read(replay_frame(spark, tables_dir, gold), results_path(spark, tables_dir))
 
 
 def finished_results(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -51,10 +51,10 @@ def finished_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lk.read_latest(spark, path) if lk.finished_versions(spark, path) else replay_results(spark, tables_dir)
 
 
-def replay_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def replay_job(spark: SparkSession, tables_dir: str, gold: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
     """Write the replay results table (overwrite) and its per-source summary."""
     lake = lk.lake_for(spark, tables_dir)
-    results = replay_results(spark, tables_dir)
+    results = replay_results(spark, tables_dir, gold)
     lk.write_table(rep.replay_summary(results), lake.path("reports", "replay_summary"))
     return results.select(*rp.RESULT_COLUMNS)
 
