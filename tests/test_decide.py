@@ -5,8 +5,9 @@ from __future__ import annotations
 from tests.compare import assert_same_rows, rows_of
 from tests.reference_sql import reference_db, sql
 from txrisk import schemas
-from txrisk.operators import features, replay
+from txrisk.operators import decide, features, replay
 from txrisk.plans import transactions as tx
+from txrisk.sources.tables import read_input
 
 COLUMNS = ["transaction_id", "decision", "risk_score", "risk_level", "model_version", "triage_score",
            "any_failed", "llm_used", "stages"]
@@ -37,3 +38,15 @@ def test_replay_joins_feature_maps_last(spark):
     plan = replay.replay(cards, txns, store)._jdf.queryExecution().analyzed().toString()
     joins = [line for line in plan.splitlines() if "Join LeftOuter" in line]
     assert len(joins) > 2 and "transaction_id" in joins[0] and not any("transaction_id" in j for j in joins[1:])
+
+
+def test_valid_and_rejected_rows_come_from_the_kept_check(spark, sf_small):
+    raw, kept = read_input(spark, sf_small, "txn_raw"), []
+
+    def keep(checked):
+        kept.append(checked.localCheckpoint())
+        return kept[0]
+
+    for shared, alone in zip(decide.split_valid(raw, keep=keep), decide.split_valid(raw)):
+        assert_same_rows(rows_of(shared, shared.columns), rows_of(alone, shared.columns), label="checked once")
+    assert len(kept) == 1

@@ -189,3 +189,10 @@ def test_ordered_lag_matches_window_lag(spark):
     got = rows_of(ordering.ordered_lag(df, "k", ["t"], "v", "prev", partitions=7), ["k", "t", "prev"])
     want = rows_of(df.withColumn("prev", F.lag("v").over(Window.partitionBy("k").orderBy("t"))), ["k", "t", "prev"])
     assert_same_rows(got, want, label="ordered lag")
+
+
+def test_feature_map_keeps_the_last_of_repeated_names(spark):
+    rows = [([("a", 1.0), ("b", None), (None, 2.0), ("c", float("nan")), ("d", 4.0)],),
+            ([("a", 1.0), ("b", 2.0), ("a", None), ("b", 3.0)],), ([(None, 1.0), (None, 2.0), ("a", 1.0)],), ([],), (None,)]
+    loads = spark.createDataFrame(rows, "entries array<struct<name:string,value:double>>").coalesce(1)
+    assert [r[0] for r in loads.select(ctxops.feature_map(loads["entries"])).collect()] == [{"a": 1.0, "d": 4.0}, {"b": 3.0}, {"a": 1.0}, {}, {}]

@@ -7,7 +7,8 @@ from types import SimpleNamespace
 
 import pytest
 
-from txrisk.session import checkpoint_folder
+from txrisk.session import LARGEST_COMPILED_METHOD, METHOD_LIMIT_SETTING, checkpoint_folder
+from txrisk.sources.tables import read_input
 
 
 class Context:
@@ -38,3 +39,9 @@ def test_one_machine_gets_a_temporary_folder_once():
 def test_a_cluster_without_a_shared_folder_is_an_error():
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         checkpoint_folder(session("spark://host:7077"))
+
+
+def test_jobs_keep_generated_methods_small_enough_to_be_compiled(spark, sf_small):
+    spark.conf.set(METHOD_LIMIT_SETTING, "65535")
+    read_input(spark, sf_small, "txn_raw")
+    assert int(spark.conf.get(METHOD_LIMIT_SETTING)) == LARGEST_COMPILED_METHOD

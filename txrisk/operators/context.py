@@ -37,6 +37,7 @@ def feature_map(entries: Column) -> Column:
     last = F.filter(arr, lambda x, i: ~F.exists(
         F.slice(arr, i + 2, F.greatest(n - i - 1, F.lit(0))),
         lambda y: y["name"].eqNullSafe(x["name"])))
+    last = F.when(F.size(F.array_distinct(arr["name"])) == n, arr).otherwise(last)  # few lists repeat a name
     kept = F.filter(last, lambda x: x["name"].isNotNull() & x["value"].isNotNull() & ~F.isnan(x["value"]))
     return F.map_from_entries(kept)
 

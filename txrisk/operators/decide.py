@@ -15,6 +15,8 @@ Decision, first match:
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,11 +35,16 @@ DECISION_COLUMNS = ["transaction_id", "decision", "risk_score", "risk_level", "m
 NO_REVIEWER_REASONING = "No review model answered — escalating to human review"
 
 
-def split_valid(raw: DataFrame, allow_refunds: bool = True) -> tuple[DataFrame, DataFrame]:
-    """(valid rows with defaults and parsed time, rejected rows with their errors)."""
+def split_valid(raw: DataFrame, allow_refunds: bool = True,
+                keep: Callable[[DataFrame], DataFrame] = lambda checked: checked) -> tuple[DataFrame, DataFrame]:
+    """(valid rows with defaults and parsed time, rejected rows with their errors).
+
+    ``keep`` may write the checked rows and return the written ones, so that both results come from one check.
+    """
     ts = parse_iso_utc(F.col("timestamp"))
     checked = validate_transactions(raw.withColumn("transaction_timestamp", ts), allow_refunds,
                                     ts=F.col("transaction_timestamp"))
+    checked = keep(checked)
     valid = apply_defaults(checked.filter("is_valid")).drop("errors", "is_valid", "timestamp")
     rejected = checked.filter(~F.col("is_valid")).drop("is_valid", "transaction_timestamp")
     return valid, rejected

@@ -27,7 +27,7 @@ from txrisk.operators.policies import PolicyContext
 from txrisk.plans.transactions import feature_store
 from txrisk.sources import lake as lk
 from txrisk.sources.tables import DECLARED, SOURCE_FILE, SOURCE_ROW
-from txrisk.session import table_path, use_utc
+from txrisk.session import pin_settings, table_path
 
 BATCH = "_batch"
 
@@ -38,7 +38,7 @@ FILES_PER_BATCH = 64
 def stream_input(spark: SparkSession, tables_dir: str, name: str,
                  files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Stream the files of input table ``name`` (a file ``name.parquet`` or a folder of that name)."""
-    use_utc(spark)
+    pin_settings(spark)
     path = os.path.join(tables_dir, f"{name}.parquet")
     reader = spark.readStream.schema(DECLARED[name]).option("maxFilesPerTrigger", files_per_batch)
     if os.path.isdir(path):
@@ -232,9 +232,9 @@ def decide_stream_job(spark: SparkSession, tables_dir: str, cfg: config.EngineCo
 
     def process(batch: DataFrame, batch_id: int) -> None:
         mean, deviation = statistics(batch_id)
-        valid, rejected = dec.split_valid(batch, allow_refunds=cfg.allow_refunds)
+        valid, rejected = dec.split_valid(batch, allow_refunds=cfg.allow_refunds,
+                                          keep=lambda checked: lk.write_and_read(checked, lake.path("stream", f"_current/{batch_id}")))
         write_batch(rejected.drop(SOURCE_FILE), batch_id, paths["rejected"])
-        valid = lk.write_and_read(valid, lake.path("stream", f"_current/{batch_id}"))
         customers = valid.select("customer_id").distinct()
         oldest = valid.agg(F.min("transaction_timestamp")).first()[0]
         rows = valid.withColumn("_new", F.lit(True))
