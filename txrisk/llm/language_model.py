@@ -22,11 +22,12 @@ from __future__ import annotations
 
 import math
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -61,6 +62,17 @@ def word_counts(docs: DataFrame) -> DataFrame:
             .select(lowered.alias("word")).groupBy("word").count())
 
 
+def split_words(texts: pa.Array) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+    """Distinct words of all texts, the end token among them, and each token's place in that list and its text."""
+    trimmed = pc.ascii_trim_whitespace(pc.ascii_lower(texts))
+    # A space at the end leaves an empty word behind it, which stands for the end token.
+    ended = pc.if_else(pc.equal(trimmed, ""), "", pc.binary_join_element_wise(trimmed, "", " "))
+    split = pc.ascii_split_whitespace(ended)
+    tokens = split.flatten().dictionary_encode()
+    words = [w or END for w in tokens.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False)]
+    return words, tokens.indices.to_numpy(), np.repeat(np.arange(len(texts)), pc.list_value_length(split).to_numpy())
+
+
 class Level(NamedTuple):
     """One softmax of a run of tokens: its weight table, the tokens it decides, what they chose and their feature rows."""
 
@@ -111,11 +123,12 @@ class Vocabulary:
         two, four, whole = (np.array([zlib.crc32(w[-n:]) for w in words], "int64") for n in (2, 4, 0))
         return two % ENDING_CLASSES * BRANCHES ** self.depth + self._within(whole, four)
 
-    def read(self, texts: Iterable[str]) -> tuple[list[bytes], np.ndarray, np.ndarray, np.ndarray, list[Level]]:
-        """Tokens of all texts with each one's text, vocabulary index (-1: rare), group and softmaxes."""
-        split = [[*t.encode().lower().split(), END] for t in texts]
-        words = [w for s in split for w in s]
-        owner = np.repeat(np.arange(len(split)), [len(s) for s in split])
+    def read(self, texts: pa.Array) -> tuple[list[bytes], np.ndarray, np.ndarray, np.ndarray, np.ndarray, list[Level]]:
+        """Distinct words of all texts; each token's word, text, vocabulary index (-1: rare) and group; and the softmaxes.
+
+        Each distinct word is looked up once, however often the texts repeat it.
+        """
+        words, token, owner = split_words(texts)
         index = np.array([self.index.get(w, -1) for w in words], "int64")
         rare = np.flatnonzero(index < 0)
         groups = self.groups[index] if len(self.groups) else np.zeros(len(words), "int64")
@@ -124,6 +137,7 @@ class Vocabulary:
         own = (index >= 0) & (index < OWN_CLASSES)
         classes = np.where(own, index, OWN_CLASSES + groups // within)
         code = np.where(index < 0, classes - CLASSES, index) + CLASSES + 1
+        index, groups, own, classes, code = (of_word[token] for of_word in (index, groups, own, classes, code))
         before = []
         for k in (1, 2, 3, 4):  # the word k places back, 0 before the text's first word
             shifted = np.zeros_like(code)
@@ -131,14 +145,14 @@ class Vocabulary:
             before.append(shifted)
         one, two, three, four = before
         keys = [one, two * 3 + (1 << 33), one * 1_000_003 + two + (1 << 50), three * 5 + (1 << 34), four * 7 + (1 << 35)]
-        levels = [Level(0, np.arange(len(words)), classes, np.stack([self._rows(k) for k in keys]))]
+        levels = [Level(0, np.arange(len(token)), classes, np.stack([self._rows(k) for k in keys]))]
         left = np.flatnonzero(~own)
         node = classes[left]
         for k in range(self.depth):
             branch = groups[left] // BRANCHES ** (self.depth - 1 - k) % BRANCHES
             levels.append(Level(1, left, branch, np.stack([self._rows(key[left] + node * 0x1F3D5B79 + (1 << 52)) for key in (keys[0], keys[1], 0 * one)])))
             node = node * BRANCHES + branch + CLASSES
-        return words, owner, index, groups, levels
+        return words, token, owner, index, groups, levels
 
     def _rows(self, keys: np.ndarray) -> np.ndarray:
         mixed = keys.astype("uint64") * np.uint64(0x9E3779B97F4A7C15)
@@ -188,6 +202,7 @@ def gradient_step(weights: np.ndarray, seen: np.ndarray, chosen: np.ndarray, fea
     np.exp(error, out=error)
     error /= row_sums(error)
     error[np.arange(len(chosen)), chosen] -= 1
+    whole = np.dtype((np.void, weights.itemsize * weights.shape[1]))  # a row written as one item is copied faster
     for f in features:
         order = np.argsort(f.astype("uint16") if len(weights) <= 1 << 16 else f, kind="stable")  # 16-bit keys are sorted by counting
         ordered = f[order]
@@ -195,11 +210,12 @@ def gradient_step(weights: np.ndarray, seen: np.ndarray, chosen: np.ndarray, fea
         size = np.diff(starts, append=len(f))
         longest = np.argsort((-size).astype("int16"), kind="stable")  # no run is longer than ``BATCH``
         starts, size = starts[longest], size[longest]
-        rows = ordered[starts]
+        rows = ordered[starts].astype("int64")
         slope = sum_runs(error, order, starts, size)
-        seen[rows] += np.einsum("ij,ij->i", slope, slope) / weights.shape[1]
-        slope *= (RATE / np.sqrt(seen[rows] + 1e-3))[:, None]
-        weights[rows] -= slope
+        past = seen[rows] + np.einsum("ij,ij->i", slope, slope) / weights.shape[1]
+        seen[rows] = past
+        slope *= (RATE / np.sqrt(past + 1e-3))[:, None]
+        weights.view(whole)[rows, 0] = np.subtract(weights.take(rows, 0), slope).view(whole)[:, 0]
 
 
 def training_tasks(vocabulary: Vocabulary, rounds: int, cores: int) -> int:
@@ -219,7 +235,7 @@ def train(docs: DataFrame, vocabulary: Vocabulary, rounds: int = ROUNDS) -> list
         def fit(batches: Iterator[pa.RecordBatch], start=start) -> Iterator[pa.RecordBatch]:
             local, seen, tokens = [t.copy() for t in start.value], [np.zeros(len(t), "float32") for t in start.value], 0
             for batch in slices(batches):
-                *_, groups, levels = words.value.read(batch["text"].to_pylist())
+                *_, groups, levels = words.value.read(batch["text"])
                 for level in levels:
                     for at in range(0, len(level.chosen), BATCH):
                         gradient_step(local[level.table], seen[level.table], level.chosen[at:at + BATCH], level.features[:, at:at + BATCH])
@@ -252,8 +268,8 @@ def score_texts(docs: DataFrame, counts: DataFrame, vocabulary: Vocabulary, tabl
         (vocab, weights), part, row = model.value, TaskContext.get().partitionId() << 40, 0
         for batch in slices(batches):
             n = batch.num_rows
-            words, owner, index, groups, levels = vocab.read(batch["text"].to_pylist())
-            logs = np.zeros(len(words))
+            words, token, owner, index, groups, levels = vocab.read(batch["text"])
+            logs = np.zeros(len(token))
             for level in levels:
                 for at in range(0, len(level.chosen), BATCH):
                     logits, chosen = choice_logits(weights[level.table], level.features[:, at:at + BATCH]), level.chosen[at:at + BATCH]
@@ -263,7 +279,7 @@ def score_texts(docs: DataFrame, counts: DataFrame, vocabulary: Vocabulary, tabl
             logs[~known] -= vocab.log_size[groups[~known]]
             base = np.bincount(owner[known], vocab.log_base[index[known]], n)
             rare = np.flatnonzero(~known)
-            codes = np.array([xxhash.xxh64_intdigest(words[i], 42) for i in rare], "uint64").view("int64")
+            codes = np.array([xxhash.xxh64_intdigest(w, 42) for w in words], "uint64").view("int64")[token[rare]]
             ends = np.searchsorted(owner[rare], np.arange(n + 1)).astype("int32")
             columns = [pa.array(np.arange(n, dtype="int64") + part + row), batch["doc_id"], pa.array(np.bincount(owner, minlength=n)),
                        pa.array(np.bincount(owner[known], minlength=n)), pa.array(base), pa.array(np.bincount(owner, logs, n)), pa.ListArray.from_arrays(pa.array(ends), pa.array(codes))]
